@@ -20,6 +20,7 @@ def test_from_raw_files_to_reports(spark, run, tmp_path, capsys):
         ("load", raw, warehouse, "--cache", cache),
         ("backfill", warehouse, cache),
         ("upsert", raw, warehouse),
+        ("summarize", warehouse),
         ("deliver", f"{raw}/public_transport.parquet", warehouse),
         ("marts", warehouse, warehouse),
         ("test", warehouse, "--marts", warehouse),

@@ -9,6 +9,7 @@ import pytest
 from tests.small_raw_folder import make_raw_folder
 from tests.support import rows_of, write_files
 from tripyard.jobs import daily, etl, exports
+from tripyard.jobs.weather_cache import WeatherLookups
 from tripyard.sources.tables import core_tables
 from tripyard.sources.weather_service import WeatherService
 
@@ -63,8 +64,8 @@ def test_buckets_beyond_the_budget_get_their_weather_in_a_later_run(spark, raw,
     service = WeatherService("https://weather.invalid", "made-up", get=lambda *_: (200, snow))
 
     def refresh():
-        folders = str(tmp_path / "warehouse"), str(tmp_path / "cache")
-        return etl.full_refresh_with_lookups(spark, raw, *folders, service=service, budget=1)
+        lookups = WeatherLookups(str(tmp_path / "cache"), service=service, budget=1)
+        return etl.full_refresh(spark, raw, str(tmp_path / "warehouse"), lookups)
 
     assert gps_weather(refresh()) == [(12, None), (17, "Snow")]
     warehouse = refresh()
@@ -75,8 +76,8 @@ def test_buckets_beyond_the_budget_get_their_weather_in_a_later_run(spark, raw,
 
 def test_without_any_position_all_trips_get_stand_in_weather(spark, tmp_path):
     raw = make_raw_folder(tmp_path / "raw", ["1/2/2024,17:00:00,18:00:00,10,no fix,,,"])
-    folders = str(tmp_path / "warehouse"), str(tmp_path / "cache")
-    trips = etl.full_refresh_with_lookups(spark, raw, *folders).read("trips")
+    lookups = WeatherLookups(str(tmp_path / "cache"))
+    trips = etl.full_refresh(spark, raw, str(tmp_path / "warehouse"), lookups).read("trips")
     assert rows_of(trips, "weather_main") == [("Rain",)] * 4
 
 

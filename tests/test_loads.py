@@ -48,6 +48,16 @@ def test_an_upsert_replaces_ids_even_if_their_day_changes(spark, warehouse):
     assert folders_of(warehouse, TRIPS.name, JANUARY) == january
 
 
+def test_derived_tables_follow_an_upsert_and_keep_given_route_names(spark, warehouse):
+    with warehouse.change() as change:
+        change.append("routes", frame(spark, schemas.ROUTES, [{"route_id": "7", "route_name": "Ring"}]))
+    batch = [trip("x", MARCH, route_id="7"), trip("y", MARCH, route_id="8")]
+    loads.upsert_trips(warehouse, frame(spark, schemas.TRIPS, batch))
+    etl.update_derived_tables(warehouse)
+    assert rows_of(warehouse.read("routes")) == [("7", "Ring"), ("8", "Route 8")]
+    assert (MARCH, 2) in rows_of(warehouse.read("analytics_summary"), "operating_day", "trip_count")
+
+
 def test_a_failed_upsert_keeps_the_old_rows(warehouse):
     before = warehouse.read(TRIPS.name)
     with pytest.raises(Exception, match="broken batch"):

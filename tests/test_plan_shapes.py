@@ -55,7 +55,6 @@ def test_cleaning_parses_each_logged_time_once(plan_of):
         ("top_routes", {"route_id", "delay_min"}),
         ("route_dimension", {"line_id", "trip_departure", "trip_arrival"}),
         ("delay_by_dimension", {"route_id", "hour", "weather_main", "delay_min"}),
-        ("stratified_trip_sample", {"source", "route_id", "trip_id"}),
         (
             "approx_distinct_trips",
             {"operating_day", "line_id", "stop_id", "trip_departure", "trip_arrival"},
@@ -66,6 +65,13 @@ def test_one_scan_of_just_the_needed_columns(plan_of, name, columns):
     assert columns_read(plan_of(name)) == [columns]
 
 
+def test_the_sample_is_narrowed_to_its_cuts_before_any_shuffle(plan_of):
+    plan = plan_of("stratified_trip_sample")
+    trip_scans = [columns for columns in columns_read(plan) if "trip_id" in columns]
+    assert trip_scans == [{"source", "route_id", "trip_id"}]
+    assert "<= cut_slice" in plan.split("Exchange hashpartitioning")[-1]
+
+
 def test_top_lists_push_their_filter_down_and_sort_nothing_in_full(plan_of):
     assert "PushedFilters: [IsNotNull(route_id)]" in plan_of("top_routes")
     plan = plan_of("earliest_trips")

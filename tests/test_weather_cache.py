@@ -51,6 +51,13 @@ def test_entries_win_over_responses_and_responses_over_the_rule(spark, tmp_path)
     assert len(versions) == 1
 
 
+def test_stand_ins_can_be_refused(spark, tmp_path):
+    cache = weather_cache.open_cache(spark, str(tmp_path))
+    with pytest.raises(LookupError):
+        weather_cache.extend(cache, needed(spark, 8), allow_stand_in=False)
+    assert entries(cache) == []
+
+
 @pytest.mark.parametrize("name", ["missing.parquet", "damaged.parquet", "damaged.json"])
 def test_an_unreadable_seed_counts_as_empty(spark, tmp_path, name):
     write_files(tmp_path, {"damaged.parquet": "this is no Parquet file", "damaged.json": '{"9|'})

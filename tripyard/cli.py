@@ -51,7 +51,7 @@ ARGUMENTS = {
     "--budget": {"type": int, "default": LOOKUP_BUDGET, "help": "most buckets to ask for"},
     "--run-id": {"help": "name of the run to start or resume; today's UTC date by default"},
     "--retry-delay": {"type": float, "default": daily.RETRY_DELAY_SEC, "help": "in seconds"},
-    "--trips-limit": {"type": int, "default": exports.DASHBOARD_TRIPS},
+    "--trips-limit": {"type": int, "default": exports.DASHBOARD_TRIPS, "help": "trips to export"},
     "--all-trips": {"dest": "trips_limit", "action": "store_const", "const": None},
     "--marts": {"help": "folder of the marts"},
     "--out": {"help": "write the result to this new Parquet folder instead of showing it"},
@@ -59,6 +59,9 @@ ARGUMENTS = {
     "--period": {"choices": PERIODS, "default": runner.DEFAULT_PERIOD},
     "--every": {"help": 'keep running, with a batch every such interval, e.g. "1 minute"'},
 }
+RUN_OPTIONS = ("--run-id", "--retry-delay")
+EXPORT_OPTIONS = ("--trips-limit", "--all-trips")
+WEATHER_OPTIONS = ("--cache", "--cache-seed", "--responses", "--weather-url", "--budget")
 
 Handler = Callable[[SparkSession, Namespace], bool | None]
 COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
@@ -80,31 +83,13 @@ def _init(spark, args):
     etl.create_tables(Warehouse(spark, args.warehouse), args.partition_by)
 
 
-@command(
-    "load", "raw", "warehouse", "--cache", "--cache-seed", "--responses", "--weather-url", "--budget"
-)
+@command("load", "raw", "warehouse", *WEATHER_OPTIONS)
 def _load(spark, args):
     """Rebuild trips, routes and the hourly summary from a raw folder."""
-    if not args.cache:
-        if args.cache_seed or args.responses or args.weather_url:
-            raise SystemExit("Looking weather up needs --cache")
-        etl.full_refresh(spark, args.raw, args.warehouse)
-        return
-    etl.full_refresh_with_lookups(
-        spark,
-        args.raw,
-        args.warehouse,
-        args.cache,
-        cache_seed=args.cache_seed,
-        responses=spark.read.parquet(args.responses) if args.responses else None,
-        service=_weather_service(args.weather_url) if args.weather_url else None,
-        budget=args.budget,
-    )
+    etl.full_refresh(spark, args.raw, args.warehouse, _lookups(spark, args))
 
 
-@command(
-    "daily", "raw", "warehouse", "out", "--run-id", "--retry-delay", "--trips-limit", "--all-trips"
-)
+@command("daily", "raw", "warehouse", "out", *RUN_OPTIONS, *EXPORT_OPTIONS, *WEATHER_OPTIONS)
 def _daily(spark, args):
     """Load, verify the table sizes and export, with retries and resuming."""
     run = daily.run_daily(
@@ -113,6 +98,7 @@ def _daily(spark, args):
         args.warehouse,
         args.out,
         run_id=args.run_id,
+        lookups=_lookups(spark, args),
         trips_limit=args.trips_limit,
         retry_delay_sec=args.retry_delay,
     )
@@ -134,6 +120,12 @@ def _upsert(spark, args):
     merged.groupBy("merge_action").count().show()
 
 
+@command("summarize", "warehouse")
+def _summarize(spark, args):
+    """Bring the routes and the hourly summary up to date after appends or upserts."""
+    etl.update_derived_tables(Warehouse(spark, args.warehouse))
+
+
 @command("backfill", "warehouse", "cache")
 def _backfill(spark, args):
     """Give stored trips without weather their cached condition."""
@@ -162,7 +154,7 @@ def _test(spark, args):
     return run.passed
 
 
-@command("export", "source", "out", "--trips-limit", "--all-trips")
+@command("export", "source", "out", *EXPORT_OPTIONS)
 def _export(spark, args):
     """Write routes, summary and trips as CSV for a dashboard."""
     exports.export_for_dashboard(spark, args.source, args.out, args.trips_limit)
@@ -248,10 +240,21 @@ def _stream_matches(spark, args):
     weather.match_trips(rows, responses, warehouse, args.period, args.every).awaitTermination()
 
 
-def _weather_service(base_url: str) -> WeatherService:
-    if not os.environ.get(API_KEY_VARIABLE):
+def _lookups(spark: SparkSession, args: Namespace) -> weather_cache.WeatherLookups | None:
+    if not args.cache:
+        if args.cache_seed or args.responses or args.weather_url:
+            raise SystemExit("Looking weather up needs --cache")
+        return None
+    api_key = os.environ.get(API_KEY_VARIABLE)
+    if args.weather_url and not api_key:
         raise SystemExit(f"--weather-url needs the service's key in {API_KEY_VARIABLE}")
-    return WeatherService(base_url, os.environ[API_KEY_VARIABLE])
+    return weather_cache.WeatherLookups(
+        args.cache,
+        seed=args.cache_seed,
+        responses=spark.read.parquet(args.responses) if args.responses else None,
+        service=WeatherService(args.weather_url, api_key) if args.weather_url else None,
+        budget=args.budget,
+    )
 
 
 def _entries(spark: SparkSession, cache_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def delay_reason() -> Column:
 
 
 def parse_body(body: Column) -> Column:
-    """Parse a response body for `is_json_object` and `reported_condition`.
+    """Parse a response body for `is_json_object` and `first_weather_item`.
 
     Spark's JSON readers ignore whatever follows the first value. The body is therefore read as
     the first item of a list that ends with a seal, which a body with extra text never reaches.
@@ -87,11 +87,15 @@ def is_json_object(body: Column, parsed: Column) -> Column:
     return F.get(parsed, 0).isNotNull() & reached_seal
 
 
-def reported_condition(parsed: Column) -> dict[str, Column]:
-    """The first condition that a body lists; whatever it leaves out or empty counts as fair."""
+def first_weather_item(parsed: Column) -> Column:
+    """The first item of the body's weather list; null if there is none."""
     items = "array<struct<main: string, description: string>>"
-    first = F.get(F.from_json(F.get(parsed, 0)["weather"], items, _STRICT_JSON), 0)
+    return F.get(F.from_json(F.get(parsed, 0)["weather"], items, _STRICT_JSON), 0)
+
+
+def reported_condition(item: Column) -> dict[str, Column]:
+    """The condition of a weather item; whatever it leaves out or empty counts as fair."""
     return {
-        field: F.when(first[member] != "", first[member]).otherwise(default)
+        field: F.when(item[member] != "", item[member]).otherwise(default)
         for field, member, default in zip(CONDITION, ("main", "description"), FAIR)
     }

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripyard import files
 from tripyard.jobs import etl, exports
+from tripyard.jobs.weather_cache import WeatherLookups
 from tripyard.operators import quality
 from tripyard.operators.relational import literal_table
 from tripyard.sources.tables import core_tables
@@ -73,6 +74,7 @@ def run_daily(
     export_dir: str,
     *,
     run_id: str | None = None,
+    lookups: WeatherLookups | None = None,
     min_rows: Mapping[str, int] = MIN_ROWS,
     trips_limit: int | None = exports.DASHBOARD_TRIPS,
     retry_delay_sec: float = RETRY_DELAY_SEC,
@@ -86,7 +88,7 @@ def run_daily(
     journal = Journal(spark, f"{warehouse_dir}/_runs/{run_id}", retry_delay_sec=retry_delay_sec)
 
     def load() -> dict:
-        return {"version": etl.full_refresh(spark, raw_dir, warehouse_dir).version()}
+        return {"version": etl.full_refresh(spark, raw_dir, warehouse_dir, lookups).version()}
 
     def verify() -> dict:
         sizes = quality.table_sizes(core_tables(spark, warehouse_dir)._asdict(), min_rows)

@@ -5,14 +5,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.functions.weather import BUCKET
-from tripyard.jobs import weather_cache
+from tripyard.jobs.weather_cache import WeatherLookups
 from tripyard.operators import feeds, marts, trips, weather
 from tripyard.scratch import materialize, scratch_scope
 from tripyard.sources import raw_folder
 from tripyard.sources.tables import ROUTES, SUMMARY, TRIPS
 from tripyard.sources.warehouse import Warehouse, by_period
-from tripyard.sources.weather_service import WeatherService
 
 logger = logging.getLogger(__name__)
 
@@ -54,6 +52,15 @@ def publish(
         on_written(SUMMARY.name)
 
 
+def update_derived_tables(warehouse: Warehouse) -> None:
+    """After trips were appended or merged, redo the summary and add any routes that are new."""
+    with warehouse.change() as change:
+        change.create(ROUTES, SUMMARY)
+        stored, listed = change.read(TRIPS.name), change.read(ROUTES.name)
+        change.append(ROUTES.name, marts.routes_of(stored).join(listed, "route_id", "left_anti"))
+        change.replace(SUMMARY.name, marts.hourly_summary(stored))
+
+
 def read_clean_trips(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The cleaned trips of a raw folder, which must hold both GPS and passenger files."""
     counts = raw_folder.read_passenger_counts(spark, raw_dir)
@@ -61,45 +68,20 @@ def read_clean_trips(spark: SparkSession, raw_dir: str) -> DataFrame:
     return trips.clean(gps_trips, feeds.normalize_passengers(counts))
 
 
-def full_refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str) -> Warehouse:
-    """Rebuild the warehouse from all raw files, with stand-in weather."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    with scratch_scope():
-        publish(warehouse, trips.complete(read_clean_trips(spark, raw_dir)))
-    return warehouse
-
-
-def full_refresh_with_lookups(
-    spark: SparkSession,
-    raw_dir: str,
-    warehouse_dir: str,
-    cache_dir: str,
-    *,
-    cache_seed: str | None = None,
-    responses: DataFrame | None = None,
-    service: WeatherService | None = None,
-    budget: int | None = weather.LOOKUP_BUDGET,
+def full_refresh(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str, lookups: WeatherLookups | None = None
 ) -> Warehouse:
-    """Rebuild the warehouse from all raw files, with weather looked up by place and hour.
+    """Rebuild the warehouse from all raw files.
 
-    Buckets that the cache lacks are resolved and saved to it first: from logged `responses` or by
-    asking a `service`, and by the hour rule where that gives no answer. Buckets beyond the
-    service's `budget` wait for a later run. Their trips, like those without a position, have no
-    weather; but if no trip has a position, all get the stand-in.
+    With `lookups`, trips get the weather of their place and hour, and those without a position
+    get none. Otherwise, and if no trip has a position, all get the stand-in weather of their hour.
     """
-    if responses is not None and service is not None:
-        raise ValueError("Give either logged responses or a service to ask, not both")
     warehouse = Warehouse(spark, warehouse_dir)
     with scratch_scope():
-        cleaned = materialize(read_clean_trips(spark, raw_dir))
-        needed = weather.needed_buckets(cleaned)
-        known_weather = None
-        if not needed.isEmpty():
-            cache = weather_cache.open_cache(spark, cache_dir, cache_seed)
-            if service is not None:
-                responses = weather_cache.fetch_missing(cache, needed, service, budget)
-                needed = responses.select(*BUCKET).distinct()
-            weather_cache.extend(cache, needed, responses)
-            known_weather = cache.read(weather_cache.CACHE.name)
+        cleaned, known_weather = read_clean_trips(spark, raw_dir), None
+        if lookups is not None:
+            cleaned = materialize(cleaned)
+            needed = weather.needed_buckets(cleaned)
+            known_weather = None if needed.isEmpty() else lookups.weather_for(needed)
         publish(warehouse, trips.complete(cleaned, known_weather))
     return warehouse

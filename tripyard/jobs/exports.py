@@ -1,6 +1,6 @@
 """Files for people and other tools: the dashboard export, report bundles and rejected lines."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
@@ -17,6 +17,7 @@ from tripyard.operators.relational import ascending, union_all
 from tripyard.scratch import scratch_scope
 from tripyard.sources.csv_files import read_csv, write_csv
 from tripyard.sources.tables import CoreTables, core_tables
+from tripyard.sources.text_tables import read_text_table, write_text_table
 
 DASHBOARD_TRIPS = 1_000_000
 BUNDLE_TRIPS = 500
@@ -45,13 +46,13 @@ def export_for_dashboard(
         sample = sampling.first_trips(tables.trips, trips_limit)
         data_sets = {f"trips_sample_limit_{trips_limit}": sample}
     data_sets.update(routes=tables.routes, analytics_summary=tables.analytics_summary)
-    return CoreTables(*_write_all(spark, data_sets, out_dir).values())
+    return CoreTables(*_save_all(_save_csv, data_sets, out_dir).values())
 
 
 def save_report_bundle(
     spark: SparkSession, source: str, output_root: str, now: datetime | None = None
 ) -> Bundle:
-    """Save the six standard reports and three extracts in a new folder named by the UTC time."""
+    """Save six reports as text and three extracts as CSV, in a new folder named by the UTC time."""
     trips, routes, summary = core_tables(spark, source)
     by_source, by_weather = reports.trips_by_source(trips), reports.weather_delay_impact(trips)
     report_tables = {
@@ -63,18 +64,19 @@ def save_report_bundle(
         "earliest_trips": reports.earliest_trips(trips),
     }
     extracts = {
-        "sample_trips": sampling.first_trips(trips, BUNDLE_TRIPS),
+        "sample_trips": trips.limit(BUNDLE_TRIPS),
         "analytics_summary": summary,
         "routes": routes,
     }
     folder = _new_bundle_folder(spark, output_root, now or datetime.now(timezone.utc))
+    saved = {
+        "report": _save_all(_save_text, report_tables, folder),
+        "extract": _save_all(_save_csv, extracts, folder),
+    }
     contents = union_all(
-        saved.agg(
-            F.lit(name).alias("item"),
-            F.lit("extract" if name in extracts else "report").alias("kind"),
-            row_count("row_count"),
-        )
-        for name, saved in _write_all(spark, {**report_tables, **extracts}, folder).items()
+        records.agg(F.lit(name).alias("item"), F.lit(kind).alias("kind"), row_count("row_count"))
+        for kind, items in saved.items()
+        for name, records in items.items()
     )
     return Bundle(folder, contents)
 
@@ -88,20 +90,25 @@ def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rejected.schema).parquet(folder)
 
 
-def _write_all(
-    spark: SparkSession, data_sets: Mapping[str, DataFrame], folder: str
-) -> dict[str, DataFrame]:
-    """Write the data sets side by side, since most are too small to keep a cluster busy alone."""
+def _save_csv(rows: DataFrame, folder: str) -> DataFrame:
+    write_csv(rows, folder)
+    return read_csv(rows.sparkSession, folder, dict(rows.dtypes))
+
 
-    def save(name: str, rows: DataFrame) -> DataFrame:
-        write_csv(rows, f"{folder}/{name}")
-        return read_csv(spark, f"{folder}/{name}", dict(rows.dtypes))
+def _save_text(rows: DataFrame, folder: str) -> DataFrame:
+    write_text_table(rows, folder)
+    return read_text_table(rows.sparkSession, folder)
 
+
+def _save_all(
+    save: Callable[[DataFrame, str], DataFrame], data_sets: Mapping[str, DataFrame], folder: str
+) -> dict[str, DataFrame]:
+    """Save the data sets side by side, since most are too small to keep a cluster busy alone."""
+    saving = {}
     with ThreadPoolExecutor(len(data_sets)) as pool:
-        saving = {
-            name: pool.submit(inheritable_thread_target(spark)(save), name, rows)
-            for name, rows in data_sets.items()
-        }
+        for name, rows in data_sets.items():
+            in_this_job_group = inheritable_thread_target(rows.sparkSession)(save)
+            saving[name] = pool.submit(in_this_job_group, rows, f"{folder}/{name}")
     return {name: future.result() for name, future in saving.items()}
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import schemas
+from tripyard.functions.values import present
 from tripyard.operators import weather
 from tripyard.operators.relational import literal_table
 from tripyard.scratch import materialize, scratch_scope
@@ -30,6 +32,35 @@ RESPONSE_LOG = Table("weather_responses", schemas.WEATHER_RESPONSES)
 _UNREADABLE = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
 
 
+@dataclass(frozen=True)
+class WeatherLookups:
+    """Where a load gets its weather: a cache, extended from logged `responses` or a `service`.
+
+    Buckets beyond the service's `budget` are left out of the cache and wait for a later run.
+    """
+
+    cache_dir: str
+    seed: str | None = None
+    responses: DataFrame | None = None
+    service: WeatherService | None = None
+    budget: int | None = weather.LOOKUP_BUDGET
+    allow_stand_in: bool = True
+
+    def __post_init__(self):
+        if self.responses is not None and self.service is not None:
+            raise ValueError("Give either logged responses or a service to ask, not both")
+
+    def weather_for(self, buckets: DataFrame) -> DataFrame:
+        """Resolve and save the buckets that the cache lacks, and return all its entries."""
+        cache = open_cache(buckets.sparkSession, self.cache_dir, self.seed)
+        responses = self.responses
+        if self.service is not None:
+            responses = fetch_missing(cache, buckets, self.service, self.budget)
+            buckets = responses.select(*schemas.WEATHER_BUCKET).distinct()
+        extend(cache, buckets, responses, self.allow_stand_in)
+        return cache.read(CACHE.name)
+
+
 def open_cache(spark: SparkSession, cache_dir: str, seed: str | None = None) -> Warehouse:
     """The cache in `cache_dir`, started afresh if it is missing or cannot be read.
 
@@ -43,24 +74,32 @@ def open_cache(spark: SparkSession, cache_dir: str, seed: str | None = None) ->
         change.create(CACHE, RESPONSE_LOG)
         if not (existed and _is_readable(cache_dir, lambda: change.read(CACHE.name))):
             if seed and _is_readable(seed, lambda: _read_seed(spark, seed)):
-                entries = _read_seed(spark, seed).dropna()
+                entries = _read_seed(spark, seed).where(present(*schemas.WEATHER))
             else:
                 entries = literal_table(spark, [], schemas.WEATHER)
             change.replace(CACHE.name, entries.withColumn("origin", F.lit("cache")))
     return cache
 
 
-def extend(cache: Warehouse, buckets: DataFrame, responses: DataFrame | None = None) -> None:
+def extend(
+    cache: Warehouse,
+    buckets: DataFrame,
+    responses: DataFrame | None = None,
+    allow_stand_in: bool = True,
+) -> None:
     """Resolve the `buckets` that the cache lacks and add them to it.
 
-    Answers come from `responses`, or else from the cache's own log of calls. Only new entries
-    are written, and nothing at all if no bucket is missing.
+    Answers come from `responses`, or else from the cache's own log of calls. A bucket without one
+    gets stand-in weather; if that is not allowed, it raises `LookupError` and nothing is added.
     """
     with scratch_scope(), cache.change() as change:
         misses = materialize(weather.uncached(buckets, change.read(CACHE.name)))
-        if not misses.isEmpty():
-            answers = change.read(RESPONSE_LOG.name) if responses is None else responses
-            change.append(CACHE.name, weather.resolve(misses, answers))
+        if misses.isEmpty():
+            return
+        answers = change.read(RESPONSE_LOG.name) if responses is None else responses
+        added = change.append(CACHE.name, weather.resolve(misses, answers))
+        if not allow_stand_in and not added.where(F.isnull("response_id")).isEmpty():
+            raise LookupError("Some buckets have no usable weather response")
 
 
 def fetch_missing(

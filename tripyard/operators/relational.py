@@ -13,6 +13,9 @@ from tripyard.scratch import materialize
 BROADCAST_BYTES_SETTING = "spark.tripyard.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 16
+VARIABLE_LENGTH_TYPES = ("string", "binary", "struct", "array", "map")
+
+# Any key outside this many most frequent ones holds under a 2,000th of the rows.
 HOT_KEYS = 2_000
 
 
@@ -58,11 +61,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows and tell whether they stay within `spark.tripyard.broadcastBytes`."""
-    setting = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    texts = (F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
-    sizes = rows.agg(F.count("*") * (BYTES_PER_FIELD * len(rows.columns)), *texts).first()
-    return sum(size or 0 for size in sizes) <= int(setting)
+    """Measure the rows and tell whether they stay within `spark.tripyard.broadcastBytes`.
+
+    Nothing fits in a session that has Spark's own broadcasts switched off.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    lengths = (
+        F.sum(F.octet_length(F.col(name).cast("string")))
+        for name, kind in rows.dtypes
+        if kind.startswith(VARIABLE_LENGTH_TYPES)
+    )
+    sizes = rows.agg(F.count("*") * (BYTES_PER_FIELD * len(rows.columns)), *lengths).first()
+    limit = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return sum(size or 0 for size in sizes) <= limit
 
 
 def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.measures import row_count
 from tripyard.functions.values import present
-from tripyard.operators.relational import ascending
+from tripyard.operators.relational import ascending, attach
+from tripyard.scratch import materialize
 
 SLICE_DIGITS = 3
+
+# Spark merges the leading rows of all tasks in one task, so their number is kept fixed.
 SORTING_TASKS = 32
 
 
@@ -22,30 +25,35 @@ def _slice() -> Column:
     return F.substring("trip_id", 1, SLICE_DIGITS)
 
 
-def _slice_sizes(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and slice, 4,096 for hex ids: its `slice_rows` and the `rows_before` it."""
-    up_to_here = Window.partitionBy(*by).orderBy(F.asc_nulls_last("slice"))
+def _cuts(trips: DataFrame, quota: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the `cut_slice` that fills its `quota` and how many rows are `wanted` from it.
+
+    The quota may depend on `group_rows`. The windows hold one row per slice: 4,096 for hex ids.
+    """
+    group = Window.partitionBy(*by)
+    rows_so_far = F.sum("slice_rows").over(group.orderBy(F.asc_nulls_last("cut_slice")))
     return (
-        trips.groupBy(*by, _slice().alias("slice"))
+        trips.groupBy(*by, _slice().alias("cut_slice"))
         .agg(row_count("slice_rows"))
-        .withColumn("rows_before", F.sum("slice_rows").over(up_to_here) - F.col("slice_rows"))
+        .withColumn("group_rows", F.sum("slice_rows").over(group))
+        .withColumn("wanted", quota - (rows_so_far - F.col("slice_rows")))
+        .where(F.col("wanted").between(1, F.col("slice_rows")))
     )
 
 
 def first_trips(trips: DataFrame, limit: int) -> DataFrame:
     """The `limit` rows that come first by trip id and then by the other columns, in no order."""
-    crosses_limit = F.lit(limit).between(
-        F.col("rows_before"), F.col("rows_before") + F.col("slice_rows") - 1
-    )
-    cut = _slice_sizes(trips).where(crosses_limit).first()
-    if cut is None:
+    if limit == 0:
+        return trips.limit(0)
+    if trips.count() <= limit:
         return trips
-    below = present("trip_id") if cut.slice is None else _slice() < cut.slice
+    cut, trip_id = _cuts(trips, F.lit(limit)).first(), F.col("trip_id")
+    below = trip_id.isNotNull() if cut.cut_slice is None else trip_id < cut.cut_slice
     at_cut = (
-        trips.where(_slice().eqNullSafe(cut.slice))
+        trips.where(_slice().eqNullSafe(cut.cut_slice))
         .repartition(SORTING_TASKS)
         .orderBy(*ascending(dict.fromkeys(("trip_id", *trips.columns))))
-        .limit(limit - cut.rows_before)
+        .limit(cut.wanted)
     )
     return trips.where(below).unionByName(at_cut)
 
@@ -55,24 +63,16 @@ def stratified_sample(trips: DataFrame, one_in: int = 100) -> DataFrame:
 
     `weight` is the number of the stratum's trips that each sampled id stands for.
     """
-    members = (
-        trips.where(present("trip_id"))
-        .select("source", "route_id", "trip_id")
-        .distinct()
-        .select(F.struct("source", "route_id").alias("stratum"), "trip_id")
-    )
-    wanted_slices = (
-        _slice_sizes(members, by=["stratum"])
-        .withColumn("stratum_trips", F.sum("slice_rows").over(Window.partitionBy("stratum")))
-        .withColumn("quota", F.ceil(F.col("stratum_trips") / one_in))
-        .where(F.col("rows_before") < F.col("quota"))
+    ids = trips.where(present("trip_id")).select(
+        F.struct("source", "route_id").alias("stratum"), "trip_id"
     )
-    within_slice = Window.partitionBy("stratum", "slice").orderBy("trip_id")
+    size, cut_slice = F.col("group_rows"), F.col("cut_slice")
+    quota = F.ceil(size / one_in)
+    cuts = materialize(_cuts(ids.distinct(), quota, by=["stratum"]))
+    candidates = attach(ids, cuts, ["stratum"]).where(_slice() <= cut_slice).distinct()
+    place = F.row_number().over(Window.partitionBy("stratum", _slice()).orderBy("trip_id"))
     return (
-        members.withColumn("slice", _slice())
-        .join(wanted_slices, ["stratum", "slice"])
-        .withColumn("place", F.col("rows_before") + F.row_number().over(within_slice))
-        .where(F.col("place") <= F.col("quota"))
-        .withColumn("weight", F.col("stratum_trips") / F.col("quota"))
-        .select("stratum.*", "trip_id", "stratum_trips", "weight")
+        candidates.withColumn("place", place)
+        .where((_slice() < cut_slice) | (F.col("place") <= F.col("wanted")))
+        .select("stratum.*", "trip_id", size.alias("stratum_trips"), (size / quota).alias("weight"))
     )

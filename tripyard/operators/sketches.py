@@ -64,13 +64,15 @@ def busiest_flows(trips: DataFrame, min_share: float = 0.005) -> DataFrame:
     busy one is certain to be. A second scan counts just those, so the result is exact although
     the full matrix is never built.
     """
-    flows = with_flow(trips).select(*FLOW)
-    summary = flows.select(F.struct(*FLOW).alias("flow")).freqItems(["flow"], min_share / 2)
-    candidates = summary.select(F.inline("flow_freqItems"))
+    flows = with_flow(trips).select(F.struct(*FLOW).alias("flow"))
+    summary = flows.freqItems(["flow"], min_share / 2)
+    candidates = summary.select(F.explode("flow_freqItems").alias("candidate"))
+    counted = F.struct("candidate.*", F.col("count").alias("approx_trips"))
     return (
-        flows.join(F.broadcast(candidates), list(FLOW), "left_semi")
-        .groupBy(*FLOW)
-        .agg(row_count("approx_trips"))
-        .withColumn("total_trips", flows.agg(F.count("*")).scalar())
-        .where(F.col("approx_trips") / F.col("total_trips") >= min_share)
+        flows.join(F.broadcast(candidates), F.col("flow") == F.col("candidate"), "left")
+        .groupBy("candidate")
+        .count()
+        .agg(F.collect_list(counted).alias("counted"), F.sum("count").alias("total_trips"))
+        .select(F.inline("counted"), "total_trips")
+        .where(present(*FLOW) & (F.col("approx_trips") / F.col("total_trips") >= min_share))
     )

@@ -15,6 +15,7 @@ from tripyard.scratch import materialize
 
 LOOKUP_BUDGET = 200
 MAX_AGE_HOURS = 3
+OK = 200
 
 
 def with_bucket(trips: DataFrame) -> DataFrame:
@@ -50,18 +51,19 @@ def read_responses(responses: DataFrame) -> DataFrame:
 
     A response is usable if its status is 200 and its body is one JSON object.
     """
-    body, parsed = F.when(F.col("status") == 200, F.col("body")), F.col("parsed")
+    body, parsed = F.when(F.col("status") == OK, F.col("body")), F.col("parsed")
     usable = F.coalesce(rules.is_json_object(body, parsed), F.lit(False))
     return (
         with_computed(responses, parsed=rules.parse_body(body))
-        .withColumns({"usable": usable, **rules.reported_condition(parsed)})
-        .drop("status", "body", "parsed")
+        .withColumns({"usable": usable, "item": rules.first_weather_item(parsed)})
+        .withColumns(rules.reported_condition(F.col("item")))
+        .drop("status", "body", "parsed", "item")
     )
 
 
 def usable_responses(responses: DataFrame) -> DataFrame:
     """The responses that report a condition, decoded."""
-    return read_responses(responses).where("usable").drop("usable")
+    return read_responses(responses.where(F.col("status") == OK)).where("usable").drop("usable")
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -82,8 +84,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
 def resolve(buckets: DataFrame, responses: DataFrame) -> DataFrame:
     """Cache entries for the buckets. Their `origin` is "response", or "rule" for a stand-in."""
-    relevant = responses.where(F.col("status") == 200)
-    answers = first_per_key(usable_responses(relevant), BUCKET, ["response_id"])
+    answers = first_per_key(usable_responses(responses), BUCKET, ["response_id"])
     origin = F.when(F.isnull("response_id"), "rule").otherwise("response")
     answered = buckets.select(*BUCKET).join(answers, list(BUCKET), "left")
     return _with_fallback(answered).select(

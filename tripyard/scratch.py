@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master == "local" or context.master.startswith("local["):
+    if context.master.startswith("local"):
         return Path(tempfile.gettempdir()).as_uri()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
 

@@ -10,7 +10,7 @@ from tripyard.functions.weather import CONDITION
 from tripyard.operators import feeds, weather
 from tripyard.operators.landing import GpsFiles
 from tripyard.operators.trips import has_possible_duration
-from tripyard.sources.raw_folder import in_line_order
+from tripyard.sources.raw_folder import IN_FIRST_BLOCK, in_line_order
 from tripyard.sources.warehouse import Change, Table, Warehouse
 from tripyard.streaming import runner
 
@@ -32,7 +32,7 @@ def land_files(lines: DataFrame, warehouse: Warehouse, every: str | None = None)
     """
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        landed = GpsFiles(in_line_order(batch)).trips()
+        landed = GpsFiles(in_line_order(batch), near_start=IN_FIRST_BLOCK).trips()
         change.append(LANDED_TRIPS.name, landed.where(has_possible_duration()))
 
     return runner.start(lines, warehouse, [LANDED_TRIPS], apply_batch, every)

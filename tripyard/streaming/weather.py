@@ -1,5 +1,7 @@
 """Streaming jobs for weather responses: filling the cache, and matching responses to trips."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,7 +37,7 @@ def fill_cache(responses: DataFrame, cache: Warehouse, every: str | None = None)
     order = [F.col("origin") == "stream", "response_id"]
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        change.merge(CACHE.name, batch, lambda entries: first_per_key(entries, BUCKET, order))
+        _keep_best(change, CACHE.name, batch, BUCKET, order)
 
     entries = weather.usable_responses(responses).withColumn("origin", F.lit("stream"))
     return runner.start(entries.select(*CACHE.schema), cache, [CACHE], apply_batch, every)
@@ -66,7 +68,7 @@ def match_trips(
         touched = change.partitions_of(LOCATED_TRIPS, batch)
         affected = having_key(change.read(LOCATED_TRIPS, touched), batch.select(*BUCKET).distinct())
         found = nearest_responses(affected, change.read(FRESH_RESPONSES, touched))
-        change.merge(MATCHES, found, lambda matches: _nearest_per(matches, *TRIP_SCHEMA))
+        _keep_best(change, MATCHES, found, list(TRIP_SCHEMA), _nearest_first())
 
     trips = weather.with_bucket(feeds.normalize_dated(dated_rows).where(has_possible_duration()))
     fetched = epoch_hour(F.col("fetched_at"))
@@ -104,7 +106,7 @@ def nearest_responses(trips: DataFrame, answers: DataFrame) -> DataFrame:
         .select(*BUCKET, "start_ts", F.inline("neighbours"))
         .where(_gap() <= F.expr(f"INTERVAL {MAX_GAP_HOURS} HOURS"))
     )
-    nearest = materialize(_nearest_per(candidates, *BUCKET, "start_ts"))
+    nearest = materialize(first_per_key(candidates, [*BUCKET, "start_ts"], _nearest_first()))
     matched = attach(trips, nearest, [*BUCKET, "start_ts"]).where(present("response_id"))
     return matched.select(*TRIP_SCHEMA, *ANSWER_SCHEMA)
 
@@ -113,5 +115,20 @@ def _gap() -> Column:
     return F.abs(F.col("fetched_at") - F.col("start_ts"))
 
 
-def _nearest_per(pairs: DataFrame, *keys: str) -> DataFrame:
-    return first_per_key(pairs, keys, [_gap(), "response_id"])
+def _nearest_first() -> list[Column | str]:
+    return [_gap(), "response_id"]
+
+
+def _keep_best(
+    change: Change, name: str, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> None:
+    """Store the first row of each key in `order`, unless the table has one that is as good.
+
+    New keys are appended. A partition is rewritten only if one of its rows is beaten.
+    """
+    rank = F.struct(*order)
+    stored = change.read(name, change.partitions_of(name, rows)).select(*keys, rank.alias("to_beat"))
+    compared = materialize(first_per_key(rows, keys, order).join(stored, list(keys), "left"))
+    better = compared.where(rank < F.col("to_beat")).drop("to_beat")
+    change.merge(name, better, lambda rivals: first_per_key(rivals, keys, order))
+    change.append(name, compared.where(F.isnull("to_beat")))
