@@ -49,8 +49,9 @@ def test_an_upsert_replaces_ids_even_if_their_day_changes(spark, warehouse):
 
 
 def test_derived_tables_follow_an_upsert_and_keep_given_route_names(spark, warehouse):
+    named = frame(spark, schemas.ROUTES, [{"route_id": "7", "route_name": "Ring"}])
     with warehouse.change() as change:
-        change.append("routes", frame(spark, schemas.ROUTES, [{"route_id": "7", "route_name": "Ring"}]))
+        change.append("routes", named)
     batch = [trip("x", MARCH, route_id="7"), trip("y", MARCH, route_id="8")]
     loads.upsert_trips(warehouse, frame(spark, schemas.TRIPS, batch))
     etl.update_derived_tables(warehouse)
@@ -67,7 +68,8 @@ def test_a_failed_upsert_keeps_the_old_rows(warehouse):
 
 
 def test_a_backfill_fills_only_missing_weather_and_only_once(spark, warehouse):
-    cache = frame(spark, schemas.WEATHER, [dict(zip(schemas.WEATHER, (9.01, 38.75, 5, "Snow", "")))])
+    entry = dict(zip(schemas.WEATHER, (9.01, 38.75, 5, "Snow", "wet snow")))
+    cache = frame(spark, schemas.WEATHER, [entry])
     january = folders_of(warehouse, TRIPS.name, JANUARY)
     filled = loads.backfill_weather(warehouse, cache).where("backfilled")
     assert rows_of(filled, "trip_id", "weather_main", "delay_reason") == [("c", "Snow", "Weather")]

@@ -67,7 +67,7 @@ def test_size_check_counts_the_text(spark):
 @pytest.mark.parametrize("limits", [{}, NOTHING_FITS])
 def test_not_yet_in_matches_null_with_null(spark, limits):
     stored = frame(spark, KEYED, [{"key": 1}, {"key": 2, "label": "a"}])
-    arrivals = frame(spark, KEYED, [{"key": 1}, {"key": 2}, {"key": 2, "label": "a"}])
+    arrivals = frame(spark, KEYED, [{"key": 1}, {"key": 2}, {"key": 2, "label": "a"}] * 2)
     with support.settings(spark, limits):
         assert rows_of(relational.not_yet_in(arrivals, stored, list(KEYED))) == [(2, None)]
 

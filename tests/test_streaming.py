@@ -14,7 +14,8 @@ from tripyard.sources.warehouse import Table, Warehouse
 from tripyard.streaming import delays, gps, passengers, runner, weather
 
 START = datetime(2024, 1, 2, 17)
-BUCKET = {"w_lat": 9.01, "w_lon": 38.75, "w_epoch_hour": (START - datetime(1970, 1, 1)).days * 24 + 17}
+START_HOUR = (START - datetime(1970, 1, 1)) // timedelta(hours=1)
+BUCKET = {"w_lat": 9.01, "w_lon": 38.75, "w_epoch_hour": START_HOUR}
 GPS_ROW = {
     "trip_date": "1/2/2024",
     "beginning_time": "17:00:00",

@@ -1,4 +1,4 @@
-"""Keeping the weather cache, and calling the service. Keys and answers are made up for the tests."""
+"""The weather cache, and calls to the service. Keys and answers are made up for the tests."""
 
 import io
 import json

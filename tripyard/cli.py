@@ -68,7 +68,7 @@ COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
 
 def command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
-    """Make a function a subcommand. Its docstring is the help text; returning False means failure."""
+    """Make a function a subcommand, with its docstring as help. Returning False means failure."""
 
     def register(handler: Handler) -> Handler:
         COMMANDS[name] = handler, arguments

@@ -3,10 +3,11 @@
 from collections import Counter
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.clock import iso_weekday
+from tripyard.functions.measures import row_count
 from tripyard.functions.values import finite, present
 from tripyard.models.features import is_weekend
 from tripyard.operators.relational import attach
@@ -31,7 +32,7 @@ def estimate_counts(training: DataFrame, trips: DataFrame) -> DataFrame:
     cells = materialize(
         _with_load_factors(training)
         .groupBy(*LOAD_FACTORS)
-        .agg(F.count("*").alias("trips"), F.sum(F.greatest("passenger_count", F.lit(0))).alias("seen"))
+        .agg(row_count("trips"), F.sum(F.greatest("passenger_count", F.lit(0))).alias("seen"))
     )
     mean_load = cells.agg(F.sum("seen") / F.sum("trips")).first()[0] or 0.0
     prior = PRIOR_TRIPS * mean_load
@@ -89,7 +90,7 @@ def _usual_week(history: DataFrame, first_day: date, last_day: date) -> DataFram
     occurrences = Counter((first_day + timedelta(offset)).isoweekday() for offset in span)
     days_seen = F.element_at(F.lit([occurrences[day] for day in range(1, 8)]), F.col("day_of_week"))
 
-    def passengers_per(*keys):
+    def passengers_per(*keys: str) -> Column:
         return F.sum("passengers").over(Window.partitionBy(is_weekend(), *keys))
 
     shape = F.try_divide(passengers_per("hour"), passengers_per())

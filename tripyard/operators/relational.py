@@ -15,8 +15,10 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 16
 VARIABLE_LENGTH_TYPES = ("string", "binary", "struct", "array", "map")
 
-# Any key outside this many most frequent ones holds under a 2,000th of the rows.
+# Any key outside this many most frequent ones holds under a 2,000th of the rows. A share of the
+# rows is enough to spot them: it decides only which way a row is joined, never whether.
 HOT_KEYS = 2_000
+HOT_KEY_PROBE = 0.02
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -91,7 +93,8 @@ def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFram
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, "left").select(*columns)
 
-    sizes = facts.where(present(*keys)).groupBy(*keys).agg(F.count("*").alias("_hot_rows"))
+    probe = facts.where(present(*keys)).select(*keys).sample(HOT_KEY_PROBE, seed=0)
+    sizes = probe.groupBy(*keys).agg(F.count("*").alias("_hot_rows"))
     hot_keys = F.broadcast(materialize(sizes.orderBy(F.desc("_hot_rows")).limit(HOT_KEYS)))
     hot_entries = F.broadcast(lookup.join(hot_keys, keys, "left_semi"))
     marked = facts.join(hot_keys, keys, "left")
@@ -107,8 +110,10 @@ def having_key(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return marked.where("_wanted").drop("_wanted")
 
 
-def not_yet_in(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The arrivals whose key is not stored, null matching null. Both have one row per key.
+def not_yet_in(
+    arrivals: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()
+) -> DataFrame:
+    """One arrival per key that is not stored, null matching null: the first in `order`, or any.
 
     If the arriving keys can be broadcast, the stored rows are only scanned, never shuffled.
     """
@@ -122,7 +127,8 @@ def not_yet_in(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
     arriving = keys_as(arrivals, "arriving")
     if fits_broadcast(arriving):
         stored = stored.join(F.broadcast(arriving), same_key("arriving"), "left_semi")
-    return arrivals.join(keys_as(stored, "stored"), same_key("stored"), "left_anti")
+    once = first_per_key(arrivals, keys, order) if order else arrivals.dropDuplicates(list(keys))
+    return once.join(keys_as(stored, "stored"), same_key("stored"), "left_anti")
 
 
 def with_lower_median(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -55,7 +55,7 @@ def run_summary(counts: DataFrame) -> DataFrame:
 
 
 def load_factors(counts: DataFrame) -> DataFrame:
-    """Per line and scheduled hour: passengers per seat, and the calls at which some had to stand."""
+    """Per line and scheduled hour: passengers per seat, and the calls where some had to stand."""
     passengers, seats = F.col("passengers"), F.col("vehicle_seats")
     hour = F.pmod(F.floor(F.col("trip_departure") / 3600), F.lit(24)).cast("int")
     return (

@@ -14,6 +14,9 @@ DELAY_PERCENTILES = (50, 90, 99)
 # 2**14 registers give a standard error of 0.8 %.
 HLL_LOG_REGISTERS = 14
 
+# One task merges the frequent items of all others, so their number must not grow with the table.
+MAX_SUMMARIES = 10_000
+
 
 def delay_quantiles(trips: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Median and tail delays per source and route, off by at most 1/`accuracy` in rank."""
@@ -65,7 +68,7 @@ def busiest_flows(trips: DataFrame, min_share: float = 0.005) -> DataFrame:
     the full matrix is never built.
     """
     flows = with_flow(trips).select(F.struct(*FLOW).alias("flow"))
-    summary = flows.freqItems(["flow"], min_share / 2)
+    summary = flows.coalesce(MAX_SUMMARIES).freqItems(["flow"], min_share / 2)
     candidates = summary.select(F.explode("flow_freqItems").alias("candidate"))
     counted = F.struct("candidate.*", F.col("count").alias("approx_trips"))
     return (

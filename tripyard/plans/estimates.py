@@ -1,4 +1,4 @@
-"""Queries that estimate, predict or cluster. Predictions come with held-out truth to judge them by."""
+"""Queries that estimate, predict or cluster. Predictions come with the held-out true values."""
 
 from datetime import date
 

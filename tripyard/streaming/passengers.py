@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripyard import schemas
 from tripyard.operators import feeds
-from tripyard.operators.relational import ascending, first_per_key, not_yet_in
+from tripyard.operators.relational import ascending, not_yet_in
 from tripyard.operators.trips import has_possible_duration
 from tripyard.sources.warehouse import Change, Table, Warehouse, by_period
 from tripyard.streaming import runner
@@ -52,8 +52,7 @@ def ingest(
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
         stored = change.read(table.name, change.partitions_of(table.name, batch))
-        arrivals = first_per_key(batch, ["trip_id"], ascending(CALL_VALUES))
-        change.append(table.name, not_yet_in(arrivals, stored, ["trip_id"]))
+        change.append(table.name, not_yet_in(batch, stored, ["trip_id"], ascending(CALL_VALUES)))
 
     calls = _possible_calls(counts).drop("received_at")
     return runner.start(calls, warehouse, [table], apply_batch, every)
@@ -97,7 +96,7 @@ def summarize_hourly(
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
         seen = change.read(SEEN_ROWS, change.partitions_of(SEEN_ROWS, batch))
-        unseen = change.append(SEEN_ROWS, not_yet_in(batch.distinct(), seen, batch.columns))
+        unseen = change.append(SEEN_ROWS, not_yet_in(batch, seen, batch.columns))
         calls = _possible_calls(unseen).where(F.isnotnull("start_ts"))
         change.append(LATE_ROWS, calls.where(late))
         increments = calls.select(

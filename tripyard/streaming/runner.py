@@ -58,6 +58,8 @@ def start(
         with scratch_scope(), warehouse.change() as change:
             if number <= change.marks.get(name, -1):
                 return
+            # This is the stream's own session. A batch is gone too soon to repay compression.
+            batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
             batch.persist()
             try:
                 apply_batch(change, batch)

@@ -126,8 +126,8 @@ def _keep_best(
 
     New keys are appended. A partition is rewritten only if one of its rows is beaten.
     """
-    rank = F.struct(*order)
-    stored = change.read(name, change.partitions_of(name, rows)).select(*keys, rank.alias("to_beat"))
+    rank, touched = F.struct(*order), change.partitions_of(name, rows)
+    stored = change.read(name, touched).select(*keys, rank.alias("to_beat"))
     compared = materialize(first_per_key(rows, keys, order).join(stored, list(keys), "left"))
     better = compared.where(rank < F.col("to_beat")).drop("to_beat")
     change.merge(name, better, lambda rivals: first_per_key(rivals, keys, order))
