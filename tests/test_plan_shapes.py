@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from tests.support import executed_plan
+from tests.small_raw_folder import make_raw_folder
+from tests.support import executed_plan, settings
+from tripyard.jobs.etl import read_clean_trips
 from tripyard.plans import catalog
 
 QUERIES = catalog()
@@ -45,6 +47,14 @@ def test_the_trip_table_reads_each_feed_once_and_shuffles_trips_once(plan_of):
     assert "ReusedExchange" in plan and "BroadcastHashJoin" in plan
 
 
+def test_the_main_jobs_generated_code_is_small_enough_to_be_compiled(spark, tmp_path, capsys):
+    """The JVM interprets methods of over 8,000 bytes, which is many times slower."""
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        read_clean_trips(spark, make_raw_folder(tmp_path)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
+
+
 def test_cleaning_parses_each_logged_time_once(plan_of):
     assert plan_of("clean_trips").count("try_cast(CASE WHEN RLIKE(trim(beginning_time") == 1
 

@@ -27,13 +27,13 @@ def _slashes_to_iso(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{SLASH_DAY}", "$3-$1-$2")
 
 
-def number(column: Column | str) -> Column:
+def number(column: str) -> Column:
     """A finite decimal number, with or without an exponent and surrounding spaces."""
-    text = F.trim(column)
-    return F.when(_spelled(text, DECIMAL), finite(text.try_cast("double")))
+    text = F.col(column).cast("string")
+    return finite(F.when(_spelled(text, f" *{DECIMAL} *"), text).try_cast("double"))
 
 
-def integer(column: Column | str) -> Column:
+def integer(column: str) -> Column:
     """A number without its fraction, so that "4.0" is 4; null beyond 32 bits."""
     return number(column).try_cast("int")
 

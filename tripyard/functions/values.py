@@ -24,8 +24,12 @@ def is_positive(*columns: str) -> Column:
 
 
 def finite(value: Column) -> Column:
-    """The value, or null in place of NaN and infinity."""
-    return F.when(is_finite(value), value)
+    """The value, or null in place of NaN and infinity.
+
+    `value - value` is zero for an ordinary number and NaN otherwise. Written without a condition,
+    the value is computed once, which keeps generated methods small enough for the JIT compiler.
+    """
+    return without_nan(value - (value - value))
 
 
 def without_nan(value: Column | str) -> Column:

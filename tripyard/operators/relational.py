@@ -30,11 +30,8 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: Schema) ->
     """A handful of Python rows as a DataFrame, without starting Python workers for them."""
     if not rows:
         return conform(spark.range(1).drop("id"), schema).limit(0)
-    records = (
-        F.struct(*(F.lit(value).cast(schema[name]).alias(name) for name, value in zip(schema, row)))
-        for row in rows
-    )
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
+    columns = (F.lit(list(values)).alias(name) for name, values in zip(schema, zip(*rows)))
+    return conform(spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*columns))), schema)
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -89,9 +86,9 @@ def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFram
     is shuffled.
     """
     keys = list(keys)
-    columns = [*facts.columns, *(name for name in lookup.columns if name not in keys)]
+    columns = [f"`{name}`" for name in dict.fromkeys(facts.columns + lookup.columns)]
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), keys, "left").select(*columns)
+        return facts.join(F.broadcast(lookup), keys, "left").selectExpr(*columns)
 
     probe = facts.where(present(*keys)).select(*keys).sample(HOT_KEY_PROBE, seed=0)
     sizes = probe.groupBy(*keys).agg(F.count("*").alias("_hot_rows"))
@@ -101,7 +98,7 @@ def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFram
     travels = present(*keys) & F.isnull("_hot_rows")
     in_place = marked.where(~travels).join(hot_entries, keys, "left")
     shuffled = marked.where(travels).join(lookup.hint("merge"), keys, "left")
-    return in_place.unionByName(shuffled).select(*columns)
+    return in_place.unionByName(shuffled).selectExpr(*columns)
 
 
 def having_key(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ Timestamps carry no zone and mean UTC, so results do not depend on the session's
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 Schema = Mapping[str, str]
 
@@ -28,14 +27,10 @@ def ddl(schema: Schema) -> str:
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Select the schema's columns by name and with its types; absent ones become typed nulls."""
-    found = dict(rows.dtypes)
-
-    def column(name: str, kind: str):
-        if found.get(name) == kind:
-            return name
-        return (F.col(name) if name in found else F.lit(None)).cast(kind).alias(name)
-
-    return rows.select(*(column(name, kind) for name, kind in schema.items()))
+    found = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
+        *(f"CAST({found.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in schema.items())
+    )
 
 
 # The two GPS file layouts: each column and the header name it has in the CSV files.

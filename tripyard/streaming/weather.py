@@ -19,8 +19,7 @@ from tripyard.sources.warehouse import Change, Table, Warehouse, by_period
 from tripyard.streaming import runner
 
 MATCHES = "weather_matches"
-LOCATED_TRIPS = "located_trips"
-FRESH_RESPONSES = "fresh_responses"
+SEEN_SIDES = "seen_trips_and_responses"
 
 MAX_GAP_HOURS = 1
 
@@ -58,16 +57,17 @@ def match_trips(
     layout = by_period("date_from_unix_date(CAST(floor(w_epoch_hour / 24) AS INT))", period)
     tables = [
         Table(MATCHES, {**TRIP_SCHEMA, **ANSWER_SCHEMA}, by_period("start_ts", period)),
-        Table(LOCATED_TRIPS, {**schemas.WEATHER_BUCKET, **TRIP_SCHEMA}, layout),
-        Table(FRESH_RESPONSES, {**schemas.WEATHER_BUCKET, **ANSWER_SCHEMA}, layout),
+        Table(SEEN_SIDES, {**schemas.WEATHER_BUCKET, **TRIP_SCHEMA, **ANSWER_SCHEMA}, layout),
     ]
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        change.append(LOCATED_TRIPS, batch.where(present("trip_id")).distinct())
-        change.append(FRESH_RESPONSES, batch.where(present("response_id")))
-        touched = change.partitions_of(LOCATED_TRIPS, batch)
-        affected = having_key(change.read(LOCATED_TRIPS, touched), batch.select(*BUCKET).distinct())
-        found = nearest_responses(affected, change.read(FRESH_RESPONSES, touched))
+        change.append(SEEN_SIDES, batch)
+        seen = change.read(SEEN_SIDES, change.partitions_of(SEEN_SIDES, batch))
+        affected = materialize(having_key(seen, batch.select(*BUCKET).distinct()))
+        found = nearest_responses(
+            affected.where(present("trip_id")).select(*BUCKET, *TRIP_SCHEMA),
+            affected.where(present("response_id")),
+        )
         _keep_best(change, MATCHES, found, list(TRIP_SCHEMA), _nearest_first())
 
     trips = weather.with_bucket(feeds.normalize_dated(dated_rows).where(has_possible_duration()))
