@@ -2,12 +2,11 @@
 
 import math
 
-from tests.support import assert_same_rows, frame, rows_of, sql_rows
+from tests.support import frame, rows_of, sql_rows
 from tripyard import schemas
 from tripyard.operators import sketches
 from tripyard.plans import estimates
 from tripyard.plans.feeds import NORMALIZE_PASSENGER_TRIPS_SQL
-from tripyard.plans.spatial import ORIGIN_DESTINATION_FLOWS_SQL
 
 
 def test_quantiles_are_delays_of_about_the_right_rank(spark, data_dir):
@@ -45,13 +44,6 @@ def test_distinct_trips_are_within_five_percent(spark, data_dir):
         assert abs(estimate - trips) <= max(2, 0.05 * trips)
 
 
-def test_busiest_flows_are_those_of_the_full_matrix(spark, data_dir):
-    exact = f"""
-    SELECT from_lat, from_lon, to_lat, to_lon, trips, (sum(trips) OVER ())::BIGINT AS total
-    FROM ({ORIGIN_DESTINATION_FLOWS_SQL}) QUALIFY trips * 200 >= total"""
-    assert_same_rows(estimates.approx_busiest_flows(spark, data_dir), sql_rows(data_dir, exact))
-
-
 def test_a_flow_exactly_at_the_share_is_found_among_many_rare_ones(spark):
     starts = [1.0] * 10 + [2.0] * 9 + [10 + number / 100 for number in range(1981)]
     rows = [dict.fromkeys(schemas.COORDINATES, start) for start in starts]

@@ -48,13 +48,13 @@ def test_creating_again_changes_nothing(warehouse):
     assert (warehouse.version(), warehouse.read(PLAIN.name).count()) == (1, 1)
 
 
-def test_a_broken_change_publishes_nothing(warehouse, rows):
+def test_a_broken_change_publishes_nothing_and_leaves_nothing(warehouse, rows):
     with pytest.raises(ZeroDivisionError), warehouse.change() as change:
         change.replace(PLAIN.name, rows(5))
         assert rows_of(change.read(PLAIN.name), "number") == [(5,)]
         raise ZeroDivisionError
     assert rows_of(warehouse.read(PLAIN.name), "number") == [(1,)]
-    assert len(warehouse.unused_folders()) == 1
+    assert warehouse.unused_folders() == []
 
 
 def test_a_snapshot_outlasts_later_changes(warehouse, rows):

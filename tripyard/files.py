@@ -82,15 +82,19 @@ def replace_folder(spark: SparkSession, folder: str, write: Callable[[str], None
 
 
 class OwnFolder:
-    """A new, uniquely named folder under `parent`: the only kind the library ever removes."""
+    """A uniquely named folder for this run to fill: the only kind the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        self.path = f"{parent.rstrip('/')}/tripyard-{purpose}-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = f"{prefix}{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._system, self._target = _resolve(spark, self.path)
+
+    def create_until_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
         self._system.mkdirs(self._target)
         self._system.deleteOnExit(self._target)
 
     def remove(self) -> None:
-        """Remove the folder now, rather than when the application ends."""
+        """Remove the folder with all that was written to it."""
         self._system.delete(self._target, True)
         self._system.cancelDeleteOnExit(self._target)

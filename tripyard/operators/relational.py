@@ -107,25 +107,28 @@ def having_key(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return marked.where("_wanted").drop("_wanted")
 
 
-def not_yet_in(
-    arrivals: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()
-) -> DataFrame:
-    """One arrival per key that is not stored, null matching null: the first in `order`, or any.
+def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows that match no row of `wanted`, if that can be broadcast; else keep them all.
 
-    If the arriving keys can be broadcast, the stored rows are only scanned, never shuffled.
+    Ahead of a join with a small batch, this lets a large table be scanned rather than shuffled.
     """
+    if not fits_broadcast(wanted):
+        return rows
+    return _match(rows, F.broadcast(wanted), "left_semi")
 
-    def same_key(alias: str) -> list[Column]:
-        return [F.col(name).eqNullSafe(F.col(f"{alias}_{name}")) for name in keys]
 
-    def keys_as(rows: DataFrame, alias: str) -> DataFrame:
-        return rows.select(*(F.col(name).alias(f"{alias}_{name}") for name in keys))
-
-    arriving = keys_as(arrivals, "arriving")
-    if fits_broadcast(arriving):
-        stored = stored.join(F.broadcast(arriving), same_key("arriving"), "left_semi")
+def not_yet_in(
+    arrivals: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()
+) -> DataFrame:
+    """One arrival per key that is not stored: the first in `order`, or any without one."""
     once = first_per_key(arrivals, keys, order) if order else arrivals.dropDuplicates(list(keys))
-    return once.join(keys_as(stored, "stored"), same_key("stored"), "left_anti")
+    return _match(once, narrowed_to(stored.select(*keys), arrivals.select(*keys)), "left_anti")
+
+
+def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi- or anti-join on all columns of `keys`, in which null matches null."""
+    same = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
+    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), same, how)
 
 
 def with_lower_median(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

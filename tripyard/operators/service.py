@@ -18,6 +18,9 @@ SEGMENT = ("from_stop_id", "to_stop_id")
 
 BUNCHING_SECONDS = 120
 
+# A call is on time from one minute before its usual time until five minutes after it.
+EARLY_SECONDS, LATE_SECONDS = 60, 300
+
 
 def calls(counts: DataFrame) -> DataFrame:
     """One row per fully identified call, with the lowest of each figure reported for it."""
@@ -27,6 +30,7 @@ def calls(counts: DataFrame) -> DataFrame:
         .groupBy(*CALL)
         .agg(
             F.min("departure").cast("bigint").alias("departure"),
+            F.min("arrival").cast("bigint").alias("arrival"),
             F.min(without_nan("passengers")).alias("passengers"),
             F.min("vehicle_seats").alias("vehicle_seats"),
         )
@@ -57,11 +61,10 @@ def run_summary(counts: DataFrame) -> DataFrame:
 def load_factors(counts: DataFrame) -> DataFrame:
     """Per line and scheduled hour: passengers per seat, and the calls where some had to stand."""
     passengers, seats = F.col("passengers"), F.col("vehicle_seats")
-    hour = F.pmod(F.floor(F.col("trip_departure") / 3600), F.lit(24)).cast("int")
     return (
         calls(counts)
         .where(is_finite(passengers) & (passengers >= 0) & (seats > 0))
-        .groupBy("line_id", hour.alias("hour"))
+        .groupBy("line_id", _scheduled_hour())
         .agg(
             row_count("calls"),
             (F.sum(passengers) / F.sum(seats)).alias("load_factor"),
@@ -127,6 +130,81 @@ def segment_times(counts: DataFrame) -> DataFrame:
     )
 
 
+def punctuality(
+    counts: DataFrame, early_seconds: int = EARLY_SECONDS, late_seconds: int = LATE_SECONDS
+) -> DataFrame:
+    """Per line: how many calls were early or late against the timetable that the feed implies.
+
+    The feed schedules only the start of a run, so a trip's `delay_min` grows along the line even
+    if the vehicle is on time. Here a stop is due at its median time since the start, among the
+    line's runs that start in the same hour of the day.
+    """
+    stop, count = ("line_id", "stop_id"), F.col("count")
+    since_start = (F.col("departure") - F.col("trip_departure")).alias("seconds")
+    histogram = _timed_calls(counts).groupBy(*stop, _scheduled_hour(), since_start).count()
+    behind = F.col("seconds") - F.col("median")
+
+    def calls_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
+
+    on_time = calls_with(behind.between(-early_seconds, late_seconds))
+    return (
+        with_lower_median(histogram, [*stop, "hour"], "seconds")
+        .groupBy("line_id")
+        .agg(
+            F.sum(count).alias("calls"),
+            calls_with(behind < -early_seconds).alias("early_calls"),
+            calls_with(behind > late_seconds).alias("late_calls"),
+            (on_time / F.sum(count)).alias("on_time_rate"),
+        )
+    )
+
+
+def dwell_times(counts: DataFrame) -> DataFrame:
+    """Per stop: how long vehicles stand there. Calls that leave before they arrive are left out."""
+    standing = (F.col("departure") - F.col("arrival")).alias("seconds")
+    histogram = calls(counts).where(standing >= 0).groupBy("stop_id", standing).count()
+    return (
+        with_lower_median(histogram, ["stop_id"], "seconds")
+        .groupBy("stop_id")
+        .agg(
+            F.sum("count").alias("calls"),
+            _mean_seconds().alias("avg_dwell_sec"),
+            F.min("median").alias("median_dwell_sec"),
+            F.max("seconds").alias("max_dwell_sec"),
+        )
+    )
+
+
+def peak_vehicles(counts: DataFrame) -> DataFrame:
+    """Per line and day: the most counted runs scheduled at once, and from which second on.
+
+    Runs are not compared with each other. Their starts and ends are netted per second and summed
+    up through the day, so a run that ends frees its vehicle for one that starts in that second.
+    """
+    runs = with_service_day(counts).where(present(*RUN)).select(*RUN).distinct()
+    starts_and_ends = F.create_map("trip_departure", F.lit(1), "trip_arrival", F.lit(-1))
+    line_day = ("operating_day", "line_id")
+    so_far = Window.partitionBy(*line_day).orderBy("second")
+    return (
+        runs.where("trip_arrival > trip_departure")
+        .select(*line_day, F.explode(starts_and_ends).alias("second", "change"))
+        .groupBy(*line_day, "second")
+        .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("starts"))
+        .withColumn("running", F.sum("net").over(so_far))
+        .groupBy(*line_day)
+        .agg(
+            F.sum("starts").alias("runs"),
+            F.max("running").alias("peak_vehicles"),
+            F.min_by("second", F.struct(-F.col("running"), "second")).alias("peak_from_sec"),
+        )
+    )
+
+
+def _scheduled_hour() -> Column:
+    return F.pmod(F.floor(F.col("trip_departure") / 3600), F.lit(24)).cast("int").alias("hour")
+
+
 def _timed_calls(counts: DataFrame) -> DataFrame:
     return calls(counts.where(present("departure")))
 

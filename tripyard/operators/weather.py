@@ -10,7 +10,7 @@ from tripyard.functions import weather as rules
 from tripyard.functions.measures import row_count
 from tripyard.functions.values import present
 from tripyard.functions.weather import BUCKET, CONDITION
-from tripyard.operators.relational import attach, first_per_key, with_computed
+from tripyard.operators.relational import attach, first_per_key, narrowed_to, with_computed
 from tripyard.scratch import materialize
 
 LOOKUP_BUDGET = 200
@@ -84,9 +84,11 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
 def resolve(buckets: DataFrame, responses: DataFrame) -> DataFrame:
     """Cache entries for the buckets. Their `origin` is "response", or "rule" for a stand-in."""
-    answers = first_per_key(usable_responses(responses), BUCKET, ["response_id"])
+    wanted = buckets.select(*BUCKET)
+    usable = usable_responses(narrowed_to(responses, wanted))
+    answers = first_per_key(usable, BUCKET, ["response_id"])
     origin = F.when(F.isnull("response_id"), "rule").otherwise("response")
-    answered = buckets.select(*BUCKET).join(answers, list(BUCKET), "left")
+    answered = wanted.join(answers, list(BUCKET), "left")
     return _with_fallback(answered).select(
         *BUCKET, *CONDITION, origin.alias("origin"), "response_id"
     )

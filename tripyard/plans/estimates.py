@@ -9,6 +9,7 @@ from tripyard.functions.values import is_finite, is_positive, present
 from tripyard.models import clusters, delay_risk, duration, passengers, route_effects
 from tripyard.operators import sketches, trips
 from tripyard.plans import feeds
+from tripyard.plans.spatial import ORIGIN_DESTINATION_FLOWS_SQL
 from tripyard.scratch import materialize
 from tripyard.sources.tables import read_table, stored_trips
 
@@ -33,6 +34,13 @@ def approx_busiest_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.busiest_flows(stored_trips(spark, data_dir))
 
 
+APPROX_BUSIEST_FLOWS_SQL = f"""
+SELECT from_lat, from_lon, to_lat, to_lon, trips AS approx_trips,
+    (sum(trips) OVER ())::BIGINT AS total_trips
+FROM ({ORIGIN_DESTINATION_FLOWS_SQL}) QUALIFY trips * 200 >= total_trips
+"""
+
+
 def learn_trip_duration(
     spark: SparkSession, data_dir: str, predict_from: date = date(2024, 4, 1)
 ) -> DataFrame:

@@ -8,10 +8,12 @@ from tripyard.plans.feeds import COUNTS_BY_SERVICE_DAY_SQL
 from tripyard.sources.tables import read_table
 
 _RUN = "operating_day, line_id, trip_departure, trip_arrival"
+_SCHEDULED_HOUR = "((floor(trip_departure / 3600) % 24 + 24) % 24)::INT"
 _LOWER_MEDIAN = "list(taken ORDER BY taken)[(count(*) + 1) // 2]"
 
 CALLS_SQL = f"""
 SELECT {_RUN}, stop_id, min(departure)::BIGINT AS departure, min(vehicle_seats) AS vehicle_seats,
+    min(arrival)::BIGINT AS arrival,
     min(passengers) FILTER (WHERE NOT isnan(passengers)) AS passengers
 FROM ({COUNTS_BY_SERVICE_DAY_SQL})
 WHERE {" AND ".join(f"{name} IS NOT NULL" for name in service.CALL)}
@@ -46,7 +48,7 @@ def line_load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINE_LOAD_FACTOR_SQL = f"""
-SELECT line_id, ((floor(trip_departure / 3600) % 24 + 24) % 24)::INT AS hour, count(*) AS calls,
+SELECT line_id, {_SCHEDULED_HOUR} AS hour, count(*) AS calls,
     sum(passengers) / sum(vehicle_seats) AS load_factor,
     {sql.count_if("passengers > vehicle_seats")} AS crowded_calls
 FROM ({CALLS_SQL})
@@ -87,6 +89,56 @@ WHERE from_stop_id IS NOT NULL GROUP BY from_stop_id, to_stop_id
 """
 
 
+def line_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each line leaves its stops at the usual time, with riding time taken out."""
+    return service.punctuality(_counts(spark, data_dir))
+
+
+LINE_PUNCTUALITY_SQL = f"""
+WITH timed AS (
+    SELECT *, departure - trip_departure AS taken, {_SCHEDULED_HOUR} AS hour
+    FROM ({CALLS_SQL}) WHERE departure IS NOT NULL)
+SELECT line_id, count(*) AS calls, {sql.count_if("taken < due - 60")} AS early_calls,
+    {sql.count_if("taken > due + 300")} AS late_calls,
+    1 - (early_calls + late_calls) / calls AS on_time_rate
+FROM timed
+JOIN (SELECT line_id, stop_id, hour, {_LOWER_MEDIAN} AS due FROM timed GROUP BY 1, 2, 3)
+    USING (line_id, stop_id, hour)
+GROUP BY line_id
+"""
+
+
+def stop_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long vehicles stand at each stop, to tell slow boarding from slow roads."""
+    return service.dwell_times(_counts(spark, data_dir))
+
+
+STOP_DWELL_TIMES_SQL = f"""
+SELECT stop_id, count(*) AS calls, avg(taken) AS avg_dwell_sec,
+    {_LOWER_MEDIAN} AS median_dwell_sec, max(taken) AS max_dwell_sec
+FROM (SELECT *, departure - arrival AS taken FROM ({CALLS_SQL})) WHERE taken >= 0 GROUP BY stop_id
+"""
+
+
+def line_peak_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most counted runs that each line has under way at once, day by day."""
+    return service.peak_vehicles(_counts(spark, data_dir))
+
+
+LINE_PEAK_VEHICLES_SQL = f"""
+WITH scheduled AS (
+    SELECT DISTINCT {_RUN} FROM ({COUNTS_BY_SERVICE_DAY_SQL}) WHERE trip_arrival > trip_departure)
+SELECT operating_day, line_id, count(*) AS runs, max(under_way) AS peak_vehicles,
+    first(trip_departure ORDER BY under_way DESC, trip_departure) AS peak_from_sec
+FROM (
+    SELECT one.*, count(*) AS under_way
+    FROM scheduled one JOIN scheduled other USING (operating_day, line_id)
+    WHERE other.trip_departure <= one.trip_departure AND one.trip_departure < other.trip_arrival
+    GROUP BY ALL)
+GROUP BY operating_day, line_id
+"""
+
+
 def stop_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of stops that changing lines connects, which reveals isolated services."""
     return network.components(_counts(spark, data_dir))

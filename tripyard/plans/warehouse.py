@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripyard.jobs import etl, exports, loads, marts
 from tripyard.plans import feeds, reports
 from tripyard.plans import sql_terms as sql
-from tripyard.scratch import scratch_folder
+from tripyard.scratch import scratch_folder, scratch_scope
 from tripyard.sources.tables import TRIPS, read_table, stored_trips, table_path
 from tripyard.sources.warehouse import Warehouse
 
@@ -29,11 +29,12 @@ def _working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new trip table after appending the stored trips and then the trips of the feeds."""
-    batch_path = f"{scratch_folder(spark, 'batch')}/trips"
-    feeds.unify_trips(spark, data_dir).write.parquet(batch_path)
     warehouse = _empty_warehouse(spark)
-    for path in (table_path(data_dir, "stored_trips"), batch_path):
-        loads.append_parquet(warehouse, TRIPS, path)
+    with scratch_scope():
+        batch_path = f"{scratch_folder(spark, 'batch')}/trips"
+        feeds.unify_trips(spark, data_dir).write.parquet(batch_path)
+        for path in (table_path(data_dir, "stored_trips"), batch_path):
+            loads.append_parquet(warehouse, TRIPS, path)
     return warehouse.read(TRIPS.name)
 
 

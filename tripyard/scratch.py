@@ -26,7 +26,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new empty folder that lasts until the enclosing `scratch_scope` or the application ends."""
-    folder = OwnFolder(spark, shared_folder(spark), purpose)
+    folder = OwnFolder(spark, shared_folder(spark), f"tripyard-{purpose}-")
+    folder.create_until_exit()
     scope = _open_scope.get()
     if scope is not None:
         scope.append(folder)

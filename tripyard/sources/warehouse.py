@@ -14,7 +14,6 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +98,10 @@ class Snapshot:
 class Change(Snapshot):
     """The next version in the making. Its reads include its own writes."""
 
+    def __init__(self, spark: SparkSession, root: str, contents: dict):
+        super().__init__(spark, root, deepcopy(contents))
+        self._written: list[files.OwnFolder] = []
+
     def create(self, *tables: Table) -> None:
         """Create the tables that are missing. Existing ones keep their rows and their layout."""
         for name, schema, partition_by in tables:
@@ -112,18 +115,19 @@ class Change(Snapshot):
         """
         table = self._table(name)
         schema = {**table["schema"], **pick(dict(rows.dtypes), *audit)}
-        typed, folder = conform(rows, schema), f"data/{name}/{uuid4().hex}"
-        path = f"{self.root}/{folder}"
+        target = files.OwnFolder(self.spark, f"{self.root}/data/{name}")
+        self._written.append(target)
+        typed, folder = conform(rows, schema), f"data/{name}/{target.name}"
         if table["partition_by"] is None:
-            typed.write.parquet(path)
+            typed.write.parquet(target.path)
             written = {WHOLE_TABLE: folder}
         else:
             # Rebalancing gives small partitions one file each and splits large ones over tasks.
             labelled = typed.withColumn("part", self._label(name)).hint("rebalance", "part")
-            labelled.write.partitionBy("part").parquet(path)
+            labelled.write.partitionBy("part").parquet(target.path)
             written = {
                 entry.removeprefix("part="): f"{folder}/{entry}"
-                for entry in files.names_in(self.spark, path)
+                for entry in files.names_in(self.spark, target.path)
                 if entry.startswith("part=")
             }
         for label, new_folder in written.items():
@@ -150,6 +154,11 @@ class Change(Snapshot):
             stored = self.read(name, touched).select(*rows.columns)
             self.replace(name, combine(stored.unionByName(rows)), touched)
 
+    def discard(self) -> None:
+        """Remove what this change has written, when it is not going to be published."""
+        for folder in self._written:
+            folder.remove()
+
 
 class Warehouse:
     """A folder of tables on any file system that Spark can write to."""
@@ -182,8 +191,12 @@ class Warehouse:
         """Make changes that are all published when the block ends, or none if it raises."""
         version = self.version()
         before = self._contents(version)
-        change = Change(self.spark, self.root, deepcopy(before))
-        yield change
+        change = Change(self.spark, self.root, before)
+        try:
+            yield change
+        except Exception:
+            change.discard()
+            raise
         if change.contents != before:
             files.create_text(self.spark, self._file(version + 1), json.dumps(change.contents))
 
@@ -194,7 +207,7 @@ class Warehouse:
             snapshot.read(name).createOrReplaceTempView(name)
 
     def unused_folders(self) -> list[str]:
-        """Written folders that no published table reads: superseded, failed or still under way."""
+        """Written folders that no published table reads: superseded, abandoned or under way."""
         snapshot = self.snapshot()
         in_use = {folder for name in snapshot.table_names for folder in snapshot.folders(name)}
         partly_used = {folder.rpartition("/")[0] for folder in in_use}

@@ -12,7 +12,7 @@ from tripyard.functions.values import present
 from tripyard.functions.weather import BUCKET
 from tripyard.jobs.weather_cache import CACHE
 from tripyard.operators import feeds, weather
-from tripyard.operators.relational import attach, first_per_key, having_key
+from tripyard.operators.relational import attach, first_per_key, having_key, narrowed_to
 from tripyard.operators.trips import has_possible_duration
 from tripyard.scratch import materialize
 from tripyard.sources.warehouse import Change, Table, Warehouse, by_period
@@ -127,7 +127,8 @@ def _keep_best(
     New keys are appended. A partition is rewritten only if one of its rows is beaten.
     """
     rank, touched = F.struct(*order), change.partitions_of(name, rows)
-    stored = change.read(name, touched).select(*keys, rank.alias("to_beat"))
+    ranks = change.read(name, touched).select(*keys, rank.alias("to_beat"))
+    stored = narrowed_to(ranks, rows.select(*keys))
     compared = materialize(first_per_key(rows, keys, order).join(stored, list(keys), "left"))
     better = compared.where(rank < F.col("to_beat")).drop("to_beat")
     change.merge(name, better, lambda rivals: first_per_key(rivals, keys, order))
