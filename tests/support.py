@@ -1,7 +1,8 @@
 """Building small tables for tests, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -91,6 +92,16 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(actual, expected)
 
 
+def for_each_folder(check: Callable[[str], None], data_dirs: Sequence[str]) -> None:
+    """Run a check on several data folders at once; small Spark jobs mostly wait."""
+    with ThreadPoolExecutor(len(data_dirs)) as pool:
+        outcomes = {folder: pool.submit(check, folder) for folder in data_dirs}
+    for folder, outcome in outcomes.items():
+        if error := outcome.exception():
+            error.add_note(f"with the tables in {folder}")
+            raise error
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan with which the rows were really computed."""
     rows.collect()

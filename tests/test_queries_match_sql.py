@@ -4,16 +4,19 @@ from datetime import datetime, timezone
 
 import pytest
 
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, for_each_folder, rows_of
 from tripyard.plans import catalog, reports
 
 WITH_SQL = {name: query for name, query in catalog().items() if query.sql}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
     query = WITH_SQL[name]
-    assert_matches_sql(query.run(spark, data_dir), data_dir, query.sql)
+    for_each_folder(
+        lambda folder: assert_matches_sql(query.run(spark, folder), folder, query.sql),
+        [sample_dir, awkward_dir, empty_dir],
+    )
 
 
 def test_hourly_summary_matches_sql_apart_from_its_time_stamp(spark, data_dir):

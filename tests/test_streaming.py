@@ -36,7 +36,10 @@ class Inbox:
         self.stream = runner.watch_parquet(spark, str(folder), schema, files_per_batch=1)
 
     def land(self, *rows):
-        write_parquet(next(self.paths), self.schema, rows)
+        path = next(self.paths)
+        unfinished = path.with_name(f"_{path.name}")
+        write_parquet(unfinished, self.schema, rows)
+        unfinished.rename(path)
 
 
 @pytest.fixture
@@ -105,6 +108,18 @@ def test_a_batch_counts_once_whenever_the_job_crashes(inbox, warehouse, monkeypa
     assert rows_of(warehouse.read(table.name)) == [(1,), (2,), (3,)]
 
 
+def test_a_job_with_an_interval_keeps_running(inbox, warehouse):
+    counts = inbox(schemas.PASSENGER_COUNTS)
+    job = passengers.ingest(counts.stream, warehouse, every="100 milliseconds")
+    try:
+        for stop_id in (1, 2):
+            counts.land(call(stop_id, 9.0))
+            job.processAllAvailable()
+            assert warehouse.read(passengers.INGESTED_TRIPS).count() == stop_id
+    finally:
+        job.stop()
+
+
 def test_each_landed_file_is_read_once_by_its_own_header(spark, tmp_path, warehouse):
     deliveries = [
         {"a/dated.csv": "Mileage,Date\n1,1/2/2024\nbroken\n", "notes.txt": "Date\n1/1/2024"},

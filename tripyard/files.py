@@ -5,6 +5,14 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# How Spark names the errors of a missing and of a damaged file.
+_READ_FAILURES = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
+
+
+def is_read_failure(error: Exception) -> bool:
+    """Whether Spark raised the error because a file is missing, damaged or off limits."""
+    return any(name in str(error) for name in _READ_FAILURES)
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -44,13 +44,14 @@ def build_marts(spark: SparkSession, source: str, marts_dir: str) -> Warehouse:
 
     `marts_dir` may be the source warehouse itself.
     """
-    for name, rows in _staging_views(core_tables(spark, source)).items():
+    views = _staging_views(core_tables(spark, source))
+    for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     warehouse = Warehouse(spark, marts_dir)
     with warehouse.change() as change:
         change.create(FACT_TRIPS, DIM_ROUTES, METRICS)
-        facts = change.replace(FACT_TRIPS.name, marts.fact_trips(spark.table("stg_trips")))
-        change.replace(DIM_ROUTES.name, spark.table("stg_routes"))
+        facts = change.replace(FACT_TRIPS.name, marts.fact_trips(views["stg_trips"]))
+        change.replace(DIM_ROUTES.name, views["stg_routes"])
         change.replace(METRICS.name, marts.hourly_metrics(facts))
     return warehouse
 

@@ -4,12 +4,10 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard import schemas
+from tripyard import files, schemas
 from tripyard.functions.values import present
 from tripyard.operators import weather
 from tripyard.operators.relational import literal_table
@@ -28,9 +26,6 @@ CACHE = Table(
 )
 RESPONSE_LOG = Table("weather_responses", schemas.WEATHER_RESPONSES)
 
-# How Spark names the errors of a missing and of a damaged file.
-_UNREADABLE = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
-
 
 @dataclass(frozen=True)
 class WeatherLookups:
@@ -137,8 +132,8 @@ def _is_readable(path: str, read: Callable[[], DataFrame]) -> bool:
     """Scan all entries. Errors other than a missing or damaged file are passed on."""
     try:
         read().write.format("noop").mode("append").save()
-    except (PySparkException, Py4JJavaError) as error:
-        if not any(name in str(error) for name in _UNREADABLE):
+    except Exception as error:
+        if not files.is_read_failure(error):
             raise
         logger.warning("The weather cache at %s is missing or unreadable; taken as empty", path)
         return False

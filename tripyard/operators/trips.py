@@ -19,17 +19,21 @@ def has_possible_duration() -> Column:
     return F.coalesce(F.col("duration_min") >= 0, F.lit(True))
 
 
-def preference_order() -> list[Column]:
-    """Which of several rows with one id is kept. Using all columns makes reruns agree."""
-    return ascending(schemas.without(schemas.FEED_TRIPS, "trip_id"))
+def clean(*feeds: DataFrame, through: str | None = None) -> DataFrame:
+    """Combine normalised feeds, drop impossible durations and keep one row per trip id.
 
-
-def clean(*feeds: DataFrame) -> DataFrame:
-    """Combine normalised feeds, drop impossible durations and keep one row per trip id."""
+    The row kept is the first by all other columns in turn, so reruns agree. Later columns thus
+    never affect earlier ones, and a caller that needs only those `through` a given column can
+    leave the rest unparsed and out of the shuffle.
+    """
     if not feeds:
         raise ValueError("At least one feed is needed")
-    possible = union_all(feeds).where(has_possible_duration())
-    return first_per_key(possible, ["trip_id"], preference_order())
+    columns = list(schemas.FEED_TRIPS)
+    if through is not None:
+        columns = columns[: columns.index(through) + 1]
+    possible = union_all(feeds).where(has_possible_duration()).selectExpr(*columns)
+    order = ascending(name for name in columns if name != "trip_id")
+    return first_per_key(possible, ["trip_id"], order)
 
 
 def peak_hours(

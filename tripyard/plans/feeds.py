@@ -166,7 +166,8 @@ CLEAN_TRIPS_SQL = cleaned_sql(ALL_FEEDS_SQL)
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips per hour of the day, and which hours are the network's peak."""
-    return trips.peak_hours(clean_trips(spark, data_dir))
+    starts = trips.clean(*normalized_feeds(spark, data_dir).values(), through="start_ts")
+    return trips.peak_hours(starts.withColumn("hour", F.hour("start_ts")))
 
 
 PEAK_HOURS_SQL = f"""

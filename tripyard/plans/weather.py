@@ -29,7 +29,7 @@ def weather_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place and hour for which a cleaned GPS trip needs weather, cached or not."""
     dated = feeds.normalize_dated_trips(spark, data_dir)
     undated = feeds.normalize_undated_trips(spark, data_dir)
-    return weather.needed_buckets(trips.clean(dated, undated))
+    return weather.needed_buckets(trips.clean(dated, undated, through="start_lon"))
 
 
 WEATHER_LOOKUP_KEYS_SQL = f"""

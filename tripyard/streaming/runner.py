@@ -33,8 +33,8 @@ def watch_csv_lines(
     spark: SparkSession, raw_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The lines of CSV files as they land in a folder tree. A file never spans two batches."""
-    text = _watcher(spark, files_per_batch).options(**raw_folder.CSV_SEARCH).text(raw_dir)
-    return raw_folder.with_origin(text, raw_dir)
+    watcher = _watcher(spark, files_per_batch).options(**raw_folder.CSV_SEARCH)
+    return raw_folder.with_origin(watcher.option("ignoreMissingFiles", True).text(raw_dir), raw_dir)
 
 
 def start(
