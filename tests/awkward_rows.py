@@ -30,7 +30,8 @@ BODIES = [
     '{"weather":[{"main":"Rain","description":"steady rain"}],"main":{"temp":14.2}}',
     ' {"weather":[{"main":"Snow","description":"l\\u00e9g\\u00e8re"},{"main":"Mist"}]}\n',
     '{"weather":[{"main":"","description":"say \\"dry\\""}]}',
-    '{"weather":[{"main":"rain ","description":null}],"seal":7}',
+    '{"weather":[{"main":"rain ","description":null}],"_seal":7}',
+    '{"weather":[{"main":"Haze"},5]}',
     '{"weather":[null]}',
     '{"weather":[]}',
     '{"inner":{"weather":[{"main":"Rain"}]}}',

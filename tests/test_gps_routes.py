@@ -48,6 +48,13 @@ def test_recurring_trips_make_one_route_per_direction(spark):
     }
 
 
+def test_stray_trips_from_a_busy_place_are_no_route(spark):
+    main = trips_between(STATION, AIRPORT, [*range(1, 31)] * 20)
+    stray = trips_between(STATION, MARKET, range(1, 6))
+    routes = infer_routes(frame(spark, schemas.TRIPS, [*main, *stray])).routes
+    assert rows_of(routes, "trips") == [(600,)]
+
+
 def test_the_route_report_gains_exactly_the_inferred_routes(spark, data_dir):
     def routes_in(query):
         return set(rows_of(query(spark, data_dir), "route_id", "route_name", "trips"))

@@ -10,7 +10,7 @@ from tests.small_raw_folder import RUN
 from tests.support import frame, rows_of, write_files, write_parquet
 from tripyard import files, schemas
 from tripyard.jobs import weather_cache
-from tripyard.sources.warehouse import Table, Warehouse
+from tripyard.sources.warehouse import MAX_FOLDERS, Table, Warehouse
 from tripyard.streaming import delays, gps, passengers, runner, weather
 
 START = datetime(2024, 1, 2, 17)
@@ -108,6 +108,20 @@ def test_a_batch_counts_once_whenever_the_job_crashes(inbox, warehouse, monkeypa
     assert rows_of(warehouse.read(table.name)) == [(1,), (2,), (3,)]
 
 
+def test_a_stream_gathers_up_its_own_appends(inbox, warehouse):
+    table = Table("numbers", {"number": "int"}, partition_by="number")
+    numbers = inbox(table.schema)
+    numbers.land({"number": 1})
+
+    def append_often(change, batch):
+        for _ in range(MAX_FOLDERS + 1):
+            change.append(table.name, batch)
+
+    runner.start(numbers.stream, warehouse, [table], append_often).awaitTermination()
+    assert len(warehouse.snapshot().folders(table.name)) == 1
+    assert warehouse.read(table.name).count() == MAX_FOLDERS + 1
+
+
 def test_a_job_with_an_interval_keeps_running(inbox, warehouse):
     counts = inbox(schemas.PASSENGER_COUNTS)
     job = passengers.ingest(counts.stream, warehouse, every="100 milliseconds")

@@ -8,7 +8,6 @@ import pytest
 
 from tests.support import frame, rows_of
 from tripyard import scratch
-from tripyard.jobs.loads import compact
 from tripyard.sources.warehouse import Table, Warehouse, by_period
 
 SCHEMA = {"day": "date", "number": "int"}
@@ -83,7 +82,8 @@ def test_compacting_keeps_the_rows_in_fewer_folders(warehouse, rows):
     with warehouse.change() as change:
         change.append(MONTHLY.name, rows(1))
     before = rows_of(warehouse.read(MONTHLY.name))
-    compact(warehouse, MONTHLY.name, max_folders=1)
+    with warehouse.change() as change:
+        change.compact(MONTHLY.name, max_folders=1)
     assert rows_of(warehouse.read(MONTHLY.name)) == before
     assert len(warehouse.snapshot().folders(MONTHLY.name)) == 3
 
@@ -99,7 +99,11 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert lasting.count() == 2
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_falls_back_to_a_local_folder():
+    def session_without_folder(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(sparkContext=context, conf={})
+
+    assert scratch.shared_folder(session_without_folder("local[2]")).startswith("file:///")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(session_without_folder("yarn"))

@@ -78,19 +78,19 @@ def command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
 
 
 @command("init", "warehouse", "--partition-by")
-def _init(spark, args):
+def _init(spark: SparkSession, args: Namespace) -> None:
     """Create the warehouse's three tables where they are missing."""
     etl.create_tables(Warehouse(spark, args.warehouse), args.partition_by)
 
 
 @command("load", "raw", "warehouse", *WEATHER_OPTIONS)
-def _load(spark, args):
+def _load(spark: SparkSession, args: Namespace) -> None:
     """Rebuild trips, routes and the hourly summary from a raw folder."""
     etl.full_refresh(spark, args.raw, args.warehouse, _lookups(spark, args))
 
 
 @command("daily", "raw", "warehouse", "out", *RUN_OPTIONS, *EXPORT_OPTIONS, *WEATHER_OPTIONS)
-def _daily(spark, args):
+def _daily(spark: SparkSession, args: Namespace) -> bool:
     """Load, verify the table sizes and export, with retries and resuming."""
     run = daily.run_daily(
         spark,
@@ -107,13 +107,13 @@ def _daily(spark, args):
 
 
 @command("append", "parquet", "warehouse", "--table")
-def _append(spark, args):
+def _append(spark: SparkSession, args: Namespace) -> None:
     """Append a Parquet data set to a warehouse table."""
     loads.append_parquet(Warehouse(spark, args.warehouse), CORE_TABLES[args.table], args.parquet)
 
 
 @command("upsert", "raw", "warehouse")
-def _upsert(spark, args):
+def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge the trips of a raw folder into the trip table by id."""
     batch = trips.complete(etl.read_clean_trips(spark, args.raw))
     merged = loads.upsert_trips(Warehouse(spark, args.warehouse), batch)
@@ -121,33 +121,33 @@ def _upsert(spark, args):
 
 
 @command("summarize", "warehouse")
-def _summarize(spark, args):
+def _summarize(spark: SparkSession, args: Namespace) -> None:
     """Bring the routes and the hourly summary up to date after appends or upserts."""
     etl.update_derived_tables(Warehouse(spark, args.warehouse))
 
 
 @command("backfill", "warehouse", "cache")
-def _backfill(spark, args):
+def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Give stored trips without weather their cached condition."""
     filled = loads.backfill_weather(Warehouse(spark, args.warehouse), _entries(spark, args.cache))
     filled.groupBy("backfilled").count().show()
 
 
 @command("deliver", "parquet", "warehouse")
-def _deliver(spark, args):
+def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Fold a delivery of passenger counts into the counted trips and their summary."""
     counts = spark.read.parquet(args.parquet)
     loads.apply_passenger_delivery(Warehouse(spark, args.warehouse), counts)
 
 
 @command("marts", "source", "out")
-def _marts(spark, args):
+def _marts(spark: SparkSession, args: Namespace) -> None:
     """Build the fact, route and metrics marts; out may be the warehouse itself."""
     marts.build_marts(spark, args.source, args.out)
 
 
 @command("test", "source", "--marts")
-def _test(spark, args):
+def _test(spark: SparkSession, args: Namespace) -> bool:
     """Run the not-null and uniqueness tests."""
     run = marts.run_data_tests(spark, args.source, args.marts)
     run.verdicts.show(truncate=False)
@@ -155,13 +155,13 @@ def _test(spark, args):
 
 
 @command("export", "source", "out", *EXPORT_OPTIONS)
-def _export(spark, args):
+def _export(spark: SparkSession, args: Namespace) -> None:
     """Write routes, summary and trips as CSV for a dashboard."""
     exports.export_for_dashboard(spark, args.source, args.out, args.trips_limit)
 
 
 @command("bundle", "source", "out")
-def _bundle(spark, args):
+def _bundle(spark: SparkSession, args: Namespace) -> None:
     """Save the standard reports and extracts in a new time-stamped folder."""
     bundle = exports.save_report_bundle(spark, args.source, args.out)
     print(bundle.folder)
@@ -169,23 +169,24 @@ def _bundle(spark, args):
 
 
 @command("quarantine", "raw", "out")
-def _quarantine(spark, args):
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Set aside the malformed lines of a raw folder's CSV files."""
     rejected = exports.quarantine_lines(raw_folder.read_numbered_lines(spark, args.raw), args.out)
     print(f"{rejected.count()} malformed lines")
 
 
 @command("compact", "warehouse")
-def _compact(spark, args):
+def _compact(spark: SparkSession, args: Namespace) -> None:
     """Gather up scattered appends, then list the folders that no table reads any more."""
     warehouse = Warehouse(spark, args.warehouse)
-    for name in warehouse.snapshot().table_names:
-        loads.compact(warehouse, name)
+    with warehouse.change() as change:
+        for name in change.table_names:
+            change.compact(name)
     print(*warehouse.unused_folders(), sep="\n")
 
 
 @command("query", "name", "source", "--out", "--rows")
-def _query(spark, args):
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query."""
     query = plans.catalog().get(args.name)
     if query is None:
@@ -194,14 +195,14 @@ def _query(spark, args):
 
 
 @command("sql", "warehouse", "statement", "--out", "--rows")
-def _sql(spark, args):
+def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement over the tables of a warehouse."""
     Warehouse(spark, args.warehouse).register_views()
     _deliver_result(spark.sql(args.statement), args)
 
 
 @command("stream", "job", "inbox", "warehouse", "--period", "--every")
-def _stream(spark, args):
+def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table up to date from arriving passenger counts or trips."""
     job, schema = PARQUET_STREAMS[args.job]
     rows = runner.watch_parquet(spark, args.inbox, schema)
@@ -209,14 +210,14 @@ def _stream(spark, args):
 
 
 @command("stream-files", "raw", "warehouse", "--every")
-def _stream_files(spark, args):
+def _stream_files(spark: SparkSession, args: Namespace) -> None:
     """Normalise GPS CSV files as they land."""
     lines = runner.watch_csv_lines(spark, args.raw)
     gps.land_files(lines, Warehouse(spark, args.warehouse), args.every).awaitTermination()
 
 
 @command("stream-weather", "inbox", "cache", "warehouse", "--every")
-def _stream_weather(spark, args):
+def _stream_weather(spark: SparkSession, args: Namespace) -> None:
     """Attach cached weather to arriving dated GPS rows."""
     rows = runner.watch_parquet(spark, args.inbox, schemas.GPS_DATED)
     warehouse = Warehouse(spark, args.warehouse)
@@ -224,7 +225,7 @@ def _stream_weather(spark, args):
 
 
 @command("stream-cache", "responses", "cache", "--cache-seed", "--every")
-def _stream_cache(spark, args):
+def _stream_cache(spark: SparkSession, args: Namespace) -> None:
     """Feed arriving weather responses into the cache."""
     responses = runner.watch_parquet(spark, args.responses, schemas.WEATHER_RESPONSES)
     cache = weather_cache.open_cache(spark, args.cache, args.cache_seed)
@@ -232,7 +233,7 @@ def _stream_cache(spark, args):
 
 
 @command("stream-matches", "inbox", "responses", "warehouse", "--period", "--every")
-def _stream_matches(spark, args):
+def _stream_matches(spark: SparkSession, args: Namespace) -> None:
     """Match arriving dated GPS rows with the weather response fetched nearest to their start."""
     rows = runner.watch_parquet(spark, args.inbox, schemas.GPS_DATED)
     responses = runner.watch_parquet(spark, args.responses, schemas.WEATHER_RESPONSES)

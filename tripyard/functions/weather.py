@@ -70,27 +70,23 @@ def delay_reason() -> Column:
     return F.when(without_nan("delay_min") > 0, cause)
 
 
-def parse_body(body: Column) -> Column:
-    """Parse a response body for `is_json_object` and `first_weather_item`.
+def is_json_object(body: Column) -> Column:
+    """True if the body is exactly one well-formed JSON object.
 
     Spark's JSON readers ignore whatever follows the first value. The body is therefore read as
     the first item of a list that ends with a seal, which a body with extra text never reaches.
+    None of its members is extracted here, since Spark forgives errors inside those.
     """
     seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    return F.from_json(sealed, "array<struct<weather: string, seal: string>>", _STRICT_JSON)
+    sealed = F.concat(F.lit("["), body, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    second = F.get(F.from_json(sealed, "array<struct<_seal: string>>", _STRICT_JSON), 1)
+    return second["_seal"].eqNullSafe(seal) & body.rlike(r"\A\s*\{")
 
 
-def is_json_object(body: Column, parsed: Column) -> Column:
-    """True if the body is exactly one well-formed JSON object."""
-    reached_seal = F.get(parsed, 1)["seal"] == F.xxhash64(body).cast("string")
-    return F.get(parsed, 0).isNotNull() & reached_seal
-
-
-def first_weather_item(parsed: Column) -> Column:
-    """The first item of the body's weather list; null if there is none."""
-    items = "array<struct<main: string, description: string>>"
-    return F.get(F.from_json(F.get(parsed, 0)["weather"], items, _STRICT_JSON), 0)
+def first_weather_item(body: Column) -> Column:
+    """The first item of a well-formed body's weather list; null if there is none."""
+    items = F.from_json(body, "weather array<string>")["weather"]
+    return F.from_json(F.get(items, 0), "main string, description string")
 
 
 def reported_condition(item: Column) -> dict[str, Column]:

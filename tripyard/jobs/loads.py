@@ -89,18 +89,6 @@ def apply_passenger_delivery(warehouse: Warehouse, counts: DataFrame) -> DataFra
         return _rewrite(change, COUNTED_SUMMARY.name, days, summary, "refreshed", elsewhere=False)
 
 
-def compact(warehouse: Warehouse, table_name: str, max_folders: int = 16) -> None:
-    """Rewrite the partitions that appends have spread over more than `max_folders` folders."""
-    with warehouse.change() as change:
-        scattered = {
-            label
-            for label in change.partitions(table_name)
-            if len(change.folders(table_name, [label])) > max_folders
-        }
-        if scattered:
-            change.replace(table_name, change.read(table_name, scattered), scattered)
-
-
 def _rewrite(
     change: Change, name: str, touched: set[str], rows: DataFrame, flag: str, elsewhere: object
 ) -> DataFrame:

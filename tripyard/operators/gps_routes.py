@@ -7,7 +7,7 @@ different places between which trips recur, on several days, make a route.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions import geo
@@ -20,6 +20,9 @@ from tripyard.scratch import materialize
 MIN_TRIPS = 5
 MIN_DAYS = 3
 
+# Given enough trips, every pair of places recurs. A route must also matter to its origin.
+MIN_SHARE_OF_ORIGIN = 0.01
+
 ENDS = ("origin", "destination")
 
 
@@ -31,12 +34,15 @@ class InferredRoutes(NamedTuple):
 
 
 def infer_routes(
-    trips: DataFrame, min_trips: int = MIN_TRIPS, min_days: int = MIN_DAYS
+    trips: DataFrame,
+    min_trips: int = MIN_TRIPS,
+    min_days: int = MIN_DAYS,
+    min_share: float = MIN_SHARE_OF_ORIGIN,
 ) -> InferredRoutes:
     """Find the routes of the trips that have positions but no route.
 
-    A route's id is made from its two places, so it stays the same from run to run. Its length
-    and duration are medians, which wrong mileages do not distort.
+    A route's id is made from its two places, so it lasts as long as they do. Its length and
+    duration are medians, which wrong mileages do not distort.
     """
     placed = _with_places(trips)
 
@@ -44,6 +50,7 @@ def infer_routes(
         return F.percentile_approx(F.when(is_positive(column), F.col(column)), 0.5, 1_000)
 
     positions = ("origin_lat", "origin_lon", "destination_lat", "destination_lon")
+    same_origin = Window.partitionBy("origin")
     routes = (
         placed.where(F.col("origin") != F.col("destination"))
         .groupBy(*ENDS)
@@ -55,7 +62,9 @@ def infer_routes(
             F.size(F.collect_set("operating_day")).alias("service_days"),
             avg_delay(),
         )
+        .withColumn("share_of_origin", F.col("trips") / F.sum("trips").over(same_origin))
         .where((F.col("trips") >= min_trips) & (F.col("service_days") >= min_days))
+        .where(F.col("share_of_origin") >= min_share)
     )
     name = F.format_string("GPS %.3f,%.3f to %.3f,%.3f", *positions)
     route_id = F.format_string("gps-%d-%d", *ENDS)

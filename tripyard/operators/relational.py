@@ -83,7 +83,7 @@ def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFram
     The lookup is measured first, so materialize one that is costly to compute. A small lookup is
     broadcast. With a large one, the facts of the most frequent keys and those with a null key
     stay where they are and meet a broadcast of just their entries; only the evenly spread rest
-    is shuffled.
+    is shuffled. That takes three scans of the facts.
     """
     keys = list(keys)
     columns = [f"`{name}`" for name in dict.fromkeys(facts.columns + lookup.columns)]

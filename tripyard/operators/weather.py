@@ -10,7 +10,7 @@ from tripyard.functions import weather as rules
 from tripyard.functions.measures import row_count
 from tripyard.functions.values import present
 from tripyard.functions.weather import BUCKET, CONDITION
-from tripyard.operators.relational import attach, first_per_key, narrowed_to, with_computed
+from tripyard.operators.relational import attach, first_per_key, narrowed_to
 from tripyard.scratch import materialize
 
 LOOKUP_BUDGET = 200
@@ -51,19 +51,19 @@ def read_responses(responses: DataFrame) -> DataFrame:
 
     A response is usable if its status is 200 and its body is one JSON object.
     """
-    body, parsed = F.when(F.col("status") == OK, F.col("body")), F.col("parsed")
-    usable = F.coalesce(rules.is_json_object(body, parsed), F.lit(False))
+    body = F.col("body")
+    usable = F.col("status").eqNullSafe(OK) & rules.is_json_object(body)
     return (
-        with_computed(responses, parsed=rules.parse_body(body))
-        .withColumns({"usable": usable, "item": rules.first_weather_item(parsed)})
+        responses.withColumn("usable", usable)
+        .withColumn("item", rules.first_weather_item(body))
         .withColumns(rules.reported_condition(F.col("item")))
-        .drop("status", "body", "parsed", "item")
+        .drop("status", "body", "item")
     )
 
 
 def usable_responses(responses: DataFrame) -> DataFrame:
     """The responses that report a condition, decoded."""
-    return read_responses(responses.where(F.col("status") == OK)).where("usable").drop("usable")
+    return read_responses(responses).where("usable").drop("usable")
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -106,7 +106,8 @@ def with_looked_up_weather(
 
     A trip without an entry has null weather, or the stand-in for its hour with `fall_back`.
     """
-    matched = attach(with_bucket(trips), weather.select(*BUCKET, *CONDITION), BUCKET)
+    entries = weather.select(*BUCKET, *CONDITION)
+    matched = attach(with_bucket(trips.drop(*CONDITION)), entries, BUCKET)
     matched = matched.withColumn("from_cache", F.isnotnull("weather_main"))
     if fall_back:
         matched = matched.withColumns(rules.known_or_hour_rule(F.col("hour")))

@@ -6,9 +6,10 @@ from tripyard.functions.values import is_finite, present
 from tripyard.functions.weather import BUCKET, CONDITION
 from tripyard.jobs import weather_cache
 from tripyard.operators import trips, weather
+from tripyard.operators.relational import fits_broadcast
 from tripyard.plans import feeds
 from tripyard.plans import sql_terms as sql
-from tripyard.scratch import scratch_folder
+from tripyard.scratch import materialize, scratch_folder
 from tripyard.sources.tables import read_table, stored_trips, table_path
 from tripyard.sources.warehouse import Warehouse
 
@@ -107,7 +108,12 @@ LEFT JOIN ({FIRST_USABLE_RESPONSES_SQL}) USING ({sql.BUCKET})
 def enrich_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned trip with the cached weather of its place and hour, and its delay cause."""
     cache = read_table(spark, data_dir, "weather_cache")
-    enriched = weather.with_looked_up_weather(feeds.clean_trips(spark, data_dir), cache)
+    cleaned = feeds.clean_trips(spark, data_dir).select(
+        "trip_id", "source", "start_ts", "start_lat", "start_lon", "delay_min"
+    )
+    if not fits_broadcast(cache):
+        cleaned = materialize(cleaned)
+    enriched = weather.with_looked_up_weather(cleaned, cache)
     return enriched.select("trip_id", "source", *BUCKET, "delay_min", *CONDITION, "delay_reason")
 
 

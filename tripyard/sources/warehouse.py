@@ -24,6 +24,10 @@ from tripyard.schemas import Schema, conform, ddl, pick
 
 PERIODS = ("day", "week", "month")
 WHOLE_TABLE = "all"
+MAX_FOLDERS = 32
+
+# Hex ids make up most of a trip table. Zstandard halves them, where Snappy gains nothing.
+COMPRESSION = "zstd"
 
 
 class Table(NamedTuple):
@@ -119,12 +123,12 @@ class Change(Snapshot):
         self._written.append(target)
         typed, folder = conform(rows, schema), f"data/{name}/{target.name}"
         if table["partition_by"] is None:
-            typed.write.parquet(target.path)
+            typed.write.parquet(target.path, compression=COMPRESSION)
             written = {WHOLE_TABLE: folder}
         else:
             # Rebalancing gives small partitions one file each and splits large ones over tasks.
             labelled = typed.withColumn("part", self._label(name)).hint("rebalance", "part")
-            labelled.write.partitionBy("part").parquet(target.path)
+            labelled.write.partitionBy("part").parquet(target.path, compression=COMPRESSION)
             written = {
                 entry.removeprefix("part="): f"{folder}/{entry}"
                 for entry in files.names_in(self.spark, target.path)
@@ -154,6 +158,12 @@ class Change(Snapshot):
             stored = self.read(name, touched).select(*rows.columns)
             self.replace(name, combine(stored.unionByName(rows)), touched)
 
+    def compact(self, name: str, max_folders: int = MAX_FOLDERS) -> None:
+        """Rewrite the partitions that appends have spread over more than `max_folders` folders."""
+        stored = self._table(name)["partitions"]
+        if scattered := [label for label, folders in stored.items() if len(folders) > max_folders]:
+            self.replace(name, self.read(name, scattered), scattered)
+
     def discard(self) -> None:
         """Remove what this change has written, when it is not going to be published."""
         for folder in self._written:

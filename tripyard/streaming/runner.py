@@ -65,6 +65,10 @@ def start(
                 apply_batch(change, batch)
             finally:
                 batch.unpersist()
+            # Later batches read the partitioned tables again, so those must not splinter.
+            for table in tables:
+                if table.partition_by:
+                    change.compact(table.name)
             change.marks[name] = number
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
