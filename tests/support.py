@@ -61,7 +61,9 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[
     """The column names and types, and the rows, of a DuckDB statement over a data folder."""
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
+            table = f"read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)"
+            database.execute(f"CREATE VIEW {name} AS FROM {table}")
         result = database.sql(statement)
         kinds = [DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, kinds)), result.fetchall()

@@ -1,8 +1,10 @@
-"""Row-level rules at their boundaries. The broken JSON is made up for the tests."""
+"""Row-level rules at their boundaries. The broken text is made up for the tests."""
 
 import json
 import math
-from datetime import datetime
+import re
+from contextlib import suppress
+from datetime import date, datetime
 
 import pytest
 from hypothesis import given, settings
@@ -25,6 +27,51 @@ def evaluate(spark):
     return apply
 
 
+def with_one_flaw(sound, extras):
+    """The text cut off, less one character, or with one of the extras put in, at every place."""
+    places = range(len(sound) + 1)
+    texts = [sound[:place] for place in places]
+    texts += [sound[:place] + sound[place + 1 :] for place in places]
+    return texts + [sound[:place] + extra + sound[place:] for place in places for extra in extras]
+
+
+def read_strictly(text, *layouts):
+    """The moment that the text spells in a layout; `%-d` may lack its zero, and `%d` may not."""
+    for layout in layouts:
+        shape = re.sub("%-[mdH]", "[0-9]{1,2}", layout.replace("%Y", "%y%y").replace(".", "[.]"))
+        if re.fullmatch(re.sub("%.", "[0-9]{2}", shape), text.strip(" ")):
+            with suppress(ValueError):
+                return datetime.strptime(text.strip(" "), layout.replace("%-", "%"))
+    return None
+
+
+FLAWED_TIMES = [
+    text
+    for sound in ("2/29/2024 7:05:09", "12/1/2023 23:59:59", "2024-02-29 02:30:00", "2:05:59")
+    for text in with_one_flaw(sound, extras="039 -/:.T\n")
+]
+FLAWED_TIMES += with_one_flaw("29.02.24 00:00:00", extras="039 .")
+
+
+@pytest.mark.parametrize(
+    ("rule", "layouts"),
+    [
+        (parsing.gps_day, ["%-m/%-d/%Y", "%-m/%-d/%Y %H:%M:%S", "%Y-%m-%d", "%Y-%m-%d %H:%M:%S"]),
+        (parsing.service_day, ["%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%d.%m.%y %H:%M:%S"]),
+    ],
+)
+def test_days_are_read_only_in_their_known_spellings(evaluate, rule, layouts):
+    moments = [read_strictly(text, *layouts) for text in FLAWED_TIMES]
+    assert evaluate(rule, "string", FLAWED_TIMES) == [found and found.date() for found in moments]
+
+
+def test_logged_times_are_read_only_in_their_known_spellings(evaluate):
+    layouts = "%-H:%M:%S", "%-m/%-d/%Y %-H:%M:%S", "%Y-%m-%d %H:%M:%S"
+    day = F.lit(date(1900, 1, 1))
+    found = evaluate(lambda text: parsing.gps_time(text, day), "string", FLAWED_TIMES)
+    assert found == [read_strictly(text, *layouts) for text in FLAWED_TIMES]
+
+
 def test_hour_bands_include_their_bounds(evaluate):
     hours = [6, 7, 9, 10, 15, 16, 20, 21, None]
     conditions = evaluate(lambda hour: weather.hour_rule(hour)["weather_main"], "int", hours)
@@ -61,10 +108,7 @@ def test_numbers_are_read_as_python_reads_them(evaluate, texts):
 
 def test_only_bodies_that_python_accepts_are_accepted(evaluate):
     sound = '{"weather": [{"main": "Ra\\"in"}], "main": {"temp": -1.5, "ok": [true, null]}}'
-    places = range(len(sound) + 1)
-    bodies = [sound[:place] for place in places]
-    bodies += [sound[:place] + sound[place + 1 :] for place in places]
-    bodies += [sound[:place] + extra + sound[place:] for place in places for extra in '{}[],"0x\n']
+    bodies = with_one_flaw(sound, extras='{}[],"0x\n')
 
     def is_object(body):
         try:
