@@ -108,6 +108,13 @@ def test_a_batch_counts_once_whenever_the_job_crashes(inbox, warehouse, monkeypa
     assert rows_of(warehouse.read(table.name)) == [(1,), (2,), (3,)]
 
 
+def test_a_job_that_lost_its_progress_refuses_to_start_over(inbox, warehouse):
+    with warehouse.change() as change:
+        change.marks[passengers.LATEST_COUNTS] = 5
+    with pytest.raises(FileNotFoundError, match="_streams"):
+        passengers.keep_latest_counts(inbox(schemas.PASSENGER_COUNTS).stream, warehouse)
+
+
 def test_a_stream_gathers_up_its_own_appends(inbox, warehouse):
     table = Table("numbers", {"number": "int"}, partition_by="number")
     numbers = inbox(table.schema)

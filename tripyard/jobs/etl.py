@@ -81,7 +81,7 @@ def full_refresh(
         cleaned, known_weather = read_clean_trips(spark, raw_dir), None
         if lookups is not None:
             cleaned = materialize(cleaned)
-            needed = weather.needed_buckets(cleaned)
-            known_weather = None if needed.isEmpty() else lookups.weather_for(needed)
+            if not weather.located(cleaned).isEmpty():
+                known_weather = lookups.weather_for(weather.needed_buckets(cleaned))
         publish(warehouse, trips.complete(cleaned, known_weather))
     return warehouse

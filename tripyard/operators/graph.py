@@ -4,7 +4,7 @@ Both run until nothing changes, however long the chains are. Each pass writes it
 shared scratch folder, so plans stay short and a lost executor costs at most one pass.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.scratch import materialize
@@ -15,9 +15,9 @@ HOPS_PER_PASS = 8
 def connected_groups(links: DataFrame) -> DataFrame:
     """Give each `node` that is linked to another a `group`: some node it is connected with.
 
-    Direction is ignored. In every pass each node merges into the neighbour with the lowest hash,
-    which shrinks any graph by a constant factor on average, so the passes grow with the logarithm
-    of its size (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Direction is ignored. In every pass each node merges into a nearby one with a low hash. That
+    shrinks any graph by a constant factor on average, so the passes grow with the logarithm of its
+    size (after Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
     remaining = materialize(_distinct_links(links))
@@ -68,13 +68,19 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    ends = F.array("tail", "head")
-    lower_end = F.when(
-        F.xxhash64(F.lit(seed), "tail") < F.xxhash64(F.lit(seed), "head"), F.col("tail")
-    ).otherwise(F.col("head"))
+    """For each node, its lowest neighbour or that one's lowest neighbour, whichever is lower.
+
+    Looking two steps ahead lets a hub and all its spokes merge in a single pass.
+    """
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    both_ways = F.explode(F.create_map("tail", "head", "head", "tail")).alias("node", "near")
+    lowest = links.select(both_ways).groupBy("node").agg(F.min_by("near", rank("near")))
+    lower = F.when(rank("near") < rank("far"), F.col("near")).otherwise(F.col("far"))
     return (
-        links.select(F.explode(ends).alias("node"), lower_end.alias("candidate"))
-        .groupBy("node")
-        .agg(F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate")).alias("group"))
+        lowest.toDF("node", "near")
+        .join(lowest.toDF("near", "far"), "near")
+        .select("node", lower.alias("group"))
     )

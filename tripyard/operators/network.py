@@ -25,19 +25,18 @@ def components(counts: DataFrame) -> DataFrame:
     Lines that meet are linked through the lowest line of the stop, not pair by pair.
     """
     served = materialize(served_stops(counts))
-    lowest_lines = materialize(served.groupBy("stop_id").agg(F.min("line_id").alias("head")))
+    lowest_lines = served.groupBy("stop_id").agg(F.min("line_id").alias("head"))
     links = attach(served, lowest_lines, ["stop_id"]).withColumnRenamed("line_id", "tail")
-    line_groups = materialize(graph.connected_groups(links).toDF("line_id", "group"))
-    grouped = attach(served, line_groups, ["line_id"]).withColumn(
-        "group", F.coalesce("group", "line_id")
-    )
+    line_groups = materialize(graph.connected_groups(links).withColumnRenamed("node", "tail"))
+    grouped = attach(links, line_groups, ["tail"]).withColumn("group", F.coalesce("group", "tail"))
+    once_per_stop = F.col("tail") == F.col("head")
     sizes = grouped.groupBy("group").agg(
         F.min("stop_id").alias("component_id"),
-        F.count_distinct("stop_id").alias("component_stops"),
-        F.count_distinct("line_id").alias("component_lines"),
+        F.count_if(once_per_stop).alias("component_stops"),
+        F.count_distinct("tail").alias("component_lines"),
     )
-    stops = grouped.select("stop_id", "group").distinct()
-    return attach(stops, materialize(sizes), ["group"]).drop("group")
+    stops = grouped.where(once_per_stop).select("stop_id", "group")
+    return attach(stops, sizes, ["group"]).drop("group")
 
 
 def rides_from_hub(counts: DataFrame) -> DataFrame:

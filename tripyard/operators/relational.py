@@ -138,6 +138,5 @@ def with_lower_median(histogram: DataFrame, keys: Sequence[str], value: str) ->
     """
     group = Window.partitionBy(*keys)
     past_half = 2 * F.sum("count").over(group.orderBy(value)) >= F.sum("count").over(group)
-    return histogram.withColumn("median", F.when(past_half, F.col(value))).withColumn(
-        "median", F.min("median").over(group)
-    )
+    upper_half = histogram.withColumn("median", F.when(past_half, F.col(value)))
+    return upper_half.withColumn("median", F.min("median").over(group))

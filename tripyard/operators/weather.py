@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions import weather as rules
 from tripyard.functions.measures import row_count
-from tripyard.functions.values import present
+from tripyard.functions.values import is_finite, present
 from tripyard.functions.weather import BUCKET, CONDITION
 from tripyard.operators.relational import attach, first_per_key, narrowed_to
 from tripyard.scratch import materialize
@@ -23,10 +23,14 @@ def with_bucket(trips: DataFrame) -> DataFrame:
     return trips.withColumns(rules.trip_bucket())
 
 
+def located(trips: DataFrame) -> DataFrame:
+    """The trips that have a bucket."""
+    return trips.where(present("start_ts") & is_finite("start_lat", "start_lon"))
+
+
 def needed_buckets(trips: DataFrame) -> DataFrame:
     """Every bucket in which trips start, with the number of those `trips`."""
-    located = trips.where(present("start_lat", "start_lon", "start_ts"))
-    return with_bucket(located).groupBy(*BUCKET).agg(row_count("trips"))
+    return with_bucket(located(trips)).groupBy(*BUCKET).agg(row_count("trips"))
 
 
 def uncached(buckets: DataFrame, cache: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.functions.values import is_finite, present
 from tripyard.functions.weather import BUCKET, CONDITION
 from tripyard.jobs import weather_cache
 from tripyard.operators import trips, weather
@@ -126,9 +125,7 @@ FROM {sql.with_bucket(f"({feeds.CLEAN_TRIPS_SQL})")} LEFT JOIN weather_cache USI
 
 def weather_latest_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each located trip with the newest cached weather of its cell, up to three hours old."""
-    located = stored_trips(spark, data_dir).where(
-        present("start_ts") & is_finite("start_lat", "start_lon")
-    )
+    located = weather.located(stored_trips(spark, data_dir))
     known = weather.with_latest_known(located, read_table(spark, data_dir, "weather_cache"))
     return known.select("trip_id", "start_ts", *BUCKET, "age_hours", *CONDITION)
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tripyard import files
 from tripyard.schemas import Schema, ddl
 from tripyard.scratch import scratch_scope
 from tripyard.sources import raw_folder
@@ -51,7 +52,10 @@ def start(
     with its changes, so a batch that Spark repeats after a crash is recognised and skipped.
     """
     name = tables[0].name
+    progress = f"{warehouse.root}/_streams/{name}"
     with warehouse.change() as setup:
+        if name in setup.marks and not files.exists(warehouse.spark, progress):
+            raise FileNotFoundError(f"Without {progress}, it is unknown which files {name} has had")
         setup.create(*tables)
 
     def apply_once(batch: DataFrame, number: int) -> None:
@@ -74,7 +78,7 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply_once)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()
     )
