@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.frames import Input
 from tripyard.llm.words import SPANS
+from tripyard.operators.relational import with_computed
 
 # One digest in eight begins with a hex digit below this one.
 _SECTION_END = "2"
@@ -51,9 +52,10 @@ def merkle_tree(text: Column) -> Column:
     )
 
 
-def compare_trees(old: Column, new: Column) -> Column:
-    """`likeness` from 0 to 1, and the code point spans `removed` from one and `added` in the other.
+def with_differences(rows: DataFrame, **comparisons: tuple[str, str]) -> DataFrame:
+    """Add a column for each named pair of columns that hold an old and a new `merkle_tree`.
 
+    It has `likeness` from 0 to 1, and the code point spans that were `removed` and `added`.
     Equal roots end the comparison, and only sections without an equal are opened. Likeness is the
     share of both texts that lies in matching paragraphs, wherever they stand; a repeated paragraph
     matches as often as both texts have it. The result is null if either tree is.
@@ -63,7 +65,14 @@ def compare_trees(old: Column, new: Column) -> Column:
     def compare(olds: pa.Array, news: pa.Array) -> pa.Array:
         return pa.array([_compare(a.as_py(), b.as_py()) for a, b in zip(olds, news)], _COMPARISON)
 
-    return compare(old, new)
+    given = Input(rows)
+    used = {given.alias(name) for pair in comparisons.values() for name in pair}
+    grown = with_computed(given.rows, **{f"tree{alias}": F.col(alias) for alias in sorted(used)})
+    differences = {
+        name: compare(*(f"tree{given.alias(column)}" for column in pair))
+        for name, pair in comparisons.items()
+    }
+    return given.restore(grown, **differences)
 
 
 def _digest(level: str, content: Column) -> Column:
