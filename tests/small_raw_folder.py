@@ -11,6 +11,7 @@ GPS_LINES = (
     "1/2/2024,12:00:00,13:00:00,10,9.02,38.75,9.1,38.8",
     "cut off",
 )
+ODD_NAMES = ("_a.csv", ".a.csv", "_dir/a.csv", "trips 07:00.csv", "07:00/.sync/a.csv")
 RUN = {"operating_day": "2024-01-02", "line_id": 7, "trip_departure": 61200, "departure": 61260}
 
 

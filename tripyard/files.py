@@ -1,10 +1,13 @@
 """Small file operations on whichever file system Spark uses for a path."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from tripyard.time_limit import publishing
+
 # How Spark names the errors of a missing and of a damaged file.
 _READ_FAILURES = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
 
@@ -25,10 +28,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme, host or trailing slash."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with the scheme and host of its file system and no trailing slash."""
     system, target = _resolve(spark, path)
-    return system.makeQualified(target).toUri().getPath().rstrip("/")
+    return system.makeQualified(target).toString().rstrip("/")
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -74,19 +77,35 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
-def replace_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
-    """Have `write` fill `folder`. Earlier contents give way only once the new ones are complete.
+@contextmanager
+def drafting(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A draft folder, whose entries move into `parent` once the block has ended well.
 
-    They are kept next to it under `_replaced`, since they may not be the library's to remove.
+    Entries that they displace are kept under `_replaced`, since those may not be the library's to
+    remove. If the block raises, the draft goes and `parent` keeps what it had.
     """
+    draft = OwnFolder(spark, parent, "_draft-")
+    shelf = f"{parent}/_replaced/{uuid4().hex}"
+    try:
+        yield draft.path
+        with publishing():
+            for name in names_in(spark, draft.path):
+                if exists(spark, f"{parent}/{name}"):
+                    make_folder(spark, shelf)
+                    rename(spark, f"{parent}/{name}", f"{shelf}/{name}")
+                rename(spark, f"{draft.path}/{name}", f"{parent}/{name}")
+    finally:
+        draft.remove()
+
+
+def replace_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Have `write` fill `folder`. Earlier contents give way only once the new ones are complete."""
     if not exists(spark, folder):
         write(folder)
         return
-    system, target = _resolve(spark, folder)
-    shelf = f"{system.makeQualified(target).getParent().toString()}/_replaced/{uuid4().hex}"
-    write(f"{shelf}/_draft")
-    rename(spark, folder, f"{shelf}/{target.getName()}")
-    rename(spark, f"{shelf}/_draft", folder)
+    parent, _, name = qualified(spark, folder).rpartition("/")
+    with drafting(spark, parent) as draft:
+        write(f"{draft}/{name}")
 
 
 class OwnFolder:

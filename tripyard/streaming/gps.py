@@ -8,13 +8,13 @@ from tripyard import schemas
 from tripyard.functions.clock import epoch_hour
 from tripyard.functions.weather import CONDITION
 from tripyard.operators import feeds, weather
-from tripyard.operators.landing import GpsFiles
 from tripyard.operators.trips import has_possible_duration
-from tripyard.sources.raw_folder import IN_FIRST_BLOCK, in_line_order
+from tripyard.sources.raw_folder import RawFiles
 from tripyard.sources.warehouse import Change, Table, Warehouse
 from tripyard.streaming import runner
 
 LANDED_TRIPS = Table("landed_trips", {"file_path": "string", **schemas.FEED_TRIPS})
+LANDED_FILES = Table("landed_files", {"file_path": "string", "size": "bigint", "layout": "string"})
 ENRICHED_TRIPS = Table(
     "enriched_trips",
     {
@@ -25,17 +25,26 @@ ENRICHED_TRIPS = Table(
 )
 
 
-def land_files(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append the trips in files from `runner.watch_csv_lines` to `landed_trips`.
+def land_files(
+    listings: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Append the trips of the CSV files that `file_tree.watch_files` finds to `landed_trips`.
 
-    Each file is read by its own header. Malformed lines and impossible durations are left out.
+    Each file is read once, by its own header; `landed_files` notes it along with its trips. A file
+    must thus be whole by the time that its name ends in ".csv". One that cannot be read is named in
+    the log and tried again in the next batch. Malformed lines and impossible durations are dropped.
     """
 
-    def apply_batch(change: Change, batch: DataFrame) -> None:
-        landed = GpsFiles(in_line_order(batch), near_start=IN_FIRST_BLOCK).trips()
-        change.append(LANDED_TRIPS.name, landed.where(has_possible_duration()))
+    def apply_batch(change: Change, listing: DataFrame) -> None:
+        candidates = listing.where(F.col("file_path").endswith(".csv"))
+        new = RawFiles(candidates.join(change.read(LANDED_FILES.name), "file_path", "left_anti"))
+        if not new.gps.files.isEmpty():
+            change.append(LANDED_TRIPS.name, new.gps.trips().where(has_possible_duration()))
+            change.append(LANDED_FILES.name, new.gps.files)
+            change.compact(LANDED_FILES.name)
 
-    return runner.start(lines, warehouse, [LANDED_TRIPS], apply_batch, every)
+    tables = [LANDED_TRIPS, LANDED_FILES]
+    return runner.start(listings, warehouse, tables, apply_batch, every, repeatable=True)
 
 
 def enrich(
