@@ -2,6 +2,7 @@
 
 import io
 import json
+from dataclasses import replace
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
@@ -94,11 +95,12 @@ def test_only_passing_faults_are_retried(outcomes, logged):
         parts = urlsplit(url)
         assert (parts.path, timeout_sec) == ("/v1/weather", 10)
         assert parse_qs(parts.query)["lat"] == ["9.01"]
+        assert parse_qs(parts.query)["dt"] == ["7200"]
         if isinstance(outcome := next(waiting), Exception):
             raise outcome
         return outcome, SNOW
 
-    assert [attempt["status"] for attempt in service_with(get).attempts(9.01, 38.75)] == logged
+    assert [attempt["status"] for attempt in service_with(get).attempts(9.01, 38.75, 2)] == logged
 
 
 def test_a_refusal_is_an_answer_rather_than_an_error(monkeypatch):
@@ -122,3 +124,50 @@ def test_the_budget_goes_to_the_busiest_uncached_buckets(spark, tmp_path):
         weather_cache.extend(cache, calls.select(*schemas.WEATHER_BUCKET))
     assert entries(cache) == [(hour, "Snow", "response") for hour in (1, 2, 3)]
     assert cache.read(RESPONSE_LOG.name).select("response_id").distinct().count() == 3
+
+
+def test_a_refused_key_fails_the_run_and_caches_nothing(spark, tmp_path):
+    service = service_with(lambda *_: (401, ""))
+    lookups = weather_cache.WeatherLookups(str(tmp_path), service=service)
+    with pytest.raises(Exception, match="refuses the key: 401"):
+        lookups.weather_for(needed(spark, 1, 2))
+    assert entries(weather_cache.open_cache(spark, str(tmp_path))) == []
+
+
+def test_an_answer_about_another_hour_is_not_stored(spark, tmp_path):
+    present = json.dumps({"dt": 5 * 3600 + 59, **json.loads(SNOW)})
+    service = service_with(lambda *_: (200, present))
+    known = weather_cache.WeatherLookups(str(tmp_path), service=service).weather_for(
+        needed(spark, 1, 5)
+    )
+    assert rows_of(known, "w_epoch_hour", "origin") == [(1, "rule"), (5, "response")]
+
+
+def test_answered_requests_are_not_repeated_nor_is_the_past_asked_in_vain(spark, tmp_path):
+    cache, buckets = weather_cache.open_cache(spark, str(tmp_path)), needed(spark, 1, 2, 3)
+    echo = service_with(lambda url, _: (200, json.dumps({"url": url})))
+    assert weather_cache.fetch_missing(cache, buckets, replace(echo, has_history=False)).isEmpty()
+    asked = rows_of(weather_cache.fetch_missing(cache, buckets, echo), "body")
+    assert len(asked) == len(set(asked)) == 3
+    assert weather_cache.fetch_missing(cache, buckets, echo).isEmpty()
+
+
+def test_a_damaged_file_costs_only_itself_and_a_passing_fault_nothing(spark, tmp_path, monkeypatch):
+    cache = weather_cache.open_cache(spark, str(tmp_path))
+    weather_cache.extend(cache, needed(spark, 1))
+    [data_file] = tmp_path.glob("data/weather_cache/**/*.parquet")
+    weather_cache.extend(cache, needed(spark, 2, 9_000))
+    sound = data_file.read_bytes()
+
+    def hours_after_damage():
+        data_file.write_text("this is no Parquet file")
+        return [hour for hour, *_ in entries(weather_cache.open_cache(spark, str(tmp_path)))]
+
+    def recover_during(pause):
+        if pause:
+            data_file.write_bytes(sound)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(weather_cache.time, "sleep", recover_during)
+        assert hours_after_damage() == [1, 2, 9_000]
+    assert hours_after_damage() == [2, 9_000]

@@ -1,24 +1,30 @@
 """The stored weather cache. A bucket is resolved once; its entry never changes or expires."""
 
 import logging
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import files, schemas
 from tripyard.functions.values import present
+from tripyard.functions.weather import BUCKET
 from tripyard.operators import weather
 from tripyard.operators.relational import literal_table
 from tripyard.scratch import materialize, scratch_scope
-from tripyard.sources.warehouse import Table, Warehouse
+from tripyard.sources.warehouse import Change, Snapshot, Table, Warehouse
 from tripyard.sources.weather_service import WeatherService
 
 logger = logging.getLogger(__name__)
 
 HOURS_PER_PARTITION = 28 * 24
 
+# A file counts as damaged only if it cannot be read after any of these pauses either.
+REREAD_PAUSES_SEC = (0.5, 2.0)
+
 CACHE = Table(
     "weather_cache",
     {**schemas.WEATHER, "origin": "string", "response_id": "bigint"},
@@ -31,14 +37,15 @@ RESPONSE_LOG = Table("weather_responses", schemas.WEATHER_RESPONSES)
 class WeatherLookups:
     """Where a load gets its weather: a cache, extended from logged `responses` or a `service`.
 
-    Buckets beyond the service's `budget` are left out of the cache and wait for a later run.
+    Every bucket is resolved, unless the service is given a `budget`. Buckets beyond that are left
+    out of the cache and wait for a later run.
     """
 
     cache_dir: str
     seed: str | None = None
     responses: DataFrame | None = None
     service: WeatherService | None = None
-    budget: int | None = weather.LOOKUP_BUDGET
+    budget: int | None = None
     allow_stand_in: bool = True
 
     def __post_init__(self):
@@ -46,33 +53,43 @@ class WeatherLookups:
             raise ValueError("Give either logged responses or a service to ask, not both")
 
     def weather_for(self, buckets: DataFrame) -> DataFrame:
-        """Resolve and save the buckets that the cache lacks, and return all its entries."""
-        cache = open_cache(buckets.sparkSession, self.cache_dir, self.seed)
-        responses = self.responses
+        """Resolve and save the buckets that the cache lacks, and return its entries near them."""
+        buckets = materialize(buckets)
+        cache = open_cache(buckets.sparkSession, self.cache_dir, self.seed, needed=buckets)
+        due = buckets
         if self.service is not None:
-            responses = fetch_missing(cache, buckets, self.service, self.budget)
-            buckets = responses.select(*schemas.WEATHER_BUCKET).distinct()
-        extend(cache, buckets, responses, self.allow_stand_in)
-        return cache.read(CACHE.name)
+            fetch_missing(cache, buckets, self.service, self.budget)
+            if self.budget is not None:
+                due = buckets.join(cache.read(RESPONSE_LOG.name), list(BUCKET), "left_semi")
+        extend(cache, due, self.responses, self.allow_stand_in)
+        return _entries_near(cache.snapshot(), buckets)
 
 
-def open_cache(spark: SparkSession, cache_dir: str, seed: str | None = None) -> Warehouse:
-    """The cache in `cache_dir`, started afresh if it is missing or cannot be read.
+def open_cache(
+    spark: SparkSession, cache_dir: str, seed: str | None = None, needed: DataFrame | None = None
+) -> Warehouse:
+    """The cache in `cache_dir`, started afresh if it is missing.
 
     A fresh cache begins with a copy of the entries at `seed`, which itself is never changed. That
     is Parquet with the five weather columns, or a JSON file that maps "lat|lon|hour" to the two
     condition fields. A seed that is missing or unreadable counts as empty.
+
+    An existing cache gives up its damaged files, whose buckets are then resolved anew. Only the
+    partitions of the `needed` buckets are examined, or all without them.
     """
     cache = Warehouse(spark, cache_dir)
     with cache.change() as change:
         existed = CACHE.name in change.table_names
         change.create(CACHE, RESPONSE_LOG)
-        if not (existed and _is_readable(cache_dir, lambda: change.read(CACHE.name))):
-            if seed and _is_readable(seed, lambda: _read_seed(spark, seed)):
-                entries = _read_seed(spark, seed).where(present(*schemas.WEATHER))
-            else:
-                entries = literal_table(spark, [], schemas.WEATHER)
-            change.replace(CACHE.name, entries.withColumn("origin", F.lit("cache")))
+        if existed and needed is None:
+            _drop_damaged_files(change, change.partitions(CACHE.name))
+        elif existed:
+            _drop_damaged_files(change, change.partitions_of(CACHE.name, needed))
+        elif seed and files.exists(spark, seed) and _is_sound(partial(_read_seed, spark, seed)):
+            entries = _read_seed(spark, seed).where(present(*schemas.WEATHER))
+            change.append(CACHE.name, entries.withColumn("origin", F.lit("cache")))
+        elif seed:
+            logger.warning("The weather seed %s is missing or unreadable; taken as empty", seed)
     return cache
 
 
@@ -88,10 +105,10 @@ def extend(
     gets stand-in weather; if that is not allowed, it raises `LookupError` and nothing is added.
     """
     with scratch_scope(), cache.change() as change:
-        misses = materialize(weather.uncached(buckets, change.read(CACHE.name)))
+        misses = materialize(weather.uncached(buckets, _entries_near(change, buckets)))
         if misses.isEmpty():
             return
-        answers = change.read(RESPONSE_LOG.name) if responses is None else responses
+        answers = _logged_answers(change) if responses is None else responses
         added = change.append(CACHE.name, weather.resolve(misses, answers))
         if not allow_stand_in and not added.where(F.isnull("response_id")).isEmpty():
             raise LookupError("Some buckets have no usable weather response")
@@ -101,15 +118,17 @@ def fetch_missing(
     cache: Warehouse,
     buckets: DataFrame,
     service: WeatherService,
-    budget: int | None = weather.LOOKUP_BUDGET,
+    budget: int | None = None,
 ) -> DataFrame:
     """Call the service for uncached `buckets`, log every attempt and return the new log rows.
 
-    With a `budget`, only that many buckets are asked for: those with the most trips.
+    What the log already answers is not asked again. With a `budget`, only that many buckets are
+    asked for: those with the most trips.
     """
     with cache.change() as change:
-        misses = weather.uncached(buckets, change.read(CACHE.name))
-        wanted = misses if budget is None else weather.request_batch(misses, budget)
+        misses = weather.uncached(buckets, _entries_near(change, buckets))
+        misses = weather.uncached(misses, weather.usable_responses(_logged_answers(change)))
+        wanted = misses if budget is None else weather.busiest(misses, budget)
         last_id = change.read(RESPONSE_LOG.name).agg(F.max("response_id")).first()[0] or 0
         response_id = last_id + 1 + F.monotonically_increasing_id()
         attempts = service.fetch(wanted).withColumn("response_id", response_id)
@@ -128,13 +147,48 @@ def _read_seed(spark: SparkSession, path: str) -> DataFrame:
     return entries.select(*bucket, "value.*")
 
 
-def _is_readable(path: str, read: Callable[[], DataFrame]) -> bool:
-    """Scan all entries. Errors other than a missing or damaged file are passed on."""
+def _entries_near(snapshot: Snapshot, buckets: DataFrame) -> DataFrame:
+    return snapshot.read(CACHE.name, snapshot.partitions_of(CACHE.name, buckets))
+
+
+def _logged_answers(snapshot: Snapshot) -> DataFrame:
+    return weather.for_own_hour(snapshot.read(RESPONSE_LOG.name))
+
+
+def _drop_damaged_files(change: Change, partitions: Collection[str]) -> None:
+    """Rewrite each partition that cannot be read from those of its files that can."""
+    if _can_be_read(partial(change.read, CACHE.name, partitions)):
+        return
+    spark = change.spark
+    read = spark.read.schema(schemas.ddl(CACHE.schema)).option("recursiveFileLookup", True).parquet
+    for label in partitions:
+        if _is_sound(partial(change.read, CACHE.name, [label])):
+            continue
+        folders = [f"{change.root}/{folder}" for folder in change.folders(CACHE.name, [label])]
+        paths = [f"{folder}/{name}" for folder in folders for name in files.names_in(spark, folder)]
+        paths = [path for path in paths if path.endswith(".parquet")]
+        sound = [path for path in paths if _can_be_read(partial(read, path))]
+        lost = sorted(set(paths) - set(sound)) or folders
+        logger.warning("The weather cache gives up what it cannot read of %s", ", ".join(lost))
+        entries = read(*sound) if sound else literal_table(spark, [], CACHE.schema)
+        change.replace(CACHE.name, entries, [label])
+
+
+def _is_sound(read: Callable[[], DataFrame]) -> bool:
+    """Whether the rows can be read, given time for a passing storage fault to pass."""
+    for pause in (0, *REREAD_PAUSES_SEC):
+        time.sleep(pause)
+        if _can_be_read(read):
+            return True
+    return False
+
+
+def _can_be_read(read: Callable[[], DataFrame]) -> bool:
+    """Scan all rows. Errors other than a missing or damaged file are passed on."""
     try:
         read().write.format("noop").mode("append").save()
     except Exception as error:
         if not files.is_read_failure(error):
             raise
-        logger.warning("The weather cache at %s is missing or unreadable; taken as empty", path)
         return False
     return True

@@ -3,7 +3,7 @@
 A bucket is a map cell and a clock hour. A weather table has one row per bucket.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions import weather as rules
@@ -23,9 +23,14 @@ def with_bucket(trips: DataFrame) -> DataFrame:
     return trips.withColumns(rules.trip_bucket())
 
 
+def has_bucket() -> Column:
+    """Whether it is known where and when a trip began."""
+    return present("start_ts") & is_finite("start_lat", "start_lon")
+
+
 def located(trips: DataFrame) -> DataFrame:
     """The trips that have a bucket."""
-    return trips.where(present("start_ts") & is_finite("start_lat", "start_lon"))
+    return trips.where(has_bucket())
 
 
 def needed_buckets(trips: DataFrame) -> DataFrame:
@@ -38,9 +43,14 @@ def uncached(buckets: DataFrame, cache: DataFrame) -> DataFrame:
     return buckets.join(cache, list(BUCKET), "left_anti")
 
 
+def busiest(buckets: DataFrame, count: int) -> DataFrame:
+    """The `count` buckets that serve the most trips."""
+    return buckets.orderBy(F.desc("trips"), *BUCKET).limit(count)
+
+
 def request_batch(misses: DataFrame, budget: int = LOOKUP_BUDGET) -> DataFrame:
     """The `budget` buckets that serve the most trips, numbered from 1 as `request_no`."""
-    chosen = misses.orderBy(F.desc("trips"), *BUCKET).limit(budget)
+    chosen = busiest(misses, budget)
     queue = F.sort_array(F.collect_list(F.struct(-F.col("trips"), *BUCKET, "trips")))
     return (
         chosen.agg(queue.alias("queue"))
@@ -70,6 +80,15 @@ def usable_responses(responses: DataFrame) -> DataFrame:
     return read_responses(responses).where("usable").drop("usable")
 
 
+def for_own_hour(responses: DataFrame) -> DataFrame:
+    """The responses, less those whose `dt` says that they report another hour than was asked for.
+
+    A service without history answers every request with the present weather.
+    """
+    reported = F.floor(F.get_json_object("body", "$.dt").try_cast("double") / 3600)
+    return responses.where(F.coalesce(reported == F.col("w_epoch_hour"), F.lit(True)))
+
+
 def decode_responses(responses: DataFrame) -> DataFrame:
     """One condition per bucket asked for, with the number of `attempts`.
 
@@ -118,6 +137,16 @@ def with_looked_up_weather(
     return _with_reason(matched)
 
 
+def with_stored_weather(trips: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give trips the weather that is `stored` under their id, if any, and redo the delay cause."""
+    known = narrowed_to(stored.where(present("weather_main")), trips.select("trip_id"))
+    known = known.groupBy("trip_id").agg(F.min(F.struct(*CONDITION)).alias("stored"))
+    condition = F.coalesce("stored", F.struct(*CONDITION))
+    matched = attach(trips, materialize(known), ["trip_id"])
+    kept = matched.withColumns({name: condition[name] for name in CONDITION})
+    return _with_reason(kept).select(*trips.columns)
+
+
 def with_latest_known(
     trips: DataFrame, cache: DataFrame, max_age_hours: int = MAX_AGE_HOURS
 ) -> DataFrame:

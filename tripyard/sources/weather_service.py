@@ -1,4 +1,4 @@
-"""Asking a weather service for current conditions, from the executors."""
+"""Asking a weather service for the conditions at a place and hour, from the executors."""
 
 import sys
 import time
@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame
 # Answers that are worth another try: too many requests, and passing server faults.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
+# Answers that say the key is no good, so that no other request will fare better.
+REFUSED_STATUSES = (401, 403)
+
 ATTEMPT_COLUMNS = (
     ("w_lat", "double", pa.float64()),
     ("w_lon", "double", pa.float64()),
@@ -26,7 +29,7 @@ ATTEMPT_COLUMNS = (
     ("body", "string", pa.string()),
 )
 
-# This is the only Python that runs on executors. Sending it along spares installing the package.
+# Sending this module along with its tasks spares installing the package on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -42,7 +45,11 @@ def http_get(url: str, timeout_sec: float) -> tuple[int, str]:
 
 @dataclass(frozen=True)
 class WeatherService:
-    """Where to ask and how patiently. `connections` bounds the calls that run at the same time."""
+    """Where to ask and how patiently. `connections` bounds the calls that run at the same time.
+
+    A request names its hour as `dt`, in seconds since 1970. A service that has no history is asked
+    only about the present hour.
+    """
 
     base_url: str
     api_key: str = field(repr=False)
@@ -50,14 +57,16 @@ class WeatherService:
     retries: int = 3
     backoff_sec: float = 0.5
     connections: int = 8
+    has_history: bool = True
     get: Callable[[str, float], tuple[int, str]] = http_get
 
-    def attempts(self, lat: float, lon: float) -> Iterator[dict]:
-        """Ask about one place until there is a final answer, yielding every attempt.
+    def attempts(self, lat: float, lon: float, epoch_hour: int) -> Iterator[dict]:
+        """Ask about one bucket until there is a final answer, yielding every attempt.
 
         An attempt that times out or cannot connect has no status.
         """
-        query = urlencode({"lat": lat, "lon": lon, "appid": self.api_key, "units": "metric"})
+        bucket = {"lat": lat, "lon": lon, "dt": epoch_hour * 3600}
+        query = urlencode({**bucket, "appid": self.api_key, "units": "metric"})
         url = f"{self.base_url.rstrip('/')}/weather?{query}"
         for retry in range(self.retries + 1):
             if retry:
@@ -72,18 +81,23 @@ class WeatherService:
                 return
 
     def fetch(self, buckets: DataFrame) -> DataFrame:
-        """One row per attempt for each bucket. Every action repeats the calls, so write it once."""
+        """One row per attempt for each bucket. Every action repeats the calls, so write it once.
+
+        The job fails as soon as the service refuses the key.
+        """
         layout = pa.schema([(name, arrow_type) for name, _, arrow_type in ATTEMPT_COLUMNS])
 
         def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = [
-                    {**bucket, **attempt}
-                    for bucket in batch.to_pylist()
-                    for attempt in self.attempts(bucket["w_lat"], bucket["w_lon"])
-                ]
+                rows = []
+                for bucket in batch.to_pylist():
+                    rows += ({**bucket, **attempt} for attempt in self.attempts(*bucket.values()))
+                    if (status := rows[-1]["status"]) in REFUSED_STATUSES:
+                        raise PermissionError(f"The weather service refuses the key: {status}")
                 yield pa.RecordBatch.from_pylist(rows, layout)
 
+        if not self.has_history:
+            buckets = buckets.where(f"w_epoch_hour = {int(time.time() // 3600)}")
         requests = buckets.select("w_lat", "w_lon", "w_epoch_hour").repartition(self.connections)
         return requests.mapInArrow(
             call, ", ".join(f"{name} {kind}" for name, kind, _ in ATTEMPT_COLUMNS)
