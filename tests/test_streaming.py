@@ -3,14 +3,16 @@
 from datetime import datetime, timedelta
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.small_raw_folder import RUN
+from tests.small_raw_folder import ODD_NAMES, RUN
 from tests.support import frame, rows_of, write_files, write_parquet
 from tripyard import files, schemas
 from tripyard.jobs import weather_cache
-from tripyard.sources.warehouse import MAX_FOLDERS, Table, Warehouse
+from tripyard.sources import file_tree
+from tripyard.sources.warehouse import MAX_FOLDERS, Snapshot, Table, Warehouse
 from tripyard.streaming import delays, gps, passengers, runner, weather
 
 START = datetime(2024, 1, 2, 17)
@@ -144,16 +146,21 @@ def test_a_job_with_an_interval_keeps_running(inbox, warehouse):
 def test_each_landed_file_is_read_once_by_its_own_header(spark, tmp_path, warehouse):
     deliveries = [
         {"a/dated.csv": "Mileage,Date\n1,1/2/2024\nbroken\n", "notes.txt": "Date\n1/1/2024"},
-        {"final b.csv": "total_time,Month\n0.5,4\n-1,4\n"},
+        {"final b.csv": "total_time,Month\n0.5,4\n-1,4\n", "late.csv": ""},
+        dict.fromkeys([*ODD_NAMES, "late.csv"], "Date,Mileage\n1/2/2024,0"),
+        {},
     ]
     for landed in deliveries:
-        lines = runner.watch_csv_lines(spark, write_files(tmp_path / "raw", landed))
-        gps.land_files(lines, warehouse).awaitTermination()
+        listings = file_tree.watch_files(spark, write_files(tmp_path / "raw", landed))
+        gps.land_files(listings, warehouse).awaitTermination()
     trips = warehouse.read(gps.LANDED_TRIPS.name)
-    assert rows_of(trips, "file_path", "distance_km", "duration_min") == [
-        ("a/dated.csv", 1.60934, None),
-        ("final b.csv", None, 30.0),
-    ]
+    assert rows_of(trips, "file_path", "distance_km", "duration_min") == sorted(
+        [
+            ("a/dated.csv", 1.60934, None),
+            ("final b.csv", None, 30.0),
+            *((name, 0.0, None) for name in [*ODD_NAMES, "late.csv"]),
+        ]
+    )
 
 
 def test_weather_falls_back_trip_by_trip(spark, feed, warehouse):
@@ -195,6 +202,50 @@ def test_summary_ignores_repeats_and_sets_late_rows_aside(feed, warehouse):
     assert rows_of(warehouse.read(passengers.LATE_ROWS), "passenger_count") == [(5,)]
 
 
+@pytest.mark.parametrize(
+    "job", [passengers.ingest, passengers.keep_latest_counts, passengers.summarize_hourly]
+)
+def test_a_small_batch_on_a_large_table_costs_little(inbox, warehouse, tmp_path, monkeypatch, job):
+    def calls(stop_ids, days):
+        for stop_id in stop_ids:
+            day = (START + timedelta(days=stop_id % days)).date().isoformat()
+            yield call(stop_id, 9.0, stop_id % days * 24 * 60) | {"operating_day": day}
+
+    def data_files():
+        return set(tmp_path.glob("warehouse/data/**/*.parquet"))
+
+    def rows_in(paths):
+        return sum(pq.read_metadata(path).num_rows for path in paths)
+
+    counts = inbox(schemas.PASSENGER_COUNTS)
+    counts.land(*calls(range(100_000), days=20))
+    job(counts.stream, warehouse).awaitTermination()
+
+    stored, scanned, read = data_files(), [], Snapshot.read
+
+    def noting_files(*arguments):
+        rows = read(*arguments)
+        scanned.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Snapshot, "read", noting_files)
+    counts.land(*calls(range(100), days=1))
+    job(counts.stream, warehouse).awaitTermination()
+    assert 95 <= rows_in(data_files() - stored) <= 120
+    assert rows_in(scanned) <= 5_020
+
+
+def test_compaction_folds_recounts_without_changing_them(spark, feed, warehouse):
+    deliveries = [call(1, 9.0)], [call(1, 4.0, 60), call(2, 5.0)]
+    feed(passengers.keep_latest_counts, schemas.PASSENGER_COUNTS, *deliveries)
+    before = rows_of(warehouse.read(passengers.LATEST_COUNTS))
+    with warehouse.change() as change:
+        change.compact(passengers.LATEST_COUNTS, max_folders=1)
+    after_compaction = warehouse.read(passengers.LATEST_COUNTS)
+    assert rows_of(after_compaction) == before
+    assert spark.read.parquet(*after_compaction.inputFiles()).count() == 2
+
+
 def test_cache_keeps_its_entries_and_takes_the_lowest_usable_id(spark, feed, warehouse, tmp_path):
     entry = BUCKET | {"weather_main": "Mist", "weather_description": "valley mist"}
     seed = write_parquet(tmp_path / "seed.parquet", schemas.WEATHER, [entry])

@@ -5,10 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripyard.jobs import loads
 from tripyard.jobs.weather_cache import WeatherLookups
 from tripyard.operators import feeds, marts, trips, weather
 from tripyard.scratch import materialize, scratch_scope
-from tripyard.sources import raw_folder
+from tripyard.sources.raw_folder import RawFiles
 from tripyard.sources.tables import ROUTES, SUMMARY, TRIPS
 from tripyard.sources.warehouse import Warehouse, by_period
 
@@ -16,14 +17,14 @@ logger = logging.getLogger(__name__)
 
 
 def create_tables(warehouse: Warehouse, period: str | None = None) -> None:
-    """Create the three tables where missing, with trips partitioned by `period` if one is given.
+    """Create the three tables where missing, as a load also does. Trips are partitioned by day.
 
-    Loads create missing tables themselves, unpartitioned. Partitions cost a full refresh one more
-    shuffle, and in return upserts and backfills rewrite only the periods that they touch.
+    With a `period` they are partitioned by that, and stored trips are rewritten if need be.
     """
-    layout = by_period("operating_day", period) if period else None
     with warehouse.change() as change:
-        change.create(TRIPS._replace(partition_by=layout), ROUTES, SUMMARY)
+        if period:
+            change.redefine(TRIPS._replace(partition_by=by_period("operating_day", period)))
+        change.create(TRIPS, ROUTES, SUMMARY)
 
 
 def log_written(table_name: str) -> None:
@@ -63,25 +64,44 @@ def update_derived_tables(warehouse: Warehouse) -> None:
 
 def read_clean_trips(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The cleaned trips of a raw folder, which must hold both GPS and passenger files."""
-    counts = raw_folder.read_passenger_counts(spark, raw_dir)
-    gps_trips = raw_folder.open_gps_files(spark, raw_dir).trips().drop("file_path")
-    return trips.clean(gps_trips, feeds.normalize_passengers(counts))
+    raw = RawFiles.under(spark, raw_dir)
+    calls = feeds.normalize_passengers(raw.passenger_counts())
+    return trips.clean(raw.require_gps().trips().drop("file_path"), calls)
 
 
-def full_refresh(
-    spark: SparkSession, raw_dir: str, warehouse_dir: str, lookups: WeatherLookups | None = None
-) -> Warehouse:
-    """Rebuild the warehouse from all raw files.
+def read_trips(
+    spark: SparkSession, raw_dir: str, lookups: WeatherLookups | None = None
+) -> DataFrame:
+    """The full trip table of a raw folder.
 
     With `lookups`, trips get the weather of their place and hour, and those without a position
     get none. Otherwise, and if no trip has a position, all get the stand-in weather of their hour.
     """
+    cleaned, known_weather = read_clean_trips(spark, raw_dir), None
+    if lookups is not None:
+        cleaned = materialize(cleaned)
+        if not weather.located(cleaned).isEmpty():
+            known_weather = lookups.weather_for(weather.needed_buckets(cleaned))
+    return trips.complete(cleaned, known_weather)
+
+
+def full_refresh(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str, lookups: WeatherLookups | None = None
+) -> Warehouse:
+    """Rebuild the warehouse from all raw files, with weather as `read_trips` gives it."""
     warehouse = Warehouse(spark, warehouse_dir)
     with scratch_scope():
-        cleaned, known_weather = read_clean_trips(spark, raw_dir), None
-        if lookups is not None:
-            cleaned = materialize(cleaned)
-            if not weather.located(cleaned).isEmpty():
-                known_weather = lookups.weather_for(weather.needed_buckets(cleaned))
-        publish(warehouse, trips.complete(cleaned, known_weather))
+        publish(warehouse, read_trips(spark, raw_dir, lookups))
     return warehouse
+
+
+def merge_raw_folder(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str, lookups: WeatherLookups | None = None
+) -> DataFrame:
+    """Upsert the trips of a raw folder. Without `lookups`, a stored trip keeps its weather."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    with scratch_scope():
+        batch = read_trips(spark, raw_dir, lookups)
+        if lookups is None and TRIPS.name in warehouse.snapshot().table_names:
+            batch = weather.with_stored_weather(materialize(batch), warehouse.read(TRIPS.name))
+        return loads.upsert_trips(warehouse, batch)

@@ -55,16 +55,19 @@ def upsert_trips(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 def backfill_weather(warehouse: Warehouse, cache: DataFrame) -> DataFrame:
     """Give stored trips without weather their cached condition, and correct their delay cause.
 
-    Only partitions with such a trip are rewritten. Returns the published table with `backfilled`
-    on the rows that this run changed.
+    Only those trips are joined, and only partitions in which one is filled are rewritten. Returns
+    the published table with `backfilled` on the rows that this run changed.
     """
-    with warehouse.change() as change:
-        lacking = change.read(TRIPS.name).where(F.isnull("weather_main"))
-        fillable = weather.backfill(lacking, cache).where("backfilled")
-        touched = change.partitions_of(TRIPS.name, fillable)
+    can_be_filled = F.isnull("weather_main") & weather.has_bucket()
+    with scratch_scope(), warehouse.change() as change:
+        tried = materialize(weather.backfill(change.read(TRIPS.name).where(can_be_filled), cache))
+        touched = change.partitions_of(TRIPS.name, tried.where("backfilled"))
         if not touched:
             return change.read(TRIPS.name).withColumn("backfilled", F.lit(False))
-        filled = weather.backfill(change.read(TRIPS.name, touched), cache)
+        others = change.read(TRIPS.name, touched).where(~can_be_filled.eqNullSafe(True))
+        filled = others.withColumn("backfilled", F.lit(False)).unionByName(
+            change.rows_within(TRIPS.name, tried, touched)
+        )
         return _rewrite(change, TRIPS.name, touched, filled, "backfilled", elsewhere=False)
 
 

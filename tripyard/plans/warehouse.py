@@ -21,7 +21,7 @@ def _empty_warehouse(spark: SparkSession) -> Warehouse:
 
 def _working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = _empty_warehouse(spark)
-    etl.create_tables(warehouse, period="month")
+    etl.create_tables(warehouse)
     with warehouse.change() as change:
         change.append(TRIPS.name, stored_trips(spark, data_dir))
     return warehouse

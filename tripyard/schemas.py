@@ -147,3 +147,5 @@ FACT_TRIPS = pick(
     "weather_description",
     "is_peak_hour",
 )
+
+SHUTTLE_TRIPS = {"ride_id": "bigint", **pick(TRIPS, "start_ts", *COORDINATES, "distance_km")}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripyard import files, schemas
 from tripyard.operators.marts import hourly_summary
-from tripyard.sources.warehouse import Table, Warehouse
+from tripyard.sources.warehouse import Table, Warehouse, by_period
 
 INPUT_TABLES = {
     "gps_dated": schemas.GPS_DATED,
@@ -20,10 +20,11 @@ INPUT_TABLES = {
     "weather_responses": schemas.WEATHER_RESPONSES,
     "stored_trips": schemas.TRIPS,
     "stored_routes": schemas.ROUTES,
+    "shuttle_trips": schemas.SHUTTLE_TRIPS,
 }
 
 # The three tables that a load publishes.
-TRIPS = Table("trips", schemas.TRIPS)
+TRIPS = Table("trips", schemas.TRIPS, by_period("operating_day", "day"))
 ROUTES = Table("routes", schemas.ROUTES)
 SUMMARY = Table("analytics_summary", schemas.SUMMARY)
 

@@ -11,7 +11,7 @@ decides how long to keep them.
 
 import json
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from copy import deepcopy
 from typing import NamedTuple
 
@@ -21,25 +21,50 @@ from pyspark.sql import functions as F
 from tripyard import files
 from tripyard.operators.relational import literal_table
 from tripyard.schemas import Schema, conform, ddl, pick
+from tripyard.time_limit import publishing
 
 PERIODS = ("day", "week", "month")
 WHOLE_TABLE = "all"
+NULL_PARTITION = "none"
 MAX_FOLDERS = 32
 
 # Hex ids make up most of a trip table. Zstandard halves them, where Snappy gains nothing.
 COMPRESSION = "zstd"
 
+# How Spark names the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Table(NamedTuple):
-    """A table's name and columns, and a SQL expression of dates or integers to partition it by."""
+    """A table's name and columns, and a SQL expression of dates or integers to partition it by.
+
+    `view` is a query over `{rows}` through which the stored rows are read. It lets a job append
+    changes that are only combined when someone looks, or when the table is compacted.
+    """
 
     name: str
     schema: Schema
     partition_by: str | None = None
+    view: str | None = None
+
+    def definition(self) -> dict:
+        """The table's entry in a version file, as long as it has no rows."""
+        dates = (name for name, kind in self.schema.items() if kind == "date")
+        days = {by_period(name, "day"): name for name in dates}
+        return {
+            "schema": dict(self.schema),
+            "partition_by": self.partition_by,
+            "partition_column": days.get(self.partition_by),
+            "view": self.view,
+            "partitions": {},
+        }
 
 
 def by_period(column: str, period: str) -> str:
-    """A `partition_by` that gives each day, week or month of a date or time column a partition."""
+    """A `partition_by` that gives each day, week or month of a date or time column a partition.
+
+    By day, a date column is Spark's own partition column, so filters on it skip whole folders.
+    """
     if period not in PERIODS:
         raise ValueError(f"Unknown period {period!r}; choose from {PERIODS}")
     day = f"CAST({column} AS DATE)"
@@ -66,7 +91,9 @@ class Snapshot:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or only the given partitions of it."""
-        return self._read_folders(self.folders(name, partitions), self._table(name)["schema"])
+        table = self._table(name)
+        rows = self._read_folders(name, self.folders(name, partitions), table["schema"])
+        return self.spark.sql(table["view"], rows=rows) if table.get("view") else rows
 
     def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
         """The folders, relative to the root, that hold a table or the given partitions."""
@@ -84,19 +111,28 @@ class Snapshot:
             return set() if rows.isEmpty() else {WHOLE_TABLE}
         return {row[0] for row in rows.select(self._label(name)).distinct().collect()}
 
+    def rows_within(self, name: str, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """Those of `rows` that fall into the given partitions of a table."""
+        return rows.where(self._label(name).isin(*partitions))
+
     def _table(self, name: str) -> dict:
         if name not in self.contents["tables"]:
             raise FileNotFoundError(f"No table {name} in the warehouse at {self.root}")
         return self.contents["tables"][name]
 
     def _label(self, name: str) -> Column:
-        return F.expr(f"coalesce(CAST({self._table(name)['partition_by']} AS STRING), 'none')")
+        value = F.expr(self._table(name)["partition_by"] or repr(WHOLE_TABLE))
+        return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
 
-    def _read_folders(self, folders: Collection[str], schema: Schema) -> DataFrame:
+    def _read_folders(self, name: str, folders: Collection[str], schema: Schema) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], schema)
-        reader = self.spark.read.schema(ddl(schema)).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+        reader = self.spark.read.schema(ddl(schema))
+        if self._table(name).get("partition_column"):
+            reader = reader.option("basePath", f"{self.root}/data/{name}")
+        else:
+            reader = reader.option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).select(*schema)
 
 
 class Change(Snapshot):
@@ -108,9 +144,17 @@ class Change(Snapshot):
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are missing. Existing ones keep their rows and their layout."""
-        for name, schema, partition_by in tables:
-            empty = {"schema": dict(schema), "partition_by": partition_by, "partitions": {}}
-            self.contents["tables"].setdefault(name, empty)
+        for table in tables:
+            self.contents["tables"].setdefault(table.name, table.definition())
+
+    def redefine(self, table: Table) -> None:
+        """Create a table, or rewrite an existing one whose partitioning or view is another."""
+        self.create(table)
+        stored, wanted = self._table(table.name), table.definition()
+        if any(stored.get(key) != wanted[key] for key in wanted if key != "partitions"):
+            rows = self.read(table.name)
+            self.contents["tables"][table.name] = wanted
+            self.append(table.name, rows)
 
     def append(self, name: str, rows: DataFrame, audit: Sequence[str] = ()) -> DataFrame:
         """Add rows, matched to the table's columns by name, and return them as written.
@@ -119,24 +163,27 @@ class Change(Snapshot):
         """
         table = self._table(name)
         schema = {**table["schema"], **pick(dict(rows.dtypes), *audit)}
-        target = files.OwnFolder(self.spark, f"{self.root}/data/{name}")
+        target = files.OwnFolder(self.spark, f"{self.root}/data/{name}", "write=w")
         self._written.append(target)
         typed, folder = conform(rows, schema), f"data/{name}/{target.name}"
         if table["partition_by"] is None:
             typed.write.parquet(target.path, compression=COMPRESSION)
             written = {WHOLE_TABLE: folder}
         else:
+            column = table.get("partition_column")
+            if column is None:
+                column, typed = "part", typed.withColumn("part", self._label(name))
             # Rebalancing gives small partitions one file each and splits large ones over tasks.
-            labelled = typed.withColumn("part", self._label(name)).hint("rebalance", "part")
-            labelled.write.partitionBy("part").parquet(target.path, compression=COMPRESSION)
+            writer = typed.hint("rebalance", column).write.partitionBy(column)
+            writer.parquet(target.path, compression=COMPRESSION)
             written = {
-                entry.removeprefix("part="): f"{folder}/{entry}"
+                entry.partition("=")[2].replace(_NULL_FOLDER, NULL_PARTITION): f"{folder}/{entry}"
                 for entry in files.names_in(self.spark, target.path)
-                if entry.startswith("part=")
+                if entry.startswith(f"{column}=")
             }
         for label, new_folder in written.items():
             table["partitions"].setdefault(label, []).append(new_folder)
-        return self._read_folders(written.values(), schema)
+        return self._read_folders(name, written.values(), schema)
 
     def replace(
         self,
@@ -202,13 +249,15 @@ class Warehouse:
         version = self.version()
         before = self._contents(version)
         change = Change(self.spark, self.root, before)
-        try:
-            yield change
-        except Exception:
-            change.discard()
-            raise
-        if change.contents != before:
-            files.create_text(self.spark, self._file(version + 1), json.dumps(change.contents))
+        with ExitStack() as permit:
+            try:
+                yield change
+                permit.enter_context(publishing())
+            except Exception:
+                change.discard()
+                raise
+            if change.contents != before:
+                files.create_text(self.spark, self._file(version + 1), json.dumps(change.contents))
 
     def register_views(self) -> None:
         """Make the published tables available to `spark.sql` under their names."""

@@ -12,6 +12,7 @@ from tripyard import schemas
 from tripyard.operators import feeds
 from tripyard.operators.relational import ascending, not_yet_in
 from tripyard.operators.trips import has_possible_duration
+from tripyard.scratch import materialize
 from tripyard.sources.warehouse import Change, Table, Warehouse, by_period
 from tripyard.streaming import runner
 
@@ -19,7 +20,7 @@ INGESTED_TRIPS = "ingested_trips"
 LATEST_COUNTS = "latest_counts"
 LIVE_SUMMARY = "live_summary"
 LATE_ROWS = "late_rows"
-SEEN_ROWS = "seen_rows"
+SEEN_ROWS = "seen_digests"
 
 LATE_AFTER_HOURS = 24
 
@@ -31,6 +32,18 @@ CALL_SCHEMA = {
 CALL_VALUES = tuple(schemas.without(CALL_SCHEMA, "trip_id"))
 RECEIVED_CALL_SCHEMA = {**CALL_SCHEMA, "received_at": "timestamp_ntz"}
 
+# The newest row of each id. Rows delivered together rank as they do in cleaning.
+LATEST_PER_TRIP = f"""
+SELECT trip_id, {", ".join(f"latest.{name}" for name in CALL_VALUES)},
+    latest.received_at, deliveries
+FROM (
+    SELECT trip_id, sum(deliveries) AS deliveries, min(struct(
+        TIMESTAMP_NTZ '1970-01-01 00:00:00' - received_at,
+        {", ".join(f"{name} IS NULL, {name}" for name in CALL_VALUES)}, received_at)) AS latest
+    FROM {{rows}} GROUP BY trip_id)
+"""
+
+SEEN_SCHEMA = {"received_at": "timestamp_ntz", "digest": "binary"}
 SUMMARY_SCHEMA = {
     "window_start": "timestamp_ntz",
     "trip_count": "bigint",
@@ -64,12 +77,17 @@ def keep_latest_counts(
     period: str = runner.DEFAULT_PERIOD,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each trip's most recently delivered row in `latest_counts`, and count `deliveries`."""
+    """Keep each trip's most recently delivered row in `latest_counts`, and count `deliveries`.
+
+    A batch reads nothing stored and appends one row for each of its trips. The table's view picks
+    among a trip's rows, and compaction folds them into one.
+    """
     schema = {**RECEIVED_CALL_SCHEMA, "deliveries": "bigint"}
-    table = Table(LATEST_COUNTS, schema, by_period("operating_day", period))
+    table = Table(LATEST_COUNTS, schema, by_period("operating_day", period), LATEST_PER_TRIP)
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        change.merge(table.name, batch.withColumn("deliveries", F.lit(1)), _latest_per_trip)
+        delivered = batch.withColumn("deliveries", F.lit(1))
+        change.append(table.name, batch.sparkSession.sql(LATEST_PER_TRIP, rows=delivered))
 
     return runner.start(_possible_calls(counts), warehouse, [table], apply_batch, every)
 
@@ -83,20 +101,22 @@ def summarize_hourly(
     """Keep trips, passengers and delay per clock hour in `live_summary`.
 
     Rows delivered over a day after their trip started go to `late_rows` and are only counted.
-    Exact repeats count once. They agree in delivery time too, so they are looked for only among
-    the `seen_rows` of the same period.
+    Exact repeats count once. They agree in delivery time too, so a row's digest is looked for only
+    among the `seen_digests` of the batch's own days and span of delivery times.
     """
     tables = [
         Table(LIVE_SUMMARY, SUMMARY_SCHEMA, by_period("window_start", "month")),
         Table(LATE_ROWS, RECEIVED_CALL_SCHEMA),
-        Table(SEEN_ROWS, schemas.PASSENGER_COUNTS, by_period("received_at", period)),
+        Table(SEEN_ROWS, SEEN_SCHEMA, by_period("received_at", period)),
     ]
     deadline = F.col("start_ts") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
     late = F.col("received_at") > deadline
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
         seen = change.read(SEEN_ROWS, change.partitions_of(SEEN_ROWS, batch))
-        unseen = change.append(SEEN_ROWS, not_yet_in(batch, seen, batch.columns))
+        seen = seen.where(_within_span(batch, "received_at"))
+        unseen = materialize(not_yet_in(batch, seen, list(SEEN_SCHEMA)))
+        change.append(SEEN_ROWS, unseen)
         calls = _possible_calls(unseen).where(F.isnotnull("start_ts"))
         change.append(LATE_ROWS, calls.where(late))
         increments = calls.select(
@@ -108,7 +128,10 @@ def summarize_hourly(
         )
         change.merge(LIVE_SUMMARY, increments, _sum_per_hour)
 
-    raw_rows = counts.select(*schemas.PASSENGER_COUNTS)
+    # Adding 0.0 gives both zeros one spelling.
+    raw_rows = counts.withColumn("passengers", F.col("passengers") + 0.0)
+    digest = F.unhex(F.md5(F.to_json(F.struct(*schemas.PASSENGER_COUNTS)))).alias("digest")
+    raw_rows = raw_rows.select(*schemas.PASSENGER_COUNTS, digest)
     return runner.start(raw_rows, warehouse, tables, apply_batch, every)
 
 
@@ -117,19 +140,11 @@ def _possible_calls(counts: DataFrame) -> DataFrame:
     return calls.where(has_possible_duration()).select(*RECEIVED_CALL_SCHEMA)
 
 
-def _latest_per_trip(rows: DataFrame) -> DataFrame:
-    """The newest row of each id. Rows delivered together rank as they do in cleaning."""
-    newest_first = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - received_at")
-    nulls_last = (part for name in CALL_VALUES for part in (F.isnull(name), F.col(name)))
-    values = (*CALL_VALUES, "received_at")
-    return (
-        rows.groupBy("trip_id")
-        .agg(
-            F.min(F.struct(newest_first, *nulls_last, "received_at")).alias("latest"),
-            F.sum("deliveries").alias("deliveries"),
-        )
-        .select("trip_id", *(f"latest.{name}" for name in values), "deliveries")
-    )
+def _within_span(batch: DataFrame, column: str) -> Column:
+    """A filter to the batch's first and last time, by which a Parquet scan skips row groups."""
+    span = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    first, last = (F.lit(moment).cast("timestamp_ntz") for moment in span)
+    return F.col(column).between(first, last) | F.isnull(column)
 
 
 def _sum_per_hour(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Rows may come weeks late and must still count, so no job here drops them behind a watermark, and
 none holds its history in executor state. What a job remembers lies in warehouse tables that are
-partitioned by time; a batch reads and rewrites only the periods that it touches.
+partitioned by time; a batch looks only at the periods that it touches.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,10 +13,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from tripyard import files
 from tripyard.schemas import Schema, ddl
 from tripyard.scratch import scratch_scope
-from tripyard.sources import raw_folder
 from tripyard.sources.warehouse import Change, Table, Warehouse
 
-DEFAULT_PERIOD = "week"
+DEFAULT_PERIOD = "day"
 FILES_PER_BATCH = 10_000
 
 # By default Spark skips files that are a week older than the newest one it has seen.
@@ -30,26 +29,20 @@ def watch_parquet(
     return _watcher(spark, files_per_batch).schema(ddl(schema)).parquet(folder)
 
 
-def watch_csv_lines(
-    spark: SparkSession, raw_dir: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The lines of CSV files as they land in a folder tree. A file never spans two batches."""
-    watcher = _watcher(spark, files_per_batch).options(**raw_folder.CSV_SEARCH)
-    return raw_folder.with_origin(watcher.option("ignoreMissingFiles", True).text(raw_dir), raw_dir)
-
-
 def start(
     stream: DataFrame,
     warehouse: Warehouse,
     tables: Sequence[Table],
     apply_batch: Callable[[Change, DataFrame], object],
     every: str | None = None,
+    repeatable: bool = False,
 ) -> StreamingQuery:
     """Start a job that keeps `tables` up to date, resuming where its last run stopped.
 
     The job is named after the first table. With `every`, such as "1 minute", it runs until it is
     stopped; without, it works off what has landed and ends. A batch's number is published along
-    with its changes, so a batch that Spark repeats after a crash is recognised and skipped.
+    with its changes, so a batch that Spark repeats after a crash is recognised and skipped. A
+    `repeatable` job can tell by itself what it has had, and gets every batch.
     """
     name = tables[0].name
     progress = f"{warehouse.root}/_streams/{name}"
@@ -57,6 +50,9 @@ def start(
         if name in setup.marks and not files.exists(warehouse.spark, progress):
             raise FileNotFoundError(f"Without {progress}, it is unknown which files {name} has had")
         setup.create(*tables)
+        for table in tables:
+            if table.view:
+                setup.redefine(table)
 
     def apply_once(batch: DataFrame, number: int) -> None:
         with scratch_scope(), warehouse.change() as change:
@@ -73,7 +69,8 @@ def start(
             for table in tables:
                 if table.partition_by:
                     change.compact(table.name)
-            change.marks[name] = number
+            if not repeatable:
+                change.marks[name] = number
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
