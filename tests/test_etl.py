@@ -1,16 +1,19 @@
 """The main job and the daily chain around it."""
 
 import json
+import threading
 from pathlib import Path
 from unittest.mock import DEFAULT, Mock
 
 import pytest
 
-from tests.small_raw_folder import make_raw_folder
-from tests.support import rows_of, write_files
-from tripyard.jobs import daily, etl, exports
+from tests.small_raw_folder import GPS_LINES, make_raw_folder
+from tests.support import executed_plan, rows_of, write_files
+from tripyard import time_limit
+from tripyard.jobs import daily, etl, exports, loads
 from tripyard.jobs.weather_cache import WeatherLookups
 from tripyard.sources.tables import core_tables
+from tripyard.sources.warehouse import Warehouse
 from tripyard.sources.weather_service import WeatherService
 
 ANY_SIZE = dict.fromkeys(daily.MIN_ROWS, 1)
@@ -34,6 +37,12 @@ def sizes(spark, folder):
     return [table.count() for table in core_tables(spark, str(folder))]
 
 
+def snow_service():
+    # The address, key and answer are made up for the tests.
+    snow = '{"weather":[{"main":"Snow"}]}'
+    return WeatherService("https://weather.invalid", "made-up", get=lambda *_: (200, snow))
+
+
 def gps_weather(warehouse):
     return rows_of(warehouse.read("trips").where("route_id IS NULL"), "hour", "weather_main")
 
@@ -59,12 +68,8 @@ def test_a_failed_refresh_leaves_all_old_tables(spark, raw, tmp_path):
 
 
 def test_buckets_beyond_the_budget_get_their_weather_in_a_later_run(spark, raw, tmp_path):
-    # The address, key and answer are made up for the test.
-    snow = '{"weather":[{"main":"Snow"}]}'
-    service = WeatherService("https://weather.invalid", "made-up", get=lambda *_: (200, snow))
-
     def refresh():
-        lookups = WeatherLookups(str(tmp_path / "cache"), service=service, budget=1)
+        lookups = WeatherLookups(str(tmp_path / "cache"), service=snow_service(), budget=1)
         return etl.full_refresh(spark, raw, str(tmp_path / "warehouse"), lookups)
 
     assert gps_weather(refresh()) == [(12, None), (17, "Snow")]
@@ -95,10 +100,10 @@ def test_a_small_load_fails_the_run_and_is_not_exported(run_daily, tmp_path):
 
 
 def test_a_run_retries_twice_and_resumes_without_loading_again(run_daily, monkeypatch):
-    load = Mock(wraps=etl.full_refresh)
-    export = Mock(wraps=exports.export_for_dashboard, side_effect=[OSError] * 5 + [DEFAULT])
-    monkeypatch.setattr(etl, "full_refresh", load)
-    monkeypatch.setattr(exports, "export_for_dashboard", export)
+    load = Mock(wraps=etl.publish)
+    export = Mock(wraps=exports.export_and_count, side_effect=[OSError] * 5 + [DEFAULT])
+    monkeypatch.setattr(etl, "publish", load)
+    monkeypatch.setattr(exports, "export_and_count", export)
 
     with pytest.raises(OSError):
         run_daily(min_rows=ANY_SIZE)
@@ -109,3 +114,89 @@ def test_a_run_retries_twice_and_resumes_without_loading_again(run_daily, monkey
     assert rows_of(resumed.report, "row_count", "exported_rows") == [(1, 1), (3, 3), (5, 5)]
     assert rows_of(run_daily(min_rows=ANY_SIZE).report) == rows_of(resumed.report)
     assert (load.call_count, export.call_count) == (1, 6)
+
+
+def test_a_load_looks_up_the_weather_of_every_bucket_by_default(spark, tmp_path):
+    lines = [f"1/2/2024,12:00:00,13:00:00,10,{9 + n / 100},38.75,9.1,38.8" for n in range(450)]
+    raw = make_raw_folder(tmp_path / "raw", lines)
+    lookups = WeatherLookups(str(tmp_path / "cache"), service=snow_service())
+    warehouse = etl.full_refresh(spark, raw, str(tmp_path / "warehouse"), lookups)
+    assert gps_weather(warehouse) == [(12, "Snow")] * 450
+
+
+def test_an_upsert_keeps_looked_up_weather(spark, raw, tmp_path):
+    lookups = WeatherLookups(str(tmp_path / "cache"), service=snow_service())
+    warehouse = etl.full_refresh(spark, raw, str(tmp_path / "warehouse"), lookups)
+    more = make_raw_folder(tmp_path / "more", [*GPS_LINES, "1/2/2024,8:00:00,9:00:00,1,9,38,9,38"])
+    etl.merge_raw_folder(spark, more, warehouse.root)
+    assert gps_weather(warehouse) == [(8, "Clouds"), (12, "Snow"), (17, "Snow")]
+    assert rows_of(warehouse.read("trips").where("hour = 12"), "delay_reason") == [("Weather",)]
+
+
+def test_after_a_plain_load_one_day_is_read_and_rewritten_alone(spark, tmp_path):
+    lines = [f"1/{day}/2024,12:00:00,13:00:00,10,9,38,9,38" for day in (1, 3, 4, 99)]
+    warehouse = etl.full_refresh(spark, make_raw_folder(tmp_path / "raw", lines), f"{tmp_path}/w")
+    warehouse.register_views()
+    one_day = spark.sql("SELECT * FROM trips WHERE operating_day = DATE '2024-01-03'")
+    assert "PartitionFilters: [isnotnull(operating_day" in executed_plan(one_day)
+
+    before, trips = set(warehouse.snapshot().folders("trips")), rows_of(warehouse.read("trips"))
+    loads.upsert_trips(warehouse, one_day)
+    [rewritten] = before - set(warehouse.snapshot().folders("trips"))
+    assert len(before) == 5 and rewritten.endswith("operating_day=2024-01-03")
+
+    etl.create_tables(warehouse, period="month")
+    assert warehouse.snapshot().partitions("trips") == {"2024-01-01", "none"}
+    assert rows_of(warehouse.read("trips")) == trips
+
+
+def test_a_start_after_a_failed_verification_loads_afresh(run_daily, tmp_path):
+    assert not run_daily().succeeded
+    assert run_daily(min_rows=ANY_SIZE).succeeded
+    assert len(list(tmp_path.glob("warehouse/_runs/*/load.json"))) == 2
+
+
+class Hanging(daily.Observer):
+    """Puts the trips of some attempts to sleep."""
+
+    def __init__(self, *attempts):
+        self.attempts, self.outcomes = attempts, []
+
+    def trips(self, attempt, trips):
+        sleep = "java_method('java.lang.Thread', 'sleep', 600000L) = 'null'"
+        return trips.where(sleep) if attempt in self.attempts else trips
+
+    def ended(self, attempt, outcome):
+        self.outcomes.append(outcome)
+
+
+def test_a_stage_that_keeps_hanging_stops_the_run_and_leaves_nothing(spark, run_daily, tmp_path):
+    observer = Hanging(*(("export", number) for number in (1, 2, 3)))
+    options = {"min_rows": ANY_SIZE, "trips_limit": None}
+    with pytest.raises(time_limit.TimeLimitExceeded):
+        run_daily(time_limits_sec={"export": 1}, observer=observer, **options)
+    assert observer.outcomes == ["done", "done", "timed_out", "timed_out", "timed_out"]
+    assert not spark.sparkContext.statusTracker().getActiveJobsIds()
+    assert not list(tmp_path.glob("export/*"))
+
+    observer = Hanging()
+    assert run_daily(observer=observer, **options).succeeded
+    assert observer.outcomes == ["done"]
+
+
+def test_work_that_is_stuck_outside_spark_cannot_publish_later(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path))
+    released, ended = threading.Event(), threading.Event()
+
+    def stuck():
+        try:
+            released.wait()
+            etl.create_tables(warehouse)
+        finally:
+            ended.set()
+
+    monkeypatch.setattr(time_limit, "GRACE_SEC", 0.1)
+    with pytest.raises(time_limit.TimeLimitExceeded):
+        time_limit.run_within(spark, 0.1, "stuck", stuck)
+    released.set()
+    assert ended.wait(60) and warehouse.version() == 0

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripyard import plans, schemas
 from tripyard.jobs import daily, etl, exports, loads, marts, weather_cache
-from tripyard.operators import trips
-from tripyard.operators.weather import LOOKUP_BUDGET
 from tripyard.session import build_session
-from tripyard.sources import raw_folder, tables
+from tripyard.sources import file_tree, tables
+from tripyard.sources.raw_folder import RawFiles
 from tripyard.sources.warehouse import PERIODS, Warehouse
 from tripyard.sources.weather_service import WeatherService
 from tripyard.streaming import delays, gps, passengers, runner, weather
@@ -43,14 +42,20 @@ ARGUMENTS = {
     "statement": {"help": "Spark SQL over the warehouse's tables"},
     "job": {"choices": PARQUET_STREAMS},
     "--table": {"choices": CORE_TABLES, "default": tables.TRIPS.name},
-    "--partition-by": {"choices": PERIODS, "help": "partition trips by this period"},
+    "--partition-by": {"choices": PERIODS, "help": "partition trips by this; a day by default"},
     "--cache": {"help": "look weather up, and keep it in this folder"},
     "--cache-seed": {"help": "Parquet or JSON entries to start a new cache with"},
     "--responses": {"help": "Parquet log of weather responses to resolve new buckets from"},
     "--weather-url": {"help": f"weather service to ask, with the key in ${API_KEY_VARIABLE}"},
-    "--budget": {"type": int, "default": LOOKUP_BUDGET, "help": "most buckets to ask for"},
+    "--budget": {"type": int, "help": "most buckets to ask for; all by default"},
+    "--connections": {"type": int, "default": WeatherService.connections, "help": "calls at once"},
+    "--no-history": {"action": "store_true", "help": "the service knows only the present weather"},
     "--run-id": {"help": "name of the run to start or resume; today's UTC date by default"},
     "--retry-delay": {"type": float, "default": daily.RETRY_DELAY_SEC, "help": "in seconds"},
+    **{
+        f"--{stage}-limit": {"type": float, "default": seconds, "help": "seconds for each attempt"}
+        for stage, seconds in daily.TIME_LIMITS_SEC.items()
+    },
     "--trips-limit": {"type": int, "default": exports.DASHBOARD_TRIPS, "help": "trips to export"},
     "--all-trips": {"dest": "trips_limit", "action": "store_const", "const": None},
     "--marts": {"help": "folder of the marts"},
@@ -59,9 +64,10 @@ ARGUMENTS = {
     "--period": {"choices": PERIODS, "default": runner.DEFAULT_PERIOD},
     "--every": {"help": 'keep running, with a batch every such interval, e.g. "1 minute"'},
 }
-RUN_OPTIONS = ("--run-id", "--retry-delay")
+RUN_OPTIONS = ("--run-id", "--retry-delay", "--load-limit", "--verify-limit", "--export-limit")
 EXPORT_OPTIONS = ("--trips-limit", "--all-trips")
-WEATHER_OPTIONS = ("--cache", "--cache-seed", "--responses", "--weather-url", "--budget")
+SERVICE_OPTIONS = ("--weather-url", "--budget", "--connections", "--no-history")
+WEATHER_OPTIONS = ("--cache", "--cache-seed", "--responses", *SERVICE_OPTIONS)
 
 Handler = Callable[[SparkSession, Namespace], bool | None]
 COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
@@ -79,7 +85,7 @@ def command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
 
 @command("init", "warehouse", "--partition-by")
 def _init(spark: SparkSession, args: Namespace) -> None:
-    """Create the warehouse's three tables where they are missing."""
+    """Create the warehouse's three tables where they are missing, or partition its trips anew."""
     etl.create_tables(Warehouse(spark, args.warehouse), args.partition_by)
 
 
@@ -91,7 +97,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 @command("daily", "raw", "warehouse", "out", *RUN_OPTIONS, *EXPORT_OPTIONS, *WEATHER_OPTIONS)
 def _daily(spark: SparkSession, args: Namespace) -> bool:
-    """Load, verify the table sizes and export, with retries and resuming."""
+    """Load, verify the table sizes and export, with time limits, retries and resuming."""
     run = daily.run_daily(
         spark,
         args.raw,
@@ -100,6 +106,7 @@ def _daily(spark: SparkSession, args: Namespace) -> bool:
         run_id=args.run_id,
         lookups=_lookups(spark, args),
         trips_limit=args.trips_limit,
+        time_limits_sec={stage: getattr(args, f"{stage}_limit") for stage in daily.TIME_LIMITS_SEC},
         retry_delay_sec=args.retry_delay,
     )
     run.report.show(truncate=False)
@@ -112,11 +119,10 @@ def _append(spark: SparkSession, args: Namespace) -> None:
     loads.append_parquet(Warehouse(spark, args.warehouse), CORE_TABLES[args.table], args.parquet)
 
 
-@command("upsert", "raw", "warehouse")
+@command("upsert", "raw", "warehouse", *WEATHER_OPTIONS)
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge the trips of a raw folder into the trip table by id."""
-    batch = trips.complete(etl.read_clean_trips(spark, args.raw))
-    merged = loads.upsert_trips(Warehouse(spark, args.warehouse), batch)
+    merged = etl.merge_raw_folder(spark, args.raw, args.warehouse, _lookups(spark, args))
     merged.groupBy("merge_action").count().show()
 
 
@@ -168,10 +174,16 @@ def _bundle(spark: SparkSession, args: Namespace) -> None:
     bundle.contents.show(truncate=False)
 
 
+@command("audit", "raw", "--out", "--rows")
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Tell for every file of a raw folder what a load takes from it, or why it is skipped."""
+    _deliver_result(RawFiles.under(spark, args.raw).audit(), args)
+
+
 @command("quarantine", "raw", "out")
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Set aside the malformed lines of a raw folder's CSV files."""
-    rejected = exports.quarantine_lines(raw_folder.read_numbered_lines(spark, args.raw), args.out)
+    rejected = exports.quarantine_lines(RawFiles.under(spark, args.raw).numbered_lines(), args.out)
     print(f"{rejected.count()} malformed lines")
 
 
@@ -212,8 +224,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 @command("stream-files", "raw", "warehouse", "--every")
 def _stream_files(spark: SparkSession, args: Namespace) -> None:
     """Normalise GPS CSV files as they land."""
-    lines = runner.watch_csv_lines(spark, args.raw)
-    gps.land_files(lines, Warehouse(spark, args.warehouse), args.every).awaitTermination()
+    listings = file_tree.watch_files(spark, args.raw)
+    gps.land_files(listings, Warehouse(spark, args.warehouse), args.every).awaitTermination()
 
 
 @command("stream-weather", "inbox", "cache", "warehouse", "--every")
@@ -249,11 +261,12 @@ def _lookups(spark: SparkSession, args: Namespace) -> weather_cache.WeatherLooku
     api_key = os.environ.get(API_KEY_VARIABLE)
     if args.weather_url and not api_key:
         raise SystemExit(f"--weather-url needs the service's key in {API_KEY_VARIABLE}")
+    options = {"connections": args.connections, "has_history": not args.no_history}
     return weather_cache.WeatherLookups(
         args.cache,
         seed=args.cache_seed,
         responses=spark.read.parquet(args.responses) if args.responses else None,
-        service=WeatherService(args.weather_url, api_key) if args.weather_url else None,
+        service=WeatherService(args.weather_url, api_key, **options) if args.weather_url else None,
         budget=args.budget,
     )
 

@@ -3,9 +3,10 @@
 import json
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,18 @@ from tripyard.jobs import etl, exports
 from tripyard.jobs.weather_cache import WeatherLookups
 from tripyard.operators import quality
 from tripyard.operators.relational import literal_table
-from tripyard.sources.tables import core_tables
+from tripyard.scratch import scratch_scope
+from tripyard.sources.tables import CoreTables, core_tables
+from tripyard.sources.warehouse import Warehouse
+from tripyard.time_limit import TimeLimitExceeded, run_within
 
 logger = logging.getLogger(__name__)
 
 # A load that leaves fewer rows than these is taken to be broken and is not exported.
 MIN_ROWS = {"trips": 1_000, "routes": 1, "analytics_summary": 1}
 
-RETRIES = 2
+TIME_LIMITS_SEC = {"load": 2 * 3600.0, "verify": 10 * 60.0, "export": 30 * 60.0}
+ATTEMPTS = 3
 RETRY_DELAY_SEC = 300.0
 
 REPORT_SCHEMA = {
@@ -41,30 +46,67 @@ class DailyRun(NamedTuple):
     succeeded: bool
 
 
+class Attempt(NamedTuple):
+    """One try at a stage, numbered from 1."""
+
+    stage: str
+    number: int
+
+
+class Observer:
+    """Hears of every attempt. Override it to gather metrics or to raise alerts."""
+
+    def trips(self, attempt: Attempt, trips: DataFrame) -> DataFrame:
+        """The trips that an attempt goes on with, for instance with `observe` attached."""
+        return trips
+
+    def ended(self, attempt: Attempt, outcome: str) -> None:
+        """An attempt is "done", "too_small", "timed_out" or "broken"."""
+        logger.info("Attempt %d at %s: %s", attempt.number, attempt.stage, outcome)
+
+
 @dataclass(frozen=True)
 class Journal:
-    """A folder in which a run notes the outcome of each finished stage."""
+    """A folder in which a run notes the result of each finished stage."""
 
     spark: SparkSession
     folder: str
-    retries: int = RETRIES
-    retry_delay_sec: float = RETRY_DELAY_SEC
-
-    def stage(self, name: str, work: Callable[[], dict]) -> dict:
-        """The noted outcome of a stage. Without a note the work is done now, with retries."""
-        note = f"{self.folder}/{name}.json"
-        if not files.exists(self.spark, note):
-            files.create_text(self.spark, note, json.dumps(self._with_retries(name, work)))
-        return json.loads(files.read_text(self.spark, note))
-
-    def _with_retries(self, name: str, work: Callable[[], dict]) -> dict:
-        for _ in range(self.retries):
+    time_limits_sec: Mapping[str, float | Sequence[float] | None]
+    retry_delay_sec: float
+    observer: Observer
+
+    def stage(self, name: str, work: Callable[[Attempt], dict]) -> dict:
+        """The noted result of a stage. Without a note the work is done now, with retries."""
+        return self.note(name, lambda: self._with_retries(name, work))
+
+    def note(self, name: str, result: Callable[[], dict]) -> dict:
+        """What is noted under a name, which is `result` if nothing was."""
+        path = f"{self.folder}/{name}.json"
+        if not files.exists(self.spark, path):
+            files.create_text(self.spark, path, json.dumps(result()))
+        return json.loads(files.read_text(self.spark, path))
+
+    def _with_retries(self, name: str, work: Callable[[Attempt], dict]) -> dict:
+        for number in range(1, ATTEMPTS):
             try:
-                return work()
-            except Exception:
-                logger.exception("Stage %s broke; next try in %.0f s", name, self.retry_delay_sec)
+                return self._try(Attempt(name, number), work)
+            except Exception as error:
+                logger.warning("Next try at %s in %g s: %r", name, self.retry_delay_sec, error)
                 time.sleep(self.retry_delay_sec)
-        return work()
+        return self._try(Attempt(name, ATTEMPTS), work)
+
+    def _try(self, attempt: Attempt, work: Callable[[Attempt], dict]) -> dict:
+        limit = self.time_limits_sec[attempt.stage]
+        if isinstance(limit, Sequence):
+            limit = limit[: attempt.number][-1]
+        try:
+            result = run_within(self.spark, limit, attempt.stage, lambda: work(attempt))
+        except Exception as error:
+            is_late = isinstance(error, TimeLimitExceeded)
+            self.observer.ended(attempt, "timed_out" if is_late else "broken")
+            raise
+        self.observer.ended(attempt, "too_small" if result.get("too_small") else "done")
+        return result
 
 
 def run_daily(
@@ -77,33 +119,57 @@ def run_daily(
     lookups: WeatherLookups | None = None,
     min_rows: Mapping[str, int] = MIN_ROWS,
     trips_limit: int | None = exports.DASHBOARD_TRIPS,
+    time_limits_sec: Mapping[str, float | Sequence[float] | None] = TIME_LIMITS_SEC,
     retry_delay_sec: float = RETRY_DELAY_SEC,
+    observer: Observer = Observer(),
 ) -> DailyRun:
     """Run the three stages, or the ones that an earlier start with this `run_id` left unfinished.
 
-    The id defaults to today's UTC date; choose a new one to load again on the same day. A table
+    A stage's time limit holds for each attempt, or is a list with one for each in turn. An attempt
+    that overruns is cancelled and publishes nothing. If the third attempt breaks or overruns too,
+    its error is raised and later stages are skipped.
+
+    The id defaults to today's UTC date; choose a new one to load again after a success. A table
     below its minimum blocks the export and marks the run as failed in `_runs/<id>/outcome.json`.
+    The next start then begins afresh, as `<id>-2` and so on.
     """
     run_id = run_id or datetime.now(timezone.utc).date().isoformat()
-    journal = Journal(spark, f"{warehouse_dir}/_runs/{run_id}", retry_delay_sec=retry_delay_sec)
+    folder = _journal_folder(spark, f"{warehouse_dir}/_runs/{run_id}")
+    limits = {**TIME_LIMITS_SEC, **time_limits_sec}
+    journal = Journal(spark, folder, limits, retry_delay_sec, observer)
+    warehouse = Warehouse(spark, warehouse_dir)
+
+    def published(attempt: Attempt) -> CoreTables:
+        tables = core_tables(spark, warehouse_dir)
+        return tables._replace(trips=observer.trips(attempt, tables.trips))
 
-    def load() -> dict:
-        return {"version": etl.full_refresh(spark, raw_dir, warehouse_dir, lookups).version()}
+    def load(attempt: Attempt) -> dict:
+        with scratch_scope():
+            etl.publish(warehouse, observer.trips(attempt, etl.read_trips(spark, raw_dir, lookups)))
+        return {"version": warehouse.version()}
 
-    def verify() -> dict:
-        sizes = quality.table_sizes(core_tables(spark, warehouse_dir)._asdict(), min_rows)
-        return {size.table_name: size.asDict() for size in sizes.collect()}
+    def verify(attempt: Attempt) -> dict:
+        sizes = quality.table_sizes(published(attempt)._asdict(), min_rows).collect()
+        return {"sizes": sizes, "too_small": [row.table_name for row in sizes if not row.passed]}
 
-    def export() -> dict:
-        written = exports.export_for_dashboard(spark, warehouse_dir, export_dir, trips_limit)
-        return {name: records.count() for name, records in written._asdict().items()}
+    def export(attempt: Attempt) -> dict:
+        return exports.export_and_count(published(attempt), export_dir, trips_limit)
 
     journal.stage("load", load)
-    sizes = journal.stage("verify", verify)
-    too_small = [name for name, size in sizes.items() if not size["passed"]]
-    if too_small:
+    verdict = journal.stage("verify", verify)
+    if too_small := verdict["too_small"]:
         logger.error("Run %s failed and exports nothing: too few rows in %s", run_id, too_small)
     exported = {} if too_small else journal.stage("export", export)
-    journal.stage("outcome", lambda: {"succeeded": not too_small, "too_small": too_small})
-    report = [(*size.values(), exported.get(name, 0)) for name, size in sizes.items()]
+    journal.note("outcome", lambda: {"succeeded": not too_small, "too_small": too_small})
+    report = [(name, *size, exported.get(name, 0)) for name, *size in verdict["sizes"]]
     return DailyRun(literal_table(spark, report, REPORT_SCHEMA), succeeded=not too_small)
+
+
+def _journal_folder(spark: SparkSession, first: str) -> str:
+    """The first of a run's folders that does not note a failed verification."""
+    for start in count(1):
+        folder = first if start == 1 else f"{first}-{start}"
+        note = f"{folder}/verify.json"
+        verdict = json.loads(files.read_text(spark, note)) if files.exists(spark, note) else {}
+        if not verdict.get("too_small"):
+            return folder

@@ -36,17 +36,21 @@ def export_for_dashboard(
     """Write routes, the summary and up to `trips_limit` trips as CSV, and return them read back.
 
     The trips with the lowest ids are taken, so reruns agree. Without a limit all are exported.
+    None of the three appears before all are written.
     """
-    if trips_limit is not None and trips_limit < 0:
-        raise ValueError("The trip limit cannot be negative")
-    tables = core_tables(spark, source)
-    if trips_limit is None:
-        data_sets = {"trips": tables.trips}
-    else:
-        sample = sampling.first_trips(tables.trips, trips_limit)
-        data_sets = {f"trips_sample_limit_{trips_limit}": sample}
-    data_sets.update(routes=tables.routes, analytics_summary=tables.analytics_summary)
-    return CoreTables(*_save_all(_save_csv, data_sets, out_dir).values())
+    with scratch_scope(), files.drafting(spark, out_dir) as draft:
+        data_sets = _dashboard_sets(core_tables(spark, source), trips_limit)
+        _save_all(write_csv, data_sets, draft)
+    return CoreTables(
+        *(read_csv(spark, f"{out_dir}/{name}", dict(t.dtypes)) for name, t in data_sets.items())
+    )
+
+
+def export_and_count(tables: CoreTables, out_dir: str, trips_limit: int | None) -> dict[str, int]:
+    """Export as `export_for_dashboard` does, but read the records back before publishing them."""
+    with scratch_scope(), files.drafting(tables.trips.sparkSession, out_dir) as draft:
+        written = _save_all(_save_csv, _dashboard_sets(tables, trips_limit), draft).values()
+        return {name: records.count() for name, records in zip(CoreTables._fields, written)}
 
 
 def save_report_bundle(
@@ -85,11 +89,23 @@ def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Write the malformed lines among numbered `lines` as Parquet, and return them read back."""
     spark = lines.sparkSession
     with scratch_scope():
-        rejected = GpsFiles(lines).malformed_lines()
+        rejected = GpsFiles.among(lines).malformed_lines()
         files.replace_folder(spark, folder, rejected.write.parquet)
     return spark.read.schema(rejected.schema).parquet(folder)
 
 
+def _dashboard_sets(tables: CoreTables, trips_limit: int | None) -> dict[str, DataFrame]:
+    if trips_limit is None:
+        return tables._asdict()
+    if trips_limit < 0:
+        raise ValueError("The trip limit cannot be negative")
+    return {
+        f"trips_sample_limit_{trips_limit}": sampling.first_trips(tables.trips, trips_limit),
+        "routes": tables.routes,
+        "analytics_summary": tables.analytics_summary,
+    }
+
+
 def _save_csv(rows: DataFrame, folder: str) -> DataFrame:
     write_csv(rows, folder)
     return read_csv(rows.sparkSession, folder, dict(rows.dtypes))
@@ -100,9 +116,9 @@ def _save_text(rows: DataFrame, folder: str) -> DataFrame:
     return read_text_table(rows.sparkSession, folder)
 
 
-def _save_all(
-    save: Callable[[DataFrame, str], DataFrame], data_sets: Mapping[str, DataFrame], folder: str
-) -> dict[str, DataFrame]:
+def _save_all[T](
+    save: Callable[[DataFrame, str], T], data_sets: Mapping[str, DataFrame], folder: str
+) -> dict[str, T]:
     """Save the data sets side by side, since most are too small to keep a cluster busy alone."""
     saving = {}
     with ThreadPoolExecutor(len(data_sets)) as pool:

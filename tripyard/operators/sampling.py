@@ -17,9 +17,6 @@ from tripyard.scratch import materialize
 
 SLICE_DIGITS = 3
 
-# Spark merges the leading rows of all tasks in one task, so their number is kept fixed.
-SORTING_TASKS = 32
-
 
 def _slice() -> Column:
     return F.substring("trip_id", 1, SLICE_DIGITS)
@@ -45,17 +42,28 @@ def first_trips(trips: DataFrame, limit: int) -> DataFrame:
     """The `limit` rows that come first by trip id and then by the other columns, in no order."""
     if limit == 0:
         return trips.limit(0)
-    if trips.count() <= limit:
-        return trips
     cut, trip_id = _cuts(trips, F.lit(limit)).first(), F.col("trip_id")
-    below = trip_id.isNotNull() if cut.cut_slice is None else trip_id < cut.cut_slice
-    at_cut = (
-        trips.where(_slice().eqNullSafe(cut.cut_slice))
-        .repartition(SORTING_TASKS)
-        .orderBy(*ascending(dict.fromkeys(("trip_id", *trips.columns))))
-        .limit(cut.wanted)
-    )
-    return trips.where(below).unionByName(at_cut)
+    if cut is None or cut.group_rows == limit:
+        return trips
+    if cut.cut_slice is None:
+        below, within = trip_id.isNotNull(), trip_id.isNull()
+    else:
+        below = trip_id < cut.cut_slice
+        within = trip_id.startswith(cut.cut_slice) & (_slice() == cut.cut_slice)
+    order = ascending(dict.fromkeys(("trip_id", *trips.columns)))
+    return trips.where(below).unionByName(_leading(trips.where(within), order, cut.wanted))
+
+
+def _leading(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
+    """The first `count` rows, taken from sorted ranges without merging them in one task."""
+    tie = F.monotonically_increasing_id()
+    ranged = materialize(rows.withColumn("tie", tie)).repartitionByRange(*order, "tie")
+    ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy("range")) - F.col("count")
+    starts = ranged.groupBy("range").count().select("range", before.alias("before"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(*order))
+    placed = ranged.join(starts.where(F.col("before") < count), "range").withColumn("place", place)
+    return placed.where(F.col("place") <= count).select(*rows.columns)
 
 
 def stratified_sample(trips: DataFrame, one_in: int = 100) -> DataFrame:
