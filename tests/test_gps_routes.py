@@ -1,14 +1,16 @@
 """Routes that were planted among scattered GPS trips are found again."""
 
 import random
-from datetime import date
+from collections import Counter
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from tests.support import frame, rows_of
 from tripyard import schemas
-from tripyard.operators.gps_routes import infer_routes
+from tripyard.operators.gps_routes import infer_routes, shuttle_routes
 from tripyard.plans import dashboard, spatial
+from tripyard.sources.tables import read_table
 
 # The station lies on the corner of four map cells.
 STATION, AIRPORT, MARKET = (9.005, 38.755), (9.1, 38.9), (8.9, 38.6)
@@ -55,6 +57,36 @@ def test_stray_trips_from_a_busy_place_are_no_route(spark):
     assert rows_of(routes, "trips") == [(600,)]
 
 
+def test_a_terminal_keeps_all_of_its_many_routes(spark):
+    ends = [(10 + n // 15 / 10, 39 + n % 15 / 10) for n in range(150)]
+    trips = [trip for end in ends for trip in trips_between(STATION, end, range(1, 13))]
+    trips += trips_between(STATION, AIRPORT, [*range(1, 31)] * 30)
+    routes = infer_routes(frame(spark, schemas.TRIPS, trips)).routes
+    assert rows_of(routes, "trips") == [(12,)] * 150 + [(900,)]
+
+
+def test_shuttle_routes_a_few_streets_apart_stay_apart(spark):
+    chance, rank = random.Random(0), (9.0005, 38.7005)
+
+    def rides(end, count):
+        for day in range(count):
+            points = (degrees + chance.gauss(0, 0.0003) for degrees in (*rank, *end))
+            ride = {"start_ts": datetime(2024, 1, 1) + timedelta(days=day), "distance_km": 7.0}
+            yield dict(zip(schemas.COORDINATES, points)) | ride
+
+    rare = list(rides((9.2, 38.9), 5))
+    rows = [*rides((9.1005, 38.8005), 200), *rides((9.1045, 38.8005), 12), *rare, *rare, {}]
+    routes = shuttle_routes(frame(spark, schemas.SHUTTLE_TRIPS, rows))
+    assert rows_of(routes, "trips", "length_km") == [(12, 7.0), (200, 7.0)]
+
+
+def test_most_shuttle_rides_follow_a_route_and_many_routes_leave_one_rank(spark, sample_dir):
+    routes = spatial.infer_shuttle_routes(spark, sample_dir).collect()
+    rides = read_table(spark, sample_dir, "shuttle_trips").count()
+    assert 0.75 < sum(route.trips for route in routes) / rides < 0.86
+    assert max(Counter(route.route_id.split("-")[1] for route in routes).values()) >= 150
+
+
 def test_the_route_report_gains_exactly_the_inferred_routes(spark, data_dir):
     def routes_in(query):
         return set(rows_of(query(spark, data_dir), "route_id", "route_name", "trips"))

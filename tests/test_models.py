@@ -8,9 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows_of, sql_rows
+from tests.support import assert_same_rows, frame, rows_of, sql_rows, write_data_folder
 from tripyard import schemas
-from tripyard.models import delay_risk, duration, passengers, route_effects
+from tripyard.models import delay_risk, duration, passengers
 from tripyard.plans import estimates, feeds
 from tripyard.sources.tables import stored_trips
 
@@ -132,7 +132,7 @@ def test_forecast_repeats_a_steady_week_and_ignores_the_future(spark):
     assert_same_rows(forecast.where("forecast_passengers > 0"), [("a", date(2024, 1, 15), 8, 30.0)])
 
 
-def test_route_effects_equal_a_dense_ridge_fit(spark, data_dir):
+def assert_equals_a_dense_ridge_fit(spark, data_dir):
     usable = """SELECT route_id, hour, day_of_week, delay_min FROM stored_trips
     WHERE route_id IS NOT NULL AND hour + day_of_week IS NOT NULL AND isfinite(delay_min)"""
     trips = pd.DataFrame(sql_rows(data_dir, usable), columns=["route", "hour", "weekday", "delay"])
@@ -149,9 +149,13 @@ def test_route_effects_equal_a_dense_ridge_fit(spark, data_dir):
     assert_same_rows(estimates.route_delay_effects(spark, data_dir), expected)
 
 
-def test_route_effects_refuse_hours_that_are_no_hours(spark):
-    trips = spark.range(3_000).selectExpr(
-        "'a' AS route_id", "INT(id) AS hour", "1 AS day_of_week", "1D AS delay_min"
-    )
-    with pytest.raises(ValueError, match="combinations"):
-        route_effects.adjusted_route_delays(trips)
+def test_route_effects_equal_a_dense_ridge_fit(spark, data_dir):
+    assert_equals_a_dense_ridge_fit(spark, data_dir)
+
+
+def test_route_effects_take_any_number_of_hours_and_weekdays(spark, tmp_path):
+    trips = [
+        {"route_id": f"r{n % 7}", "hour": n % 60 - 9, "day_of_week": n // 60, "delay_min": n % 11}
+        for n in range(3_000)
+    ]
+    assert_equals_a_dense_ridge_fit(spark, write_data_folder(tmp_path, stored_trips=trips))

@@ -4,16 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CELL_DECIMALS = 2
-CELLS_PER_DEGREE = 10**CELL_DECIMALS
 EARTH_RADIUS_KM = 6371.0
 
-# One spare column keeps the cells at 180 degrees east and west from being numbered as neighbours.
-_CELLS_PER_ROW = 360 * CELLS_PER_DEGREE + 2
 
-
-def cell(degrees: Column | str) -> Column:
+def cell(degrees: Column | str, decimals: int = CELL_DECIMALS) -> Column:
     """The coordinate of the cell's centre; halves go away from zero."""
-    return F.round(degrees, CELL_DECIMALS)
+    return F.round(degrees, decimals)
 
 
 def on_globe(lat: str, lon: str) -> Column:
@@ -31,17 +27,17 @@ def has_fix(lat: str, lon: str) -> Column:
     return on_globe(lat, lon) & ~at_origin(lat, lon)
 
 
-def cell_number(lat: Column | str, lon: Column | str) -> Column:
+def cell_number(lat: Column | str, lon: Column | str, decimals: int = CELL_DECIMALS) -> Column:
     """One integer for the cell of a point on the globe, rising with latitude, then longitude."""
-    row = F.rint((cell(lat) + 90) * CELLS_PER_DEGREE)
-    column = F.rint((cell(lon) + 180) * CELLS_PER_DEGREE)
-    return (row * _CELLS_PER_ROW + column).try_cast("bigint")
+    row = F.rint((cell(lat, decimals) + 90) * 10**decimals)
+    column = F.rint((cell(lon, decimals) + 180) * 10**decimals)
+    return (row * _cells_per_row(decimals) + column).try_cast("bigint")
 
 
-def surrounding_cells(number: Column) -> Column:
+def surrounding_cells(number: Column, decimals: int = CELL_DECIMALS) -> Column:
     """The numbers of a cell and of the eight cells that touch it."""
-    steps = (-1, 0, 1)
-    return F.array(*(number + (up * _CELLS_PER_ROW + right) for up in steps for right in steps))
+    steps, row = (-1, 0, 1), _cells_per_row(decimals)
+    return F.array(*(number + (up * row + right) for up in steps for right in steps))
 
 
 def great_circle_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
@@ -53,3 +49,8 @@ def great_circle_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     narrowing = F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
     share = haversine(lat1, lat2) + narrowing * haversine(lon1, lon2)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(share > 1, 1.0).otherwise(share)))
+
+
+def _cells_per_row(decimals: int) -> int:
+    """One spare column keeps the cells at 180 degrees east and west from being neighbours."""
+    return 360 * 10**decimals + 2

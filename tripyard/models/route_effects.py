@@ -7,80 +7,74 @@ Spark sums up their coefficients over trips and routes; only that small system i
 """
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.measures import row_count
 from tripyard.functions.values import is_finite, present
+from tripyard.operators.relational import literal_table
 from tripyard.scratch import materialize
 
 PENALTY = 10.0
 TIMES = ("hour", "day_of_week")
 
-# A week has 168 hours. Stray values are tolerated, but not so many that the system grows large.
-MAX_TIME_SLOTS = 2_000
-
 
 def adjusted_route_delays(trips: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Per route: `trips`, the plain `avg_delay_min` and the `adjusted_delay_min`.
 
-    `penalty` weighs the squared effects, which pulls routes with few trips towards the mean.
+    `penalty` weighs the squared effects, which pulls routes with few trips towards the mean. Every
+    value of hour and weekday that occurs is a level with an effect, also if no clock shows it.
     """
+    # Hours become even level numbers, and weekdays odd ones.
+    levels = F.array(*(F.col(name).cast("bigint") * 2 + odd for odd, name in enumerate(TIMES)))
     cells = materialize(
         trips.where(present("route_id", *TIMES) & is_finite("delay_min"))
-        .groupBy("route_id", *TIMES)
+        .groupBy("route_id", levels.alias("levels"))
         .agg(row_count("trips"), F.sum("delay_min").alias("delay_sum"))
     )
-    totals = [F.sum(name).alias(name) for name in ("trips", "delay_sum")]
-    slots = cells.groupBy(*TIMES).agg(*totals).take(MAX_TIME_SLOTS + 1)
-    if len(slots) > MAX_TIME_SLOTS:
-        raise ValueError("hour and day_of_week hold far more combinations than a week has")
-    levels = sorted({(name, slot[name]) for slot in slots for name in TIMES})
-    overall = sum(slot.delay_sum for slot in slots) / max(sum(slot.trips for slot in slots), 1)
-
-    def trips_at(name: str, value: int) -> Column:
-        return F.sum(F.when(F.col(name) == value, F.col("trips")).otherwise(0.0))
+    overall = cells.agg(F.sum("delay_sum") / F.sum("trips")).first()[0] or 0.0
+    cells = cells.withColumn("excess", F.col("delay_sum") - overall * F.col("trips"))
+    totals = (F.sum(name).alias(name) for name in ("trips", "delay_sum", "excess"))
+    routes = cells.groupBy("route_id").agg(*totals).withColumn("inertia", F.col("trips") + penalty)
+    by_level = cells.withColumn("level", F.explode("levels"))
+    exposures = by_level.groupBy("route_id", "level").agg(F.sum("trips").alias("exposure"))
 
-    exposure = F.array(*(trips_at(*level) for level in levels)).alias("exposure")
-    routes = (
-        cells.groupBy("route_id")
-        .agg(*totals, exposure)
-        .withColumn("excess", F.col("delay_sum") - overall * F.col("trips"))
-        .withColumn("inertia", F.col("trips") + penalty)
+    due_to_time = (
+        exposures.join(_time_effects(by_level, exposures, routes, penalty), "level")
+        .groupBy("route_id")
+        .agg(F.sum(F.col("exposure") * F.col("effect")).alias("due_to_time"))
     )
-    effects = _time_effects(routes, slots, levels, overall, penalty) if slots else []
-    due_to_time = sum(F.col("exposure")[index] * effect for index, effect in enumerate(effects))
-    return routes.select(
+    route_effect = (F.col("excess") - F.col("due_to_time")) / F.col("inertia")
+    return routes.join(due_to_time, "route_id").select(
         "route_id",
         "trips",
         (F.col("delay_sum") / F.col("trips")).alias("avg_delay_min"),
-        (overall + (F.col("excess") - due_to_time) / F.col("inertia")).alias("adjusted_delay_min"),
+        (overall + route_effect).alias("adjusted_delay_min"),
     )
 
 
 def _time_effects(
-    routes: DataFrame,
-    slots: list[Row],
-    levels: list[tuple[str, int]],
-    overall: float,
-    penalty: float,
-) -> list[float]:
-    """Solve for the hour and weekday effects. Each row of `system` ends with its right side."""
-    design = np.array([[slot[name] == value for name, value in levels] for slot in slots], float)
-    counts = np.array([slot.trips for slot in slots], float)
-    excess = np.array([slot.delay_sum for slot in slots]) - overall * counts
-    system = design.T @ np.column_stack([design * counts[:, None], excess])
-
-    share = F.col("level_trips") / F.col("inertia")
-    terms = F.transform(F.array_append("exposure", F.col("excess")), lambda term: term * share)
+    by_level: DataFrame, exposures: DataFrame, routes: DataFrame, penalty: float
+) -> DataFrame:
+    """The `effect` of each `level`. In a level's equation, the right side has a null `other`."""
+    of_trips = by_level.selectExpr(
+        "level", "stack(3, levels[0], trips * 1D, levels[1], trips * 1D, NULL, excess)"
+    )
+    columns = exposures.selectExpr("route_id", "level AS other", "exposure * 1D AS amount").union(
+        routes.selectExpr("route_id", "NULL", "excess")
+    )
     taken_by_routes = (
-        routes.select("*", F.posexplode("exposure").alias("level", "level_trips"))
-        .where("level_trips > 0")
-        .groupBy("level")
-        .agg(Summarizer.sum(array_to_vector(terms)))
+        exposures.join(routes, "route_id")
+        .join(columns, "route_id")
+        .selectExpr("level", "other", "-exposure * amount / inertia")
     )
-    for level, taken in taken_by_routes.collect():
-        system[level] -= taken.toArray()
-    return np.linalg.solve(system[:, :-1] + penalty * np.eye(len(levels)), system[:, -1]).tolist()
+    terms = of_trips.toDF("level", "other", "amount").union(taken_by_routes)
+    summed = terms.groupBy("level", "other").agg(F.sum("amount")).toArrow()
+    level, other, amount = (column.to_numpy() for column in summed.columns)
+
+    known = np.unique(level)
+    system = np.zeros((len(known), len(known) + 1))
+    system[np.searchsorted(known, level), np.searchsorted(known, other)] = amount
+    effects = np.linalg.solve(system[:, :-1] + penalty * np.eye(len(known)), system[:, -1])
+    rows = list(zip(known.tolist(), effects.tolist()))
+    return literal_table(routes.sparkSession, rows, {"level": "bigint", "effect": "double"})

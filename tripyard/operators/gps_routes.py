@@ -14,14 +14,22 @@ from tripyard.functions import geo
 from tripyard.functions.measures import avg_delay, row_count
 from tripyard.functions.values import is_positive, present
 from tripyard.operators.relational import attach
-from tripyard.schemas import COORDINATES
+from tripyard.schemas import COORDINATES, TRIPS, conform
 from tripyard.scratch import materialize
 
 MIN_TRIPS = 5
 MIN_DAYS = 3
 
-# Given enough trips, every pair of places recurs. A route must also matter to its origin.
-MIN_SHARE_OF_ORIGIN = 0.01
+# Given enough trips, every pair of places recurs. A route must also matter to its origin: either
+# it has this share of the origin's trips, or this part of what the origin's median route has. The
+# second test holds however many destinations there are.
+SURE_SHARE_OF_ORIGIN = 0.01
+MIN_PART_OF_MEDIAN_ROUTE = 0.25
+
+# Shuttles stop within some tens of metres, so their cells are about 110 m wide. A handful of trips
+# can join two such places by chance.
+SHUTTLE_CELL_DECIMALS = 3
+MIN_SHUTTLE_TRIPS = 8
 
 ENDS = ("origin", "destination")
 
@@ -37,20 +45,25 @@ def infer_routes(
     trips: DataFrame,
     min_trips: int = MIN_TRIPS,
     min_days: int = MIN_DAYS,
-    min_share: float = MIN_SHARE_OF_ORIGIN,
+    decimals: int = geo.CELL_DECIMALS,
+    climbs: int = 1,
 ) -> InferredRoutes:
     """Find the routes of the trips that have positions but no route.
 
     A route's id is made from its two places, so it lasts as long as they do. Its length and
-    duration are medians, which wrong mileages do not distort.
+    duration are medians, which wrong mileages do not distort. Cells are degrees rounded to
+    `decimals`, and a cell's place lies up to `climbs` steps away.
     """
-    placed = _with_places(trips)
+    placed = _with_places(trips, decimals, climbs)
 
     def typical(column: str) -> Column:
         return F.percentile_approx(F.when(is_positive(column), F.col(column)), 0.5, 1_000)
 
     positions = ("origin_lat", "origin_lon", "destination_lat", "destination_lon")
     same_origin = Window.partitionBy("origin")
+    recurs = (F.col("trips") >= min_trips) & (F.col("service_days") >= min_days)
+    median_share = F.median(F.when(recurs, F.col("share_of_origin"))).over(same_origin)
+    enough = F.least(MIN_PART_OF_MEDIAN_ROUTE * median_share, F.lit(SURE_SHARE_OF_ORIGIN))
     routes = (
         placed.where(F.col("origin") != F.col("destination"))
         .groupBy(*ENDS)
@@ -63,8 +76,9 @@ def infer_routes(
             avg_delay(),
         )
         .withColumn("share_of_origin", F.col("trips") / F.sum("trips").over(same_origin))
-        .where((F.col("trips") >= min_trips) & (F.col("service_days") >= min_days))
-        .where(F.col("share_of_origin") >= min_share)
+        .withColumn("matters", F.col("share_of_origin") >= enough)
+        .where(recurs & F.col("matters"))
+        .drop("matters")
     )
     name = F.format_string("GPS %.3f,%.3f to %.3f,%.3f", *positions)
     route_id = F.format_string("gps-%d-%d", *ENDS)
@@ -76,21 +90,35 @@ def infer_routes(
     )
 
 
-def _with_places(trips: DataFrame) -> DataFrame:
+def shuttle_routes(rides: DataFrame) -> DataFrame:
+    """The regular routes of shared shuttles, whose ends may lie only a few streets apart.
+
+    Repeated rows count once. One-off hires and rides without a fix belong to no route.
+    """
+    dated = rides.distinct().withColumn("operating_day", F.col("start_ts").cast("date"))
+    found = infer_routes(
+        conform(dated, TRIPS), MIN_SHUTTLE_TRIPS, decimals=SHUTTLE_CELL_DECIMALS, climbs=2
+    )
+    return found.routes.drop("typical_duration_min", "avg_delay_min")
+
+
+def _with_places(trips: DataFrame, decimals: int, climbs: int) -> DataFrame:
     """Add `origin` and `destination`; both are null for a trip with a route or without a fix."""
     start, end = COORDINATES[:2], COORDINATES[2:]
     eligible = F.isnull("route_id") & geo.has_fix(*start) & geo.has_fix(*end)
-    placed = trips.withColumns(
-        {name: F.when(eligible, geo.cell_number(*point)) for name, point in zip(ENDS, (start, end))}
-    )
+    cells = (F.when(eligible, geo.cell_number(*point, decimals)) for point in (start, end))
+    placed = trips.withColumns(dict(zip(ENDS, cells)))
     visits = placed.select(F.explode(F.array(*ENDS)).alias("place")).where(present("place"))
     places = materialize(
         visits.groupBy("place")
         .count()
-        .withColumn("cell", F.explode(geo.surrounding_cells(F.col("place"))))
+        .withColumn("cell", F.explode(geo.surrounding_cells(F.col("place"), decimals)))
         .groupBy("cell")
         .agg(F.max_by("place", F.struct("count", "place")).alias("place"))
     )
+    for _ in range(climbs - 1):
+        onward = places.toDF("cell", "via").join(places.toDF("via", "place"), "via")
+        places = materialize(onward.select("cell", "place"))
     for name in ENDS:
         located = attach(placed, places.withColumnRenamed("cell", name), [name])
         placed = located.drop(name).withColumnRenamed("place", name)

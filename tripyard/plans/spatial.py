@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard import schemas
 from tripyard.operators import dashboard, gps_routes, spatial
 from tripyard.plans import sql_terms as sql
-from tripyard.sources.tables import stored_routes, stored_trips
+from tripyard.sources.tables import read_table, stored_routes, stored_trips
 
 
 def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,11 @@ def infer_gps_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return gps_routes.infer_routes(stored_trips(spark, data_dir)).routes
 
 
+def infer_shuttle_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regular routes that shared shuttles follow, which no table lists."""
+    return gps_routes.shuttle_routes(read_table(spark, data_dir, "shuttle_trips"))
+
+
 def route_performance_with_gps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route report, extended to the GPS trips that follow an inferred route."""
     inferred = gps_routes.infer_routes(stored_trips(spark, data_dir))
