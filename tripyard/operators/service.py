@@ -11,6 +11,7 @@ from tripyard.functions.measures import row_count
 from tripyard.functions.values import is_finite, present, without_nan
 from tripyard.operators.feeds import with_service_day
 from tripyard.operators.relational import with_lower_median
+from tripyard.scratch import materialize
 
 RUN = ("operating_day", "line_id", "trip_departure", "trip_arrival")
 CALL = (*RUN, "stop_id")
@@ -18,9 +19,14 @@ SEGMENT = ("from_stop_id", "to_stop_id")
 
 BUNCHING_SECONDS = 120
 
-# A call is on time from one minute before its usual time until five minutes after it.
+# A call is on time from one minute before it is due until five minutes after.
 EARLY_SECONDS, LATE_SECONDS = 60, 300
 
+# With fewer calls than this, a stop's usual riding time would mostly be the call's own.
+MIN_CALLS_TO_RATE = 3
+
+MAX_WAIT_SECONDS = 3600
+
 
 def calls(counts: DataFrame) -> DataFrame:
     """One row per fully identified call, with the lowest of each figure reported for it."""
@@ -135,31 +141,113 @@ def punctuality(
 ) -> DataFrame:
     """Per line: how many calls were early or late against the timetable that the feed implies.
 
-    The feed schedules only the start of a run, so a trip's `delay_min` grows along the line even
-    if the vehicle is on time. Here a stop is due at its median time since the start, among the
-    line's runs that start in the same hour of the day.
+    The feed schedules only the start of a run. A call is due that long after it as the line's runs
+    of the same hour usually ride from their first stop to this one, so a run that sets off late is
+    late all along. Calls with too few peers to tell the usual time are `unrated_calls`, and take
+    no part in the `on_time_rate`.
     """
-    stop, count = ("line_id", "stop_id"), F.col("count")
-    since_start = (F.col("departure") - F.col("trip_departure")).alias("seconds")
-    histogram = _timed_calls(counts).groupBy(*stop, _scheduled_hour(), since_start).count()
-    behind = F.col("seconds") - F.col("median")
+    departure, count = F.col("departure"), F.col("count")
+    first = F.min(F.struct(departure, "stop_id")).over(Window.partitionBy(*RUN))
+    peers = ["line_id", "first_stop_id", "stop_id", "hour"]
+    histogram = (
+        _timed_calls(counts)
+        .withColumn("first", first)
+        .groupBy(
+            "line_id",
+            F.col("first.stop_id").alias("first_stop_id"),
+            "stop_id",
+            _scheduled_hour(),
+            (departure - F.col("first.departure")).alias("riding"),
+            (departure - F.col("trip_departure")).alias("since_start"),
+        )
+        .count()
+        .withColumn("rated", F.sum(count).over(Window.partitionBy(*peers)) >= MIN_CALLS_TO_RATE)
+    )
+    behind = F.when(F.col("rated"), F.col("since_start") - F.col("median"))
 
     def calls_with(condition: Column) -> Column:
         return F.sum(F.when(condition, count).otherwise(0))
 
     on_time = calls_with(behind.between(-early_seconds, late_seconds))
     return (
-        with_lower_median(histogram, [*stop, "hour"], "seconds")
+        with_lower_median(histogram, peers, "riding")
         .groupBy("line_id")
         .agg(
             F.sum(count).alias("calls"),
             calls_with(behind < -early_seconds).alias("early_calls"),
             calls_with(behind > late_seconds).alias("late_calls"),
-            (on_time / F.sum(count)).alias("on_time_rate"),
+            calls_with(~F.col("rated")).alias("unrated_calls"),
+            F.try_divide(on_time, calls_with(F.col("rated"))).alias("on_time_rate"),
+        )
+    )
+
+
+def ridership(counts: DataFrame) -> DataFrame:
+    """Per line and stop: the people who board and alight, from the changes in the number on board.
+
+    A vehicle starts empty, and all leave at its last counted call. Riders who replace each other
+    at a stop are not seen. The window holds the calls of one run, so at most one row per stop.
+    """
+    on_board = F.col("passengers")
+    along_run = Window.partitionBy(*RUN).orderBy("departure", "stop_id")
+    rise = on_board - F.lag(on_board, 1, 0.0).over(along_run)
+    at_the_end = F.when(F.isnull(F.lead(on_board).over(along_run)), on_board).otherwise(0.0)
+    return (
+        calls(counts)
+        .where(present("departure") & is_finite(on_board) & (on_board >= 0))
+        .withColumn("boardings", F.greatest(rise, F.lit(0.0)))
+        .withColumn("alightings", F.greatest(F.lit(0.0), -rise) + at_the_end)
+        .groupBy("line_id", "stop_id")
+        .agg(
+            row_count("calls"),
+            *(F.sum(name).alias(name) for name in ("boardings", "alightings")),
+            F.avg(on_board).alias("avg_on_board"),
         )
     )
 
 
+def transfer_waits(counts: DataFrame, max_wait: int = MAX_WAIT_SECONDS) -> DataFrame:
+    """Per stop and pair of lines: how many arrivals have a connection, and the mean wait for it.
+
+    An arrival connects to the other line's first departure within `max_wait` seconds, also across
+    service days. Arrivals are never paired with all departures. Time is cut into slots of that
+    length. An arrival is copied once for each line that leaves in its slot or the next. A window
+    over one stop, line and slot finds the departure. Calls in the same second are counted first.
+    """
+
+    def moment(seconds: str) -> Column:
+        return (F.unix_date("operating_day").cast("bigint") * 86_400 + F.col(seconds)).alias("at")
+
+    stop_line, target = ["stop_id", "from_line_id"], ["stop_id", "to_line_id", "slot"]
+    known, slot = materialize(calls(counts)), F.floor(F.col("at") / max_wait)
+    arrivals = (
+        known.where(present("arrival"))
+        .groupBy("stop_id", F.col("line_id").alias("from_line_id"), moment("arrival"))
+        .count()
+        .withColumn("slot", slot)
+    )
+    departures = (
+        known.where(present("departure"))
+        .select("stop_id", F.col("line_id").alias("to_line_id"), moment("departure"))
+        .distinct()
+        .select("*", F.col("at").alias("leaves"), F.explode(F.array(slot - 1, slot)).alias("slot"))
+    )
+    backwards = Window.partitionBy(*target).orderBy(F.desc("at"), F.desc_nulls_last("leaves"))
+    connected = (
+        arrivals.join(departures.select(*target).distinct(), ["stop_id", "slot"])
+        .where("from_line_id <> to_line_id")
+        .unionByName(departures, allowMissingColumns=True)
+        .withColumn("seconds", F.min("leaves").over(backwards) - F.col("at"))
+        .where(present("count") & (F.col("seconds") <= max_wait))
+        .groupBy(*stop_line, "to_line_id")
+        .agg(F.sum("count").alias("connections"), _mean_seconds().alias("avg_wait_sec"))
+    )
+    totals = arrivals.groupBy(*stop_line).agg(F.sum("count").alias("arrivals"))
+    return connected.join(totals, stop_line).select(
+        *stop_line, "to_line_id", "arrivals", "connections", "avg_wait_sec"
+    )
+
+
 def dwell_times(counts: DataFrame) -> DataFrame:
     """Per stop: how long vehicles stand there. Calls that leave before they arrive are left out."""
     standing = (F.col("departure") - F.col("arrival")).alias("seconds")

@@ -90,24 +90,68 @@ WHERE from_stop_id IS NOT NULL GROUP BY from_stop_id, to_stop_id
 
 
 def line_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each line leaves its stops at the usual time, with riding time taken out."""
+    """How often each line leaves its stops early, late and on time, allowing for riding time."""
     return service.punctuality(_counts(spark, data_dir))
 
 
 LINE_PUNCTUALITY_SQL = f"""
 WITH timed AS (
-    SELECT *, departure - trip_departure AS taken, {_SCHEDULED_HOUR} AS hour
-    FROM ({CALLS_SQL}) WHERE departure IS NOT NULL)
-SELECT line_id, count(*) AS calls, {sql.count_if("taken < due - 60")} AS early_calls,
-    {sql.count_if("taken > due + 300")} AS late_calls,
-    1 - (early_calls + late_calls) / calls AS on_time_rate
-FROM timed
-JOIN (SELECT line_id, stop_id, hour, {_LOWER_MEDIAN} AS due FROM timed GROUP BY 1, 2, 3)
-    USING (line_id, stop_id, hour)
+    SELECT *, {_SCHEDULED_HOUR} AS hour, first(stop_id) OVER run AS first_stop,
+        departure - first(departure) OVER run AS taken
+    FROM ({CALLS_SQL}) WHERE departure IS NOT NULL
+    WINDOW run AS (PARTITION BY {_RUN} ORDER BY departure, stop_id)),
+usual AS (
+    SELECT line_id, first_stop, stop_id, hour, {_LOWER_MEDIAN} AS riding
+    FROM timed GROUP BY 1, 2, 3, 4 HAVING count(*) >= 3)
+SELECT line_id, count(*) AS calls,
+    {sql.count_if("departure < trip_departure + riding - 60")} AS early_calls,
+    {sql.count_if("departure > trip_departure + riding + 300")} AS late_calls,
+    calls - count(riding) AS unrated_calls,
+    1 - (early_calls + late_calls) / nullif(count(riding), 0) AS on_time_rate
+FROM timed LEFT JOIN usual USING (line_id, first_stop, stop_id, hour)
 GROUP BY line_id
 """
 
 
+def stop_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people board and leave each line at each stop."""
+    return service.ridership(_counts(spark, data_dir))
+
+
+STOP_RIDERSHIP_SQL = f"""
+SELECT line_id, stop_id, count(*) AS calls, sum(greatest(passengers - before, 0)) AS boardings,
+    sum(greatest(before - passengers, 0) + CASE WHEN ends THEN passengers ELSE 0 END) AS alightings,
+    avg(passengers) AS avg_on_board
+FROM (
+    SELECT *, lag(passengers, 1, 0) OVER run AS before, lead(stop_id) OVER run IS NULL AS ends
+    FROM ({CALLS_SQL}) WHERE departure IS NOT NULL AND isfinite(passengers) AND passengers >= 0
+    WINDOW run AS (PARTITION BY {_RUN} ORDER BY departure, stop_id))
+GROUP BY line_id, stop_id
+"""
+
+
+def transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how quickly passengers can change from one line to another at each stop."""
+    return service.transfer_waits(_counts(spark, data_dir))
+
+
+TRANSFER_WAITS_SQL = f"""
+WITH moments AS MATERIALIZED (
+    SELECT row_number() OVER () AS call_no, stop_id, line_id,
+        epoch(operating_day) + arrival AS comes, epoch(operating_day) + departure AS goes,
+        count(arrival) OVER (PARTITION BY stop_id, line_id) AS arrivals
+    FROM ({CALLS_SQL}))
+SELECT stop_id, from_line_id, to_line_id, arrivals, count(*) AS connections,
+    avg(waited) AS avg_wait_sec
+FROM (
+    SELECT a.call_no, stop_id, a.line_id AS from_line_id, b.line_id AS to_line_id, a.arrivals,
+        min(b.goes - a.comes) AS waited
+    FROM moments a JOIN moments b USING (stop_id)
+    WHERE a.line_id <> b.line_id AND b.goes BETWEEN a.comes AND a.comes + 3600 GROUP BY ALL)
+GROUP BY ALL
+"""
+
+
 def stop_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long vehicles stand at each stop, to tell slow boarding from slow roads."""
     return service.dwell_times(_counts(spark, data_dir))
