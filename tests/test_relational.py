@@ -57,6 +57,19 @@ def test_queries_agree_when_lookups_are_large(spark, awkward_dir, name):
     assert_matches_sql(query.run(spark, awkward_dir), awkward_dir, query.sql)
 
 
+def test_a_hot_key_is_split_when_it_meets_its_own_aggregate(spark):
+    facts = spark.range(60_000, numPartitions=6).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with support.settings(spark, small_limits):
+        joined = relational.join_back(facts, facts.groupBy("key").count(), "key")
+        assert "skew=true" in executed_plan(joined)
+
+
 def test_size_check_counts_the_text(spark):
     lookup = frame(spark, KEYED, [{"key": 1, "label": "x" * 1_000}])
     with support.settings(spark, {relational.BROADCAST_BYTES_SETTING: "500"}):

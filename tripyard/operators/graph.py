@@ -7,6 +7,7 @@ shared scratch folder, so plans stay short and a lost executor costs at most one
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.operators.relational import join_back
 from tripyard.scratch import materialize
 
 HOPS_PER_PASS = 8
@@ -79,8 +80,5 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     both_ways = F.explode(F.create_map("tail", "head", "head", "tail")).alias("node", "near")
     lowest = links.select(both_ways).groupBy("node").agg(F.min_by("near", rank("near")))
     lower = F.when(rank("near") < rank("far"), F.col("near")).otherwise(F.col("far"))
-    return (
-        lowest.toDF("node", "near")
-        .join(lowest.toDF("near", "far"), "near")
-        .select("node", lower.alias("group"))
-    )
+    two_steps = join_back(lowest.toDF("node", "near"), lowest.toDF("near", "far"), "near")
+    return two_steps.select("node", lower.alias("group"))

@@ -77,18 +77,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return sum(size or 0 for size in sizes) <= limit
 
 
-def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def attach(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], costly_facts: bool = False
+) -> DataFrame:
     """Left-join a lookup that has at most one row per key.
 
     The lookup is measured first, so materialize one that is costly to compute. A small lookup is
     broadcast. With a large one, the facts of the most frequent keys and those with a null key
     stay where they are and meet a broadcast of just their entries; only the evenly spread rest
-    is shuffled. That takes three scans of the facts.
+    is shuffled. That takes three scans of the facts, so `costly_facts` are not searched for hot
+    keys. Their rows with a null key go round the join, and adaptive execution splits the rest.
     """
     keys = list(keys)
     columns = [f"`{name}`" for name in dict.fromkeys(facts.columns + lookup.columns)]
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, "left").selectExpr(*columns)
+    if costly_facts:
+        joined = facts.where(present(*keys)).join(lookup.hint("merge"), keys, "left")
+        return joined.unionByName(facts.where(~present(*keys)), True).selectExpr(*columns)
 
     probe = facts.where(present(*keys)).select(*keys).sample(HOT_KEY_PROBE, seed=0)
     sizes = probe.groupBy(*keys).agg(F.count("*").alias("_hot_rows"))
@@ -101,6 +107,16 @@ def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFram
     return in_place.unionByName(shuffled).selectExpr(*columns)
 
 
+def join_back(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows to an aggregate of their key in a way that lets Spark split a hot key over tasks.
+
+    Adaptive execution splits a join only if both sides come straight from a shuffle. Coalescing
+    makes Spark forget how the aggregate is partitioned, so that it gets a shuffle of its own.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.join(summary.coalesce(max(tasks, 2)), key)
+
+
 def having_key(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that match one of the distinct rows of `wanted`: a semi-join built on `attach`."""
     marked = attach(rows, wanted.withColumn("_wanted", F.lit(True)), wanted.columns)

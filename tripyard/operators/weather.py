@@ -130,7 +130,7 @@ def with_looked_up_weather(
     A trip without an entry has null weather, or the stand-in for its hour with `fall_back`.
     """
     entries = weather.select(*BUCKET, *CONDITION)
-    matched = attach(with_bucket(trips.drop(*CONDITION)), entries, BUCKET)
+    matched = attach(with_bucket(trips.drop(*CONDITION)), entries, BUCKET, costly_facts=True)
     matched = matched.withColumn("from_cache", F.isnotnull("weather_main"))
     if fall_back:
         matched = matched.withColumns(rules.known_or_hour_rule(F.col("hour")))
