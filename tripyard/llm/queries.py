@@ -29,7 +29,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeats(docs, window=35)
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"\s\s+|[\x09-\x0D]", " ")
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 SUBSTRING_DEDUP_SQL = r"""
@@ -88,7 +88,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        "hit_spans",
     )
 
 

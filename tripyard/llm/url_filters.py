@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm.frames import Input, row_key, shuffle_partitions
+from tripyard.operators.relational import join_back
 from tripyard.scratch import materialize
 
 _URL = r"://([^/?#]*)([^?#]*)"
@@ -124,7 +125,7 @@ def _stacks(intervals: DataFrame) -> DataFrame:
         F.col("key").alias("inner"), F.left("key", "length").alias("key")
     )
     return (
-        prefixes.join(intervals, "key")
+        join_back(prefixes, intervals, "key")
         .groupBy("inner")
         .agg(F.sort_array(F.collect_list(F.struct("key", "value"))).alias("stack"))
         .withColumnRenamed("inner", "key")
