@@ -1,10 +1,14 @@
 """From raw documents to training shards: detoxify, deduplicate, decontaminate, mix and shard."""
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.llm import stages
 from tripyard.llm.queries import corpus_table
+from tripyard.llm.sharding import write_shards
 from tripyard.scratch import scratch_folder, scratch_scope
+from tripyard.session import build_session
 
 STAGES = [
     ("toxicity", stages.remove_toxic),
@@ -29,3 +33,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             kept.write.parquet(path)
         docs = spark.read.schema(kept.schema).parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("out", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session("corpus pipeline"), args.data), args.out)
