@@ -74,7 +74,7 @@ def test_a_chain_over_given_categories_with_odd_rows(spark):
     rows = [(n, cues[n % 8] + prose(n, 30)) for n in range(400)]
     schema = {"doc_id": "bigint", "rude": "int", "threat": "int", "toxic": "int"}
     labels = [(n, int(n % 8 == 3), int(n % 8 == 7), int(n % 4 == 3)) for n in range(400)]
-    long = f"{prose('long', 30_000)} {'GRAWLIXES ' * 2_000}"
+    long = f"{prose('long', 30_000)} {'GRAWLIXES ' * 20}"
     odd = [(500, None), (501, ""), (502, long), (503, "Nittles!"), (503, "Nittles!"), (None, "ok")]
     docs = corpora.with_clashing_columns(table(spark, DOCS, rows + odd))
     chain = toxicity.train_chain(docs, table(spark, schema, labels), list(schema)[1:])

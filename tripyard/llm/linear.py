@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripyard.llm.frames import Input
 
 MAX_STEPS = 300
+MIN_GAIN = 1e-6
 REMEMBERED_STEPS = 10
 BIAS_PENALTY = 0.01
 
@@ -127,7 +128,7 @@ def _minimise(loss_and_slope, point: np.ndarray) -> np.ndarray:
             if new_loss <= loss + 1e-4 * (slope @ move):
                 break
             move = move / 2
-        if loss - new_loss <= 1e-7 * (1 + loss) or move @ (new_slope - slope) <= 0:
+        if loss - new_loss <= MIN_GAIN * (1 + loss) or move @ (new_slope - slope) <= 0:
             break
         history.append((move, new_slope - slope))
         point, loss, slope = point + move, new_loss, new_slope

@@ -5,6 +5,7 @@ the categories before it. In training those probabilities are predicted out of f
 model learns how far an earlier one can be trusted on texts that it has never seen.
 """
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.llm.arrays import HashSet, changes, lists, owners, pieces, whole
+from tripyard.llm.arrays import HashSet, bounds_of, changes, lists, owners, pieces, ranges, whole
 from tripyard.llm.frames import Input, spread
 from tripyard.llm.linear import Logistic, Sparse, fit_logistic, labelled_sample, sigmoid
 from tripyard.llm.words import NORMALISED, Words
@@ -25,6 +26,9 @@ STEM_BYTES = (4, 5, 6, 7)
 # A term that makes up one in this many words of a text has half of its full effect.
 HALF_EFFECT_WORDS = 200
 
+# A long text is also judged in passages of about this many words, so that it cannot dilute abuse.
+PASSAGE_WORDS = 500
+
 # A term is used if it multiplies a category's odds by more than this, by so many standard errors.
 MIN_ODDS_RATIO = 2
 MIN_EVIDENCE = 2.0
@@ -123,8 +127,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add `p_<category>` for each category, and `is_toxic`: any of them is above `threshold`.
 
-    Whole texts are read, each row on its own and without a shuffle. A null or wordless text has
-    probability 0 throughout.
+    A probability is the highest of the whole text's and its passages'. Each row is judged on its
+    own, without a shuffle. A null or wordless text has probability 0 throughout.
     """
     names = [f"p_{category}" for category in chain.categories]
 
@@ -132,10 +136,7 @@ def score_toxicity(
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         terms = HashSet(chain.terms)
         for texts in batches:
-            chances = []
-            for piece in pieces(texts):
-                words = Words(texts[piece], NORMALISED)
-                chances.append(chain.predict(_features(words, terms)) * (words.counts > 0)[:, None])
+            chances = [_chances(Words(texts[at], NORMALISED), chain, terms) for at in pieces(texts)]
             yield lists(np.concatenate(chances).ravel(), np.arange(len(texts) + 1) * len(names))
 
     given = Input(docs)
@@ -155,8 +156,8 @@ def drop_toxic(
 
 def _with_kinds(labels: Column, text: Column, kinds: Mapping[str, Sequence[str]]) -> Column:
     is_positive = F.element_at(labels, -1) == 1
-    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
-    uses = [is_positive & F.arrays_overlap(words, F.lit(list(cues))) for cues in kinds.values()]
+    patterns = (rf"(?iU)\b({'|'.join(map(re.escape, cues))})\b" for cues in kinds.values())
+    uses = [is_positive & text.rlike(pattern) for pattern in patterns]
     flags = F.array(*uses, is_positive & ~F.array_max(F.array(*uses)))
     return F.concat(flags.cast("array<int>"), labels)
 
@@ -232,16 +233,36 @@ def _distinct_terms(texts: pa.Array) -> pa.ListArray:
     return lists(known[term].view(np.int64), np.searchsorted(text, np.arange(len(texts) + 1)))
 
 
-def _features(words: Words, terms: HashSet) -> Sparse:
-    """For each text and known term a value that rises from 0 towards 1 with the term's density."""
-    width, cells = len(terms.members), []
+def _known_terms(words: Words, terms: HashSet) -> tuple[np.ndarray, np.ndarray]:
+    """The word number and the term number of every occurrence of a known term."""
+    occurrences = []
     for places, hashes in _terms(words):
         found, slots = terms.find(hashes)
-        cells.append(words.text_of(places[found]) * width + slots)
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    text, term = np.divmod(cells, max(width, 1))
-    values = counts / (counts + words.counts[text] / HALF_EFFECT_WORDS)
-    return Sparse(text, term, values, (len(words.counts), width))
+        occurrences.append((places[found], slots))
+    return tuple(map(np.concatenate, zip(*occurrences)))
+
+
+def _features(places: np.ndarray, terms: np.ndarray, lengths: np.ndarray, n_terms: int) -> Sparse:
+    """For each stretch of words and each term, a value that rises towards 1 with its density."""
+    stretch = np.searchsorted(np.cumsum(lengths), places, side="right")
+    cells, counts = np.unique(stretch * n_terms + terms, return_counts=True)
+    stretch, term = np.divmod(cells, max(n_terms, 1))
+    values = counts / (counts + lengths[stretch] / HALF_EFFECT_WORDS)
+    return Sparse(stretch, term, values, (len(lengths), n_terms))
+
+
+def _chances(words: Words, chain: Chain, terms: HashSet) -> np.ndarray:
+    """The highest probabilities among each text and its passages, which are of even length."""
+    n_passages = np.maximum(words.counts // PASSAGE_WORDS, 1)
+    text = owners(n_passages)
+    passage_lengths = (words.counts[text] + ranges(0, n_passages)) // n_passages[text]
+    found = _known_terms(words, terms)
+    of_texts, of_passages = (
+        chain.predict(_features(*found, lengths, len(chain.terms)))
+        for lengths in (words.counts, passage_lengths)
+    )
+    worst = np.maximum.reduceat(of_passages, bounds_of(n_passages)[:-1])
+    return np.maximum(of_texts, worst) * (words.counts > 0)[:, None]
 
 
 def _feature_lists(text: Column, terms: np.ndarray) -> Column:
@@ -249,7 +270,8 @@ def _feature_lists(text: Column, terms: np.ndarray) -> Column:
     def feature_lists(texts: pa.Array) -> pa.Array:
         known, found = HashSet(terms), []
         for piece in pieces(texts):
-            matrix = _features(Words(texts[piece], NORMALISED), known)
+            words = Words(texts[piece], NORMALISED)
+            matrix = _features(*_known_terms(words, known), words.counts, len(terms))
             fields = [matrix.columns.astype(np.int32), matrix.values]
             bounds = np.searchsorted(matrix.rows, np.arange(matrix.shape[0] + 1))
             found.append(lists(pa.StructArray.from_arrays(fields, ["term", "value"]), bounds))
