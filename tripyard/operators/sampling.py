@@ -42,9 +42,10 @@ def first_trips(trips: DataFrame, limit: int) -> DataFrame:
     """The `limit` rows that come first by trip id and then by the other columns, in no order."""
     if limit == 0:
         return trips.limit(0)
-    cut, trip_id = _cuts(trips, F.lit(limit)).first(), F.col("trip_id")
-    if cut is None or cut.group_rows == limit:
+    # Counting stored trips reads no column, so a table within the limit is not scanned for this.
+    if trips.count() <= limit:
         return trips
+    cut, trip_id = _cuts(trips, F.lit(limit)).first(), F.col("trip_id")
     if cut.cut_slice is None:
         below, within = trip_id.isNotNull(), trip_id.isNull()
     else:
