@@ -23,6 +23,7 @@ from tripyard.llm.arrays import GOLDEN, bounds_of, changes, lists, mix, pieces,
 from tripyard.llm.frames import Input, byte_count, row_key, spread
 from tripyard.llm.words import CASELESS, RollingHash, Words
 from tripyard.operators.graph import connected_groups
+from tripyard.operators.relational import join_back
 from tripyard.scratch import materialize
 
 ROW_OVERHEAD_BYTES = 512
@@ -99,13 +100,14 @@ def _with_groups(given: Input, doc_id: Column, text: Column, method: MinHash) ->
         .select("digest", "id", "one.*", F.monotonically_increasing_id().alias("node"))
     )
     members = materialize(_bucket_members(sets))
-    candidates = materialize(sets.join(members.select("node").distinct(), "node"))
-    texts = candidates.join(keyed.select("row", text.alias("text")), "row")
-    texts = materialize(texts.dropDuplicates(["row"]).select("node", "weight", "halves", "text"))
+    candidates = sets.join(members.select("node").distinct(), "node")
+    texts = candidates.join(keyed.select("row", text.alias("text")), "row").dropDuplicates(["row"])
+    texts = materialize(texts.select("node", "id", "weight", "halves", "text"))
 
-    labelled = candidates.join(_confirmed_groups(members, texts, method), "node")
+    labelled = texts.select("node", "id").join(_confirmed_groups(members, texts, method), "node")
     lowest = labelled.groupBy("label").agg(F.min("id").alias("lowest"))
-    components = sets.join(labelled.join(lowest, "label").select("node", "lowest"), "node", "left")
+    linked = join_back(labelled, lowest, "label").select("node", "lowest")
+    components = sets.join(linked, "node", "left")
     components = components.select("digest", F.coalesce("lowest", "id").alias("lowest"))
     verdicts = sketches.select("row", "n_shingles", "digest").join(components, "digest", "left")
     verdicts = verdicts.groupBy("row").agg(
@@ -124,7 +126,7 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     halves = sets.select("node", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
     entries = (
-        halves.join(shared, "half")
+        join_back(halves, shared, "half")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list("half")).alias("halves"))
         .select("node", "halves", F.posexplode("halves").alias("place", "second"))
@@ -168,7 +170,7 @@ def _confirmed_groups(members: DataFrame, texts: DataFrame, method: MinHash) ->
         .agg(F.max(F.struct("count", "label")).alias("main"), F.count("*").alias("groups"))
         .where("groups > 1")
     )
-    unsettled = labelled.join(divided, "bucket")
+    unsettled = join_back(labelled, divided, "bucket")
     is_stray = (F.col("label") != F.col("main.label")).alias("is_stray")
     unsettled = materialize(unsettled.select(*members.columns, is_stray))
     return labels if unsettled.isEmpty() else merge(labels, unsettled, unsettled.where("is_stray"))
@@ -187,7 +189,8 @@ def _tiles(
     parts = F.ceil(F.sum("weight") / tile_bytes).cast("int").alias("parts")
     homes = hosts.groupBy("node").agg(F.min("pivot").alias("home")).join(weights, "node")
     block = F.xxhash64("home", spread(F.col("parts"), "node")).alias("block")
-    seats = materialize(homes.join(homes.groupBy("home").agg(parts), "home").select("node", block))
+    seats = join_back(homes, homes.groupBy("home").agg(parts), "home").select("node", block)
+    seats = materialize(seats)
 
     doors = hosts.join(seats, "node").select("bucket", "block").distinct()
     visits = guests.join(doors, "bucket").select("node", "block").distinct()
@@ -201,7 +204,7 @@ def _tiles(
         F.array(spread(F.col("parts"), "node", "block"))
     )
     return (
-        roles.join(shifts, "block")
+        join_back(roles, shifts, "block")
         .join(payload, "node")
         .select("block", F.explode(attended).alias("shift"), "is_host", "label", "halves", "text")
     )
