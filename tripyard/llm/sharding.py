@@ -20,7 +20,7 @@ from tripyard.scratch import materialize
 ROW_OVERHEAD_BYTES = 16
 DEMANDS = ("size", "n_tokens", "n_rows")
 TIER_RATIO = 8
-LANE_GROUPS_PER_SHARD = 256
+LANE_GROUPS_PER_SHARD = 64
 PIECES_PER_SHARD = 8
 ROWS_PER_RUN = 200_000
 
