@@ -17,8 +17,9 @@ from tripyard.llm.frames import Input, word_count
 from tripyard.operators.relational import attach, with_computed
 from tripyard.scratch import materialize
 
-# An epoch's order is cut into 2 ** STRETCH_BITS stretches, and only one of them is ever sorted.
-STRETCH_BITS = 12
+# The end of a leaf's prefix is narrowed down by so many leading bits of the draws, step by step.
+# Only the last stretch, one in 65,536 of the leaf's rows, is ever sorted.
+STRETCH_BITS = (8, 16)
 
 
 @dataclass(frozen=True)
@@ -162,7 +163,6 @@ def _share_out(nodes: DataFrame) -> DataFrame:
 def _last_draws(rows: DataFrame, recipe: Recipe) -> DataFrame:
     """For each leaf, the draw at which its unfinished epoch reaches the `rest` of the budget."""
     rows = rows.withColumn("draw", _draw(recipe, "full_epochs"))
-    rows = rows.withColumn("stretch", F.shiftright("draw", 64 - STRETCH_BITS))
 
     def crossing(steps: DataFrame, order: str) -> DataFrame:
         steps = steps.groupBy("path", "rest", order).agg(F.sum("n_tokens").alias("n_tokens"))
@@ -170,6 +170,8 @@ def _last_draws(rows: DataFrame, recipe: Recipe) -> DataFrame:
         steps = steps.withColumn("rest", F.col("rest") - through + F.col("n_tokens"))
         return steps.where("rest BETWEEN 1 AND n_tokens").select("path", order, "rest")
 
-    stretches = materialize(crossing(rows, "stretch"))
-    within = attach(rows.drop("rest"), stretches, ["path", "stretch"]).where("rest > 0")
-    return crossing(within, "draw").select("path", F.col("draw").alias("last_draw"))
+    for bits in STRETCH_BITS:
+        rows = rows.withColumn("stretch", F.shiftright("draw", 64 - bits))
+        stretches = materialize(crossing(rows, "stretch"))
+        rows = attach(rows.drop("rest"), stretches, ["path", "stretch"]).where("rest > 0")
+    return crossing(rows, "draw").select("path", F.col("draw").alias("last_draw"))
