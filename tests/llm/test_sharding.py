@@ -48,6 +48,11 @@ def test_bytes_tokens_and_rows_are_level_and_copies_stay_together(spark):
     assert rows_of(shuffled) == rows_of(sharded)
 
 
+def test_a_realistic_corpus_is_level_in_all_three(spark, large_dir):
+    sharded = assign_shards(spark.read.parquet(f"{large_dir}/documents.parquet"), 40)
+    assert (np.array(unevenness(sharded)) < [0.015, 0.04, 0.04]).all()
+
+
 def test_only_a_group_larger_than_a_shard_is_divided(spark):
     rows = [(n, prose("hot" if n % 3 == 0 else n // 3, 20)) for n in range(3_000)]
     sharded = assign_shards(table(spark, DOCS, rows), 10)

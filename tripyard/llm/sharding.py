@@ -1,9 +1,12 @@
 """Sharding by vector bin packing, with the dot product rule of Panigrahy et al. (2011).
 
 A group of equal texts asks for bytes, tokens and rows, each as a share of the corpus. Groups are
-placed from the largest down, each in the shard whose free capacity has the highest dot product with
-that demand. To do this in parallel, groups of similar size form a *tier*. A tier is dealt into
-*lanes* of bounded length, and each lane fills its due part of what earlier tiers left free.
+placed in order of their largest share, each in the shard whose free capacity has the highest dot
+product with that demand. Short texts thus tie on their one row and come in mixed lengths, which
+lets the rule level rows and bytes together.
+
+To do this in parallel, groups of similar size form a *tier*. From the largest down, a tier is dealt
+into *lanes* of bounded length, and each lane fills its due part of what earlier tiers left free.
 """
 
 import math
@@ -19,6 +22,10 @@ from tripyard.scratch import materialize
 
 ROW_OVERHEAD_BYTES = 16
 DEMANDS = ("size", "n_tokens", "n_rows")
+
+# How much each demand counts in the dot product.
+DEMAND_WEIGHTS = np.array([4, 1, 1])
+
 TIER_RATIO = 8
 LANE_GROUPS_PER_SHARD = 64
 PIECES_PER_SHARD = 8
@@ -86,7 +93,8 @@ def pack_lane(demands: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     free, shards = capacity.copy(), np.empty(len(demands), np.int32)
     for place, demand in enumerate(demands):
         fits = free[:, 0] >= demand[0]
-        appeal = np.where(fits, free @ demand, -np.inf) if fits.any() else free[:, 0]
+        products = free @ (DEMAND_WEIGHTS * demand)
+        appeal = np.where(fits, products, -np.inf) if fits.any() else free[:, 0]
         shards[place] = appeal.argmax()
         free[shards[place]] -= demand
     return shards
@@ -121,11 +129,11 @@ def _place(groups: DataFrame, totals: np.ndarray, n_shards: int) -> DataFrame:
 
 def _lane_packer(totals: np.ndarray, free: np.ndarray, tier_demand: np.ndarray):
     def pack(lane: pa.Table) -> pa.Table:
-        order = [("size", "descending"), ("group", "ascending"), ("piece", "ascending")]
-        lane = lane.drop_columns("lane").sort_by(order)
+        lane = lane.drop_columns("lane").sort_by([("group", "ascending"), ("piece", "ascending")])
         demands = np.column_stack([lane[name].to_numpy() for name in DEMANDS])
-        shards = pack_lane(demands / totals, free * (demands.sum(axis=0) / tier_demand))
-        return lane.append_column("shard", pa.array(shards))
+        order = np.argsort(-(demands / totals).max(axis=1), kind="stable")
+        shards = pack_lane(demands[order] / totals, free * (demands.sum(axis=0) / tier_demand))
+        return lane.take(order).append_column("shard", pa.array(shards))
 
     return pack
 
