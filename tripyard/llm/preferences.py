@@ -80,7 +80,7 @@ def format_preferences(
     alike = F.zip_with(
         *SIDES, lambda a, b: a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"])
     )
-    pairs = materialize(pairs.withColumn("fork", F.array_position(alike, False).cast("int")))
+    pairs = pairs.withColumn("fork", F.array_position(alike, False).cast("int"))
     forked = pairs.where("is_cut AND fork > 0")
     forks = forked.groupBy("conversation").agg(F.min("part").alias("at"))
     shared = (
