@@ -4,10 +4,11 @@ from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripyard.files import OwnFolder
 from tripyard.llm import stages
 from tripyard.llm.queries import corpus_table
 from tripyard.llm.sharding import write_shards
-from tripyard.scratch import scratch_folder, scratch_scope
+from tripyard.scratch import scratch_scope, shared_folder
 from tripyard.session import build_session
 
 STAGES = [
@@ -23,15 +24,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return them with their shards and slots.
 
     Each stage's result is written to the shared scratch folder and read again by the next, so a
-    lost executor costs one stage at most. A stage's own working tables go as soon as it is done.
+    lost executor costs one stage at most. What a stage read and worked on goes once it is done.
     """
-    docs = corpus_table(spark, sf_dir, "documents")
+    docs, last_folder = corpus_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        path = f"{scratch_folder(spark, name)}/documents"
+        folder = OwnFolder(spark, shared_folder(spark), f"tripyard-{name}-")
+        folder.create_until_exit()
         with scratch_scope():
             kept = stage(spark, docs, sf_dir)
-            kept.write.parquet(path)
-        docs = spark.read.schema(kept.schema).parquet(path)
+            kept.write.parquet(f"{folder.path}/documents")
+        if last_folder:
+            last_folder.remove()
+        docs = spark.read.schema(kept.schema).parquet(f"{folder.path}/documents")
+        last_folder = folder
     return docs
 
 
