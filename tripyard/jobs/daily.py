@@ -90,8 +90,8 @@ class Journal:
         for number in range(1, ATTEMPTS):
             try:
                 return self._try(Attempt(name, number), work)
-            except Exception as error:
-                logger.warning("Next try at %s in %g s: %r", name, self.retry_delay_sec, error)
+            except Exception:
+                logger.exception("Stage %s failed; next try in %g s", name, self.retry_delay_sec)
                 time.sleep(self.retry_delay_sec)
         return self._try(Attempt(name, ATTEMPTS), work)
 

@@ -86,7 +86,7 @@ def attach(
     broadcast. With a large one, the facts of the most frequent keys and those with a null key
     stay where they are and meet a broadcast of just their entries; only the evenly spread rest
     is shuffled. That takes three scans of the facts, so `costly_facts` are not searched for hot
-    keys. Their rows with a null key go round the join, and adaptive execution splits the rest.
+    keys. Their rows with a null key bypass the join, and adaptive execution splits the rest.
     """
     keys = list(keys)
     columns = [f"`{name}`" for name in dict.fromkeys(facts.columns + lookup.columns)]
