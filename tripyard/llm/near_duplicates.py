@@ -181,23 +181,21 @@ def _tiles(
 ) -> DataFrame:
     """Deal out texts so that every guest meets all hosts of its buckets in some (block, shift).
 
-    Hosts with the same lowest pivot tend to share buckets, so they sit together, in as many blocks
-    as their size calls for. A guest travels once to each block, however many buckets lead there,
-    and a block with many guests receives them in several shifts.
+    A host's *home* is its lowest pivot's lowest pivot. Hosts of one home tend to share buckets,
+    so they sit together, in as many blocks as their size calls for. A block with many guests
+    receives them in several shifts.
     """
     weights = weights.select("node", "weight")
     parts = F.ceil(F.sum("weight") / tile_bytes).cast("int").alias("parts")
-    homes = hosts.groupBy("node").agg(F.min("pivot").alias("home")).join(weights, "node")
-    block = F.xxhash64("home", spread(F.col("parts"), "node")).alias("block")
-    seats = join_back(homes, homes.groupBy("home").agg(parts), "home").select("node", block)
-    seats = materialize(seats)
-
-    doors = hosts.join(seats, "node").select("bucket", "block").distinct()
-    visits = guests.join(doors, "bucket").select("node", "block").distinct()
-    visits = materialize(visits.join(weights, "node"))
+    lowest = hosts.groupBy("node").agg(F.min("pivot").alias("pivot"))
+    homes = join_back(lowest, lowest.toDF("pivot", "home"), "pivot").join(weights, "node")
+    seats = join_back(homes, homes.groupBy("home").agg(parts), "home")
+    part = spread(F.col("parts"), "node").alias("part")
+    seats = materialize(seats.select("node", "home", "parts", part))
+    visits = materialize(_visits(hosts.join(seats, "node"), guests).join(weights, "node"))
     shifts = visits.groupBy("block").agg(parts)
 
-    roles = seats.withColumn("is_host", F.lit(True)).unionByName(
+    roles = seats.select("node", _block(), F.lit(True).alias("is_host")).unionByName(
         visits.select("node", "block", F.lit(False).alias("is_host"))
     )
     attended = F.when(F.col("is_host"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
@@ -210,6 +208,25 @@ def _tiles(
     )
 
 
+def _visits(seated_hosts: DataFrame, guests: DataFrame) -> DataFrame:
+    """Each guest `node` once with every `block` that seats a host of one of its buckets.
+
+    A bucket that reaches most blocks of a home leads to the home as a whole. A guest is thus
+    multiplied by a large home's blocks once, not once for each of its hundreds of buckets.
+    """
+    place, part = ("home", "parts", "part"), F.col("part")
+    reached = seated_hosts.select("bucket", *place).distinct()
+    is_minor = 2 * F.count("*").over(Window.partitionBy("bucket", "home")) <= F.col("parts")
+    doors = reached.withColumn("part", F.when(is_minor, part)).distinct()
+    calls = guests.join(doors, "bucket").select("node", *place).distinct()
+    parts = F.when(part.isNull(), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(part))
+    return calls.withColumn("part", F.explode(parts)).select("node", _block()).distinct()
+
+
+def _block() -> Column:
+    return F.xxhash64("home", "part").alias("block")
+
+
 def _links(tile: pa.Table, method: MinHash) -> pa.Table:
     """Compare guests with the hosts that are their candidates and not yet in their group."""
     shingles, bounds = _shingle_sets(tile["text"], method.shingle_words)
