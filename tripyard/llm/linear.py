@@ -56,17 +56,18 @@ class Sparse:
 
     def beside(self, dense: np.ndarray) -> "Sparse":
         """This matrix with the columns of a dense one on its right."""
-        rows, columns = np.indices(dense.shape).reshape(2, dense.size)
+        rows, columns = np.indices(dense.shape, np.int32).reshape(2, dense.size)
         return Sparse(
             np.concatenate([self.rows, rows]),
             np.concatenate([self.columns, columns + self.shape[1]]),
-            np.concatenate([self.values, dense.ravel()]),
+            np.concatenate([self.values, dense.ravel()], dtype=self.dtype),
             (self.shape[0], self.shape[1] + dense.shape[1]),
         )
 
     def scaled(self, factors: np.ndarray) -> "Sparse":
         """This matrix with each column multiplied by its factor."""
-        used = factors[self.columns] != 0
+        factors = factors.astype(self.dtype)
+        used = (factors != 0)[self.columns]
         columns = self.columns[used]
         return Sparse(self.rows[used], columns, self.values[used] * factors[columns], self.shape)
 

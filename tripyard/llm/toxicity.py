@@ -100,7 +100,7 @@ def train_chain(
     table = sample.select("labels", "fold", _feature_lists(F.col("text"), terms)).toArrow()
     labelled, fold, cells = map(whole, table.columns)
     columns, values = (field.to_numpy() for field in cells.flatten().flatten())
-    rows = owners(cells.value_lengths().to_numpy())
+    rows = owners(cells.value_lengths().to_numpy()).astype(np.int32)
     features = Sparse(rows, columns, values, (len(table), len(terms)))
     targets = labelled.flatten().to_numpy().reshape(len(table), len(categories))
     models, _ = fit_chain(features, targets, fold.to_numpy(), rates)
@@ -115,9 +115,9 @@ def fit_chain(
     for target, rate in zip(targets.T, rates):
         unseen, inputs = np.empty(len(target)), features.beside(earlier)
         for held_out in (fold == number for number in np.unique(fold)):
-            model = _fit_link(features, earlier, target, rate, ~held_out)
+            model = _fit_link(features, inputs, target, rate, ~held_out)
             unseen[held_out] = sigmoid(model.log_odds(inputs))[held_out]
-        models.append(_fit_link(features, earlier, target, rate, np.ones(len(target), bool)))
+        models.append(_fit_link(features, inputs, target, rate, np.ones(len(target), bool)))
         earlier = np.column_stack([earlier, unseen])
     return tuple(models), earlier
 
@@ -204,15 +204,16 @@ def _telling_terms(sample: DataFrame, rates: Sequence[float], max_terms: int) ->
 
 
 def _fit_link(
-    features: Sparse, earlier: np.ndarray, target: np.ndarray, rate: float, used: np.ndarray
+    features: Sparse, inputs: Sparse, target: np.ndarray, rate: float, used: np.ndarray
 ) -> Logistic:
     """One model on the `used` rows. A term's weight is freer the more one-sided the term is."""
     texts = np.bincount(features.columns, used[features.rows], features.shape[1])
-    positives = np.bincount(features.columns, (used * target)[features.rows], features.shape[1])
+    positives = np.bincount(features.columns, (used & (target > 0))[features.rows], len(texts))
     odds_ratio = (positives + rate) * (1.001 - rate) / ((texts - positives + 1) * (rate + 0.001))
     telling = _evidence(texts, positives, rate) >= MIN_EVIDENCE
-    scale = np.append(telling * np.log(odds_ratio.clip(min=1)), np.ones(earlier.shape[1]))
-    model = fit_logistic(features.beside(earlier).scaled(scale), target, PENALTY, used)
+    scale = np.ones(inputs.shape[1])
+    scale[: features.shape[1]] = telling * np.log(odds_ratio.clip(min=1))
+    model = fit_logistic(inputs.scaled(scale), target, PENALTY, used)
     return Logistic(model.weights * scale, model.bias)
 
 
@@ -266,13 +267,13 @@ def _chances(words: Words, chain: Chain, terms: HashSet) -> np.ndarray:
 
 
 def _feature_lists(text: Column, terms: np.ndarray) -> Column:
-    @F.arrow_udf("array<struct<term: int, value: double>>")
+    @F.arrow_udf("array<struct<term: int, value: float>>")
     def feature_lists(texts: pa.Array) -> pa.Array:
         known, found = HashSet(terms), []
         for piece in pieces(texts):
             words = Words(texts[piece], NORMALISED)
             matrix = _features(*_known_terms(words, known), words.counts, len(terms))
-            fields = [matrix.columns.astype(np.int32), matrix.values]
+            fields = [matrix.columns.astype(np.int32), matrix.values.astype(np.float32)]
             bounds = np.searchsorted(matrix.rows, np.arange(matrix.shape[0] + 1))
             found.append(lists(pa.StructArray.from_arrays(fields, ["term", "value"]), bounds))
         return pa.concat_arrays(found)
