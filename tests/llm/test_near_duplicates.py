@@ -38,12 +38,13 @@ def edited(text: str, seed: int, n_edits: int) -> str:
     return " ".join(words)
 
 
-def test_a_large_family_with_outliers_over_many_tiles(spark):
+@pytest.mark.parametrize("tile_bytes", [30_000, 2_000], ids=["one wing", "several wings"])
+def test_a_large_family_with_outliers_over_many_tiles(spark, tile_bytes):
     base = prose("base", 100)
     texts = [edited(base, seed, seed % 13) for seed in range(260)]
     texts += [f"{prose('footer', 30)} {prose(seed, 2 + seed % 9)}" for seed in range(60)]
     rows = list(zip(random.Random(1).sample(range(10_000), len(texts)), texts))
-    found = near_duplicate_groups(table(spark, DOCS, rows), MinHash(2, tile_bytes=30_000))
+    found = near_duplicate_groups(table(spark, DOCS, rows), MinHash(2, tile_bytes=tile_bytes))
     expected = all_pairs_groups(rows, 2)
     assert rows_of(found, *RESULT) == expected
     assert 20 < sum(kept for *_, kept in expected) < 250

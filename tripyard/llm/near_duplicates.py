@@ -27,6 +27,7 @@ from tripyard.operators.relational import join_back
 from tripyard.scratch import materialize
 
 ROW_OVERHEAD_BYTES = 512
+DOORS_PER_WING = 64
 
 
 @dataclass(frozen=True)
@@ -149,9 +150,13 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
 
 def _confirmed_groups(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     """A `label` for each candidate `node`, the same for nodes that confirmed links connect."""
+    weights = texts.select("node", "weight")
 
     def merge(labels: DataFrame, hosts: DataFrame, guests: DataFrame) -> DataFrame:
-        tiles = _tiles(hosts, guests, texts.join(labels, "node"), texts, method.tile_bytes)
+        guests = materialize(guests.join(weights, "node"))
+        if guests.isEmpty():
+            return labels
+        tiles = _tiles(hosts, guests, texts.join(labels, "node"), method.tile_bytes)
         links = tiles.groupBy("block", "shift").applyInArrow(
             lambda tile: _links(tile, method), "tail bigint, head bigint"
         )
@@ -159,72 +164,84 @@ def _confirmed_groups(members: DataFrame, texts: DataFrame, method: MinHash) ->
         merged = labels.join(groups, "label", "left")
         return materialize(merged.select("node", F.coalesce("merged", "label").alias("label")))
 
+    # At first each pivot is a block of its own, however many buckets it stands for.
+    calls = members.select("node", F.col("pivot").alias("block")).distinct()
     labels = texts.select("node", F.col("node").alias("label"))
-    labels = merge(labels, members.where("node = pivot"), members.where("node != pivot"))
+    labels = merge(labels, calls.where("node = block"), calls.where("node != block"))
 
-    labelled = members.join(labels, "node")
+    seats = materialize(_seats(members, weights, method.tile_bytes).join(labels, "node"))
+    seated = materialize(members.drop("pivot").join(seats, "node"))
+    return merge(labels, seats.select("node", _block()), _stray_visits(seated))
+
+
+def _seats(members: DataFrame, weights: DataFrame, tile_bytes: int) -> DataFrame:
+    """The block in which each `node` is a host, given as a `wing` and a `door` in that wing.
+
+    A node's *home* is its lowest pivot's lowest pivot. Nodes of one home tend to share buckets,
+    so they sit together, in as many blocks as their size calls for.
+    """
+    lowest = members.groupBy("node").agg(F.min("pivot").alias("pivot"))
+    homes = join_back(lowest, lowest.toDF("pivot", "home"), "pivot").join(weights, "node")
+    part = spread(F.col("parts"), "node")
+    return join_back(homes, homes.groupBy("home").agg(_parts(tile_bytes)), "home").select(
+        "node",
+        F.xxhash64("home", F.floor(part / DOORS_PER_WING)).alias("wing"),
+        (part % DOORS_PER_WING).alias("door"),
+    )
+
+
+def _stray_visits(seated: DataFrame) -> DataFrame:
+    """Each `node` outside a bucket's main group, once with every `block` that seats a member.
+
+    The doors of a wing are the bits of one number. A stray thus gathers those of its hundreds of
+    buckets before it is multiplied by them, and a large bucket is reduced ahead of the shuffle.
+    """
     divided = (
-        labelled.groupBy("bucket", "label")
+        seated.groupBy("bucket", "label")
         .count()
         .groupBy("bucket")
         .agg(F.max(F.struct("count", "label")).alias("main"), F.count("*").alias("groups"))
         .where("groups > 1")
+        .select("bucket", F.col("main.label").alias("main"))
+    )
+    doors = seated.groupBy("bucket", "wing").agg(F.expr("bit_or(shiftleft(1L, door)) AS doors"))
+    doors = join_back(doors, divided, "bucket")
+    every_door = F.sequence(F.lit(0), F.lit(DOORS_PER_WING - 1))
+    reached = F.filter(every_door, lambda door: F.getbit("doors", door) == 1)
+    return (
+        join_back(seated.select("bucket", "node", "label"), doors, "bucket")
+        .where("label != main")
+        .groupBy("node", "wing")
+        .agg(F.bit_or("doors").alias("doors"))
+        .withColumn("door", F.explode(reached))
+        .select("node", _block())
     )
-    unsettled = join_back(labelled, divided, "bucket")
-    is_stray = (F.col("label") != F.col("main.label")).alias("is_stray")
-    unsettled = materialize(unsettled.select(*members.columns, is_stray))
-    return labels if unsettled.isEmpty() else merge(labels, unsettled, unsettled.where("is_stray"))
 
 
-def _tiles(
-    hosts: DataFrame, guests: DataFrame, payload: DataFrame, weights: DataFrame, tile_bytes: int
-) -> DataFrame:
-    """Deal out texts so that every guest meets all hosts of its buckets in some (block, shift).
+def _tiles(hosts: DataFrame, guests: DataFrame, payload: DataFrame, tile_bytes: int) -> DataFrame:
+    """Deal out texts so that every guest meets all hosts of its `block` in some `shift`.
 
-    A host's *home* is its lowest pivot's lowest pivot. Hosts of one home tend to share buckets,
-    so they sit together, in as many blocks as their size calls for. A block with many guests
-    receives them in several shifts.
+    A block with many guests receives them in several shifts, and one without any is left out.
     """
-    weights = weights.select("node", "weight")
-    parts = F.ceil(F.sum("weight") / tile_bytes).cast("int").alias("parts")
-    lowest = hosts.groupBy("node").agg(F.min("pivot").alias("pivot"))
-    homes = join_back(lowest, lowest.toDF("pivot", "home"), "pivot").join(weights, "node")
-    seats = join_back(homes, homes.groupBy("home").agg(parts), "home")
-    part = spread(F.col("parts"), "node").alias("part")
-    seats = materialize(seats.select("node", "home", "parts", part))
-    visits = materialize(_visits(hosts.join(seats, "node"), guests).join(weights, "node"))
-    shifts = visits.groupBy("block").agg(parts)
-
-    roles = seats.select("node", _block(), F.lit(True).alias("is_host")).unionByName(
-        visits.select("node", "block", F.lit(False).alias("is_host"))
+    roles = hosts.withColumn("is_host", F.lit(True)).unionByName(
+        guests.select("node", "block", F.lit(False).alias("is_host"))
     )
     attended = F.when(F.col("is_host"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
         F.array(spread(F.col("parts"), "node", "block"))
     )
     return (
-        join_back(roles, shifts, "block")
+        join_back(roles, guests.groupBy("block").agg(_parts(tile_bytes)), "block")
         .join(payload, "node")
         .select("block", F.explode(attended).alias("shift"), "is_host", "label", "halves", "text")
     )
 
 
-def _visits(seated_hosts: DataFrame, guests: DataFrame) -> DataFrame:
-    """Each guest `node` once with every `block` that seats a host of one of its buckets.
-
-    A bucket that reaches most blocks of a home leads to the home as a whole. A guest is thus
-    multiplied by a large home's blocks once, not once for each of its hundreds of buckets.
-    """
-    place, part = ("home", "parts", "part"), F.col("part")
-    reached = seated_hosts.select("bucket", *place).distinct()
-    is_minor = 2 * F.count("*").over(Window.partitionBy("bucket", "home")) <= F.col("parts")
-    doors = reached.withColumn("part", F.when(is_minor, part)).distinct()
-    calls = guests.join(doors, "bucket").select("node", *place).distinct()
-    parts = F.when(part.isNull(), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(part))
-    return calls.withColumn("part", F.explode(parts)).select("node", _block()).distinct()
+def _parts(tile_bytes: int) -> Column:
+    return F.ceil(F.sum("weight") / tile_bytes).cast("int").alias("parts")
 
 
 def _block() -> Column:
-    return F.xxhash64("home", "part").alias("block")
+    return F.xxhash64("wing", "door").alias("block")
 
 
 def _links(tile: pa.Table, method: MinHash) -> pa.Table:
