@@ -8,7 +8,7 @@ share a table key are candidates, and a candidate is linked only if the full shi
 Candidate pairs are never listed. Texts travel to *tiles* of bounded size, where guests are compared
 with hosts, and a tile reports only which groups it has joined. First each bucket's members visit
 one of them, which joins a family of close copies at linear cost however large it is. Then the
-members still outside their bucket's main group visit all the others, so that no link is lost.
+members still outside their bucket's main group meet all the others, so that no link is lost.
 """
 
 from dataclasses import dataclass
@@ -169,48 +169,56 @@ def _confirmed_groups(members: DataFrame, texts: DataFrame, method: MinHash) ->
     labels = texts.select("node", F.col("node").alias("label"))
     labels = merge(labels, calls.where("node = block"), calls.where("node != block"))
 
-    seats = materialize(_seats(members, weights, method.tile_bytes).join(labels, "node"))
+    seats = materialize(_seats(members, labels, weights, method.tile_bytes))
     seated = materialize(members.drop("pivot").join(seats, "node"))
     return merge(labels, seats.select("node", _block()), _stray_visits(seated))
 
 
-def _seats(members: DataFrame, weights: DataFrame, tile_bytes: int) -> DataFrame:
-    """The block in which each `node` is a host, given as a `wing` and a `door` in that wing.
+def _seats(members: DataFrame, labels: DataFrame, weights: DataFrame, tile_bytes: int) -> DataFrame:
+    """Add to `labels` the block in which each node is a host: a `wing` and a `door` in that wing.
 
-    A node's *home* is its lowest pivot's lowest pivot. Nodes of one home tend to share buckets,
-    so they sit together, in as many blocks as their size calls for.
+    A group's `home` is the lowest pivot within two steps of its nodes. Groups of one home tend to
+    share buckets, so they sit together, in as many blocks as their `home_bytes` call for.
     """
     lowest = members.groupBy("node").agg(F.min("pivot").alias("pivot"))
-    homes = join_back(lowest, lowest.toDF("pivot", "home"), "pivot").join(weights, "node")
+    groups = (
+        join_back(lowest, lowest.toDF("pivot", "home"), "pivot")
+        .join(labels.join(weights, "node"), "node")
+        .groupBy("label")
+        .agg(F.min("home").alias("home"), F.sum("weight").alias("weight"))
+    )
+    sizes = groups.groupBy("home").agg(_parts(tile_bytes), F.sum("weight").alias("home_bytes"))
     part = spread(F.col("parts"), "node")
-    return join_back(homes, homes.groupBy("home").agg(_parts(tile_bytes)), "home").select(
-        "node",
+    return join_back(labels, join_back(groups, sizes, "home"), "label").select(
+        *labels.columns,
+        "home",
+        "home_bytes",
         F.xxhash64("home", F.floor(part / DOORS_PER_WING)).alias("wing"),
         (part % DOORS_PER_WING).alias("door"),
     )
 
 
 def _stray_visits(seated: DataFrame) -> DataFrame:
-    """Each `node` outside a bucket's main group, once with every `block` that seats a member.
+    """Each `node` outside a bucket's main group, once with every `block` that it has to visit.
 
+    Such a stray visits the bucket's main group, and two strays meet in the larger of their homes.
     The doors of a wing are the bits of one number. A stray thus gathers those of its hundreds of
     buckets before it is multiplied by them, and a large bucket is reduced ahead of the shuffle.
     """
     divided = (
-        seated.groupBy("bucket", "label")
+        seated.groupBy("bucket", "label", "home")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "label")).alias("main"), F.count("*").alias("groups"))
+        .agg(F.max(F.struct("count", "label", "home")).alias("main"), F.count("*").alias("groups"))
         .where("groups > 1")
-        .select("bucket", F.col("main.label").alias("main"))
     )
-    doors = seated.groupBy("bucket", "wing").agg(F.expr("bit_or(shiftleft(1L, door)) AS doors"))
-    doors = join_back(doors, divided, "bucket")
+    wings = seated.groupBy("bucket", "home", "wing", F.col("home_bytes").alias("host_bytes"))
+    doors = join_back(wings.agg(F.expr("bit_or(shiftleft(1L, door)) AS doors")), divided, "bucket")
     every_door = F.sequence(F.lit(0), F.lit(DOORS_PER_WING - 1))
     reached = F.filter(every_door, lambda door: F.getbit("doors", door) == 1)
     return (
-        join_back(seated.select("bucket", "node", "label"), doors, "bucket")
-        .where("label != main")
+        join_back(seated.select("bucket", "node", "label", "home_bytes"), doors, "bucket")
+        .where("label != main.label AND (home = main.home OR host_bytes >= home_bytes)")
         .groupBy("node", "wing")
         .agg(F.bit_or("doors").alias("doors"))
         .withColumn("door", F.explode(reached))
