@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import awkward_rows
 from tests.support import write_data_folder
@@ -30,6 +31,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def writes(monkeypatch) -> dict[str, str]:
+    """The physical plan of every Parquet folder that is written, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path, *arguments, **options):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 def _given_tables(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)

@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm import corpora
 from tests.llm.corpora import DOCS, fold, prose, table, words_of
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of
 from tripyard.llm import queries
 from tripyard.llm.near_duplicates import MinHash, drop_near_duplicates, near_duplicate_groups
 
@@ -89,6 +89,12 @@ def test_null_short_long_and_repeated_rows(spark):
     corpora.assert_clashing_columns_kept(kept.collect())
 
 
+def test_no_working_table_is_broadcast(spark, writes):
+    rows = [(seed, edited(prose("base", 100), seed, seed % 13)) for seed in range(26)]
+    last = executed_plan(near_duplicate_groups(table(spark, DOCS, rows), MinHash(2)))
+    assert not [plan for plan in (*writes.values(), last) if "BroadcastExchange" in plan]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(table(spark, DOCS, [])).collect() == []
 

@@ -9,6 +9,8 @@ Candidate pairs are never listed. Texts travel to *tiles* of bounded size, where
 with hosts, and a tile reports only which groups it has joined. First each bucket's members visit
 one of them, which joins a family of close copies at linear cost however large it is. Then the
 members still outside their bucket's main group meet all the others, so that no link is lost.
+
+Every working table grows with the corpus, so all joins are merge joins and nothing is broadcast.
 """
 
 from dataclasses import dataclass
@@ -24,7 +26,7 @@ from tripyard.llm.frames import Input, byte_count, row_key, spread
 from tripyard.llm.words import CASELESS, RollingHash, Words
 from tripyard.operators.graph import connected_groups
 from tripyard.operators.relational import join_back
-from tripyard.scratch import materialize
+from tripyard.scratch import materialize_large
 
 ROW_OVERHEAD_BYTES = 512
 DOORS_PER_WING = 64
@@ -93,19 +95,20 @@ def _with_groups(given: Input, doc_id: Column, text: Column, method: MinHash) ->
     keyed = given.rows.withColumn("row", row_key(doc_id, text))
     weight = (byte_count(text) + ROW_OVERHEAD_BYTES).alias("weight")
     sketches = keyed.select("row", weight, _sketch(text, method).alias("sketch"))
-    sketches = materialize(sketches.select("row", "weight", "sketch.*"))
-    sets = materialize(
+    sketches = materialize_large(sketches.select("row", "weight", "sketch.*"))
+    sets = materialize_large(
         sketches.where("n_shingles > 0")
         .groupBy("digest")
         .agg(F.min(F.struct("row", "weight", "halves")).alias("one"), F.min("row.id").alias("id"))
         .select("digest", "id", "one.*", F.monotonically_increasing_id().alias("node"))
     )
-    members = materialize(_bucket_members(sets))
-    candidates = sets.join(members.select("node").distinct(), "node")
+    members = materialize_large(_bucket_members(sets))
+    candidates = sets.join(members.select("node").distinct(), "node").hint("merge")
     texts = candidates.join(keyed.select("row", text.alias("text")), "row").dropDuplicates(["row"])
-    texts = materialize(texts.select("node", "id", "weight", "halves", "text"))
+    texts = materialize_large(texts.select("node", "id", "weight", "halves", "text"))
 
     labelled = texts.select("node", "id").join(_confirmed_groups(members, texts, method), "node")
+    labelled = materialize_large(labelled)
     lowest = labelled.groupBy("label").agg(F.min("id").alias("lowest"))
     linked = join_back(labelled, lowest, "label").select("node", "lowest")
     components = sets.join(linked, "node", "left")
@@ -115,6 +118,7 @@ def _with_groups(given: Input, doc_id: Column, text: Column, method: MinHash) ->
         F.min("n_shingles").alias("n_shingles"),
         F.min(F.coalesce("lowest", "row.id")).alias("component_id"),
     )
+    verdicts = materialize_large(verdicts)
     return keyed.join(verdicts, "row").withColumn("kept", doc_id.eqNullSafe(F.col("component_id")))
 
 
@@ -145,7 +149,7 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
         .groupBy("pivot", "size", "roster")
         .agg(F.min("bucket").alias("bucket"))
     )
-    return entries.join(buckets.select("bucket", "pivot"), "bucket")
+    return entries.join(buckets.select("bucket", "pivot").hint("merge"), "bucket")
 
 
 def _confirmed_groups(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
@@ -153,7 +157,7 @@ def _confirmed_groups(members: DataFrame, texts: DataFrame, method: MinHash) ->
     weights = texts.select("node", "weight")
 
     def merge(labels: DataFrame, hosts: DataFrame, guests: DataFrame) -> DataFrame:
-        guests = materialize(guests.join(weights, "node"))
+        guests = materialize_large(guests.join(weights, "node"))
         if guests.isEmpty():
             return labels
         tiles = _tiles(hosts, guests, texts.join(labels, "node"), method.tile_bytes)
@@ -162,15 +166,15 @@ def _confirmed_groups(members: DataFrame, texts: DataFrame, method: MinHash) ->
         )
         groups = connected_groups(links).toDF("label", "merged")
         merged = labels.join(groups, "label", "left")
-        return materialize(merged.select("node", F.coalesce("merged", "label").alias("label")))
+        return materialize_large(merged.select("node", F.coalesce("merged", "label").alias("label")))
 
     # At first each pivot is a block of its own, however many buckets it stands for.
     calls = members.select("node", F.col("pivot").alias("block")).distinct()
     labels = texts.select("node", F.col("node").alias("label"))
     labels = merge(labels, calls.where("node = block"), calls.where("node != block"))
 
-    seats = materialize(_seats(members, labels, weights, method.tile_bytes))
-    seated = materialize(members.drop("pivot").join(seats, "node"))
+    seats = materialize_large(_seats(members, labels, weights, method.tile_bytes))
+    seated = materialize_large(members.drop("pivot").join(seats, "node"))
     return merge(labels, seats.select("node", _block()), _stray_visits(seated))
 
 
@@ -181,9 +185,9 @@ def _seats(members: DataFrame, labels: DataFrame, weights: DataFrame, tile_bytes
     share buckets, so they sit together, in as many blocks as their `home_bytes` call for.
     """
     lowest = members.groupBy("node").agg(F.min("pivot").alias("pivot"))
-    groups = (
+    groups = materialize_large(
         join_back(lowest, lowest.toDF("pivot", "home"), "pivot")
-        .join(labels.join(weights, "node"), "node")
+        .join(labels.join(weights, "node").hint("merge"), "node")
         .groupBy("label")
         .agg(F.min("home").alias("home"), F.sum("weight").alias("weight"))
     )
@@ -239,7 +243,7 @@ def _tiles(hosts: DataFrame, guests: DataFrame, payload: DataFrame, tile_bytes:
     )
     return (
         join_back(roles, guests.groupBy("block").agg(_parts(tile_bytes)), "block")
-        .join(payload, "node")
+        .join(payload.hint("merge"), "node")
         .select("block", F.explode(attended).alias("shift"), "is_host", "label", "halves", "text")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.operators.relational import join_back
-from tripyard.scratch import materialize
+from tripyard.scratch import materialize, materialize_large
 
 HOPS_PER_PASS = 8
 
@@ -21,14 +21,14 @@ def connected_groups(links: DataFrame) -> DataFrame:
     size (after Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
-    remaining = materialize(_distinct_links(links))
+    remaining = materialize_large(_distinct_links(links))
     while not merges or not remaining.isEmpty():
-        merged = materialize(_merge_targets(remaining, seed=len(merges)))
+        merged = materialize_large(_merge_targets(remaining, seed=len(merges)))
         merges.append(merged)
         for end in ("tail", "head"):
             renamed = remaining.join(merged.withColumnRenamed("node", end), end)
             remaining = renamed.drop(end).withColumnRenamed("group", end)
-        remaining = materialize(_distinct_links(remaining))
+        remaining = materialize_large(_distinct_links(remaining))
 
     groups = merges.pop()
     for earlier in reversed(merges):
