@@ -37,15 +37,17 @@ def publish(
     new_trips: DataFrame,
     routes: DataFrame | None = None,
     on_written: Callable[[str], None] = log_written,
+    by_day: bool = False,
 ) -> None:
     """Replace all three tables, or none of them if anything breaks.
 
     The summary, and the routes unless they are given, are derived from the written trips, so
     the feeds are not processed again. `on_written` hears of each table before it is published.
+    Trips that come grouped `by_day`, as cleaning leaves them, are not shuffled again.
     """
     with warehouse.change() as change:
         change.create(TRIPS, ROUTES, SUMMARY)
-        written = change.replace(TRIPS.name, new_trips)
+        written = change.replace(TRIPS.name, new_trips, by_day=by_day)
         on_written(TRIPS.name)
         change.replace(ROUTES.name, marts.routes_of(written) if routes is None else routes)
         on_written(ROUTES.name)

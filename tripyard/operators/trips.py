@@ -1,13 +1,17 @@
 """From normalised feeds to the trip table: cleaning, deduplication and peak hours."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard import schemas
+from tripyard.functions import travel
 from tripyard.functions.measures import row_count
 from tripyard.functions.values import present
+from tripyard.operators.feeds import TRIP_KEY
+from tripyard.operators.lots import DayLots
 from tripyard.operators.relational import ascending, first_per_key, union_all
 from tripyard.operators.weather import with_looked_up_weather, with_stand_in_weather
 
@@ -19,21 +23,47 @@ def has_possible_duration() -> Column:
     return F.coalesce(F.col("duration_min") >= 0, F.lit(True))
 
 
-def clean(*feeds: DataFrame, through: str | None = None) -> DataFrame:
+def clean(*feeds: DataFrame, through: str | None = None, one_day_per_id: bool = False) -> DataFrame:
     """Combine normalised feeds, drop impossible durations and keep one row per trip id.
 
     The row kept is the first by all other columns in turn, so reruns agree. Later columns thus
     never affect earlier ones, and a caller that needs only those `through` a given column can
-    leave the rest unparsed and out of the shuffle.
+    leave the rest unparsed and out of the shuffle. `per_trip` says how the rows travel.
     """
-    if not feeds:
-        raise ValueError("At least one feed is needed")
     columns = list(schemas.FEED_TRIPS)
     if through is not None:
         columns = columns[: columns.index(through) + 1]
-    possible = union_all(feeds).where(has_possible_duration()).selectExpr(*columns)
     order = ascending(name for name in columns if name != "trip_id")
-    return first_per_key(possible, ["trip_id"], order)
+    return per_trip(feeds, columns, partial(first_per_key, order=order), one_day_per_id)
+
+
+def per_trip(
+    feeds: Sequence[DataFrame],
+    columns: Sequence[str],
+    per_key: Callable[[DataFrame, list[str]], DataFrame],
+    one_day_per_id: bool = False,
+) -> DataFrame:
+    """Reduce the `columns` of the rows with a possible duration by trip id, as `DayLots` does.
+
+    If all feeds carry their `TRIP_KEY`, it travels in place of the id and is hashed afterwards:
+    keys compress well and hashes not at all. Then the result is grouped by day, as it also is if
+    the caller knows that the rows have `one_day_per_id`.
+    """
+    if not feeds:
+        raise ValueError("At least one feed is needed")
+    has_keys = all(TRIP_KEY in feed.columns for feed in feeds)
+    trip_id = F.col("trip_id")
+    if has_keys:
+        feeds = [feed.withColumn("trip_id", F.col(TRIP_KEY)) for feed in feeds]
+    rows = union_all(feed.drop(TRIP_KEY) for feed in feeds)
+    day = F.col("operating_day") if has_keys or one_day_per_id else F.lit(None)
+    lots = DayLots(rows, ["trip_id"], day, kin=travel.key_run(trip_id))
+    possible = rows.where(has_possible_duration()).selectExpr(*columns)
+    if not has_keys:
+        return lots.reduce(possible, per_key, day)
+    # Keys leave nulls out, so rows of different days can share one. Only the key may place a row.
+    reduced = lots.reduce(possible, per_key, travel.key_day(trip_id))
+    return reduced.withColumn("trip_id", travel.trip_id(trip_id))
 
 
 def peak_hours(
@@ -66,7 +96,7 @@ def complete(cleaned: DataFrame, weather: DataFrame | None = None) -> DataFrame:
     """The full trip table: cleaned trips with weather, a delay cause and a peak-hour flag.
 
     Without a `weather` table every trip gets the stand-in weather of its hour. Counting hours
-    reuses the shuffle of `clean`, so the feeds are read and parsed only once.
+    reuses the shuffle of `clean`, so the feeds are not read again for it.
     """
     if weather is None:
         explained = with_stand_in_weather(cleaned)

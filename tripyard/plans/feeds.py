@@ -134,11 +134,13 @@ SELECT * EXCLUDE (received_at) FROM ({RECEIVED_PASSENGER_TRIPS_SQL})
 
 
 def normalized_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """All three feeds in the trip layout, by name."""
+    """All three feeds in the trip layout and with their keys, by name."""
+    keep = [feeds.TRIP_KEY]
+    counts = read_table(spark, data_dir, "passenger_counts")
     return {
-        "dated": normalize_dated_trips(spark, data_dir),
-        "undated": normalize_undated_trips(spark, data_dir),
-        "passenger": normalize_passenger_trips(spark, data_dir),
+        "dated": feeds.normalize_dated(read_table(spark, data_dir, "gps_dated"), keep),
+        "undated": feeds.normalize_undated(read_table(spark, data_dir, "gps_undated"), keep),
+        "passenger": feeds.normalize_passengers(counts, keep),
     }
 
 
