@@ -48,6 +48,19 @@ def test_an_upsert_replaces_ids_even_if_their_day_changes(spark, warehouse):
     assert folders_of(warehouse, TRIPS.name, JANUARY) == january
 
 
+def test_an_upsert_writes_its_batch_once_and_straight_into_the_table(spark, warehouse, writes):
+    rows = [trip("c", None), trip("ab" * 32, None), trip("AB" * 32, FEBRUARY)]
+    merged = loads.upsert_trips(warehouse, frame(spark, schemas.TRIPS, rows[:2]))
+    written = [spark.read.parquet(path) for path in writes if "/data/trips/" in path]
+    assert sorted(part.count() for part in written) == [2, 3]
+    assert rows_of(merged.where("merge_action = 'updated'"), "trip_id") == [("c",)]
+    merged = loads.upsert_trips(warehouse, frame(spark, schemas.TRIPS, rows[1:]))
+    assert rows_of(merged.where("merge_action <> 'kept'"), "trip_id", "merge_action") == [
+        ("AB" * 32, "inserted"),
+        ("ab" * 32, "updated"),
+    ]
+
+
 def test_derived_tables_follow_an_upsert_and_keep_given_route_names(spark, warehouse):
     named = frame(spark, schemas.ROUTES, [{"route_id": "7", "route_name": "Ring"}])
     with warehouse.change() as change:

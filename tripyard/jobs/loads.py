@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tripyard import schemas
 from tripyard.functions.measures import avg_delay, row_count, total_passengers
+from tripyard.functions.travel import packed_id
 from tripyard.operators import feeds, trips, weather
-from tripyard.operators.relational import attach, having_key
+from tripyard.operators.relational import attach
 from tripyard.scratch import materialize, scratch_scope
 from tripyard.sources.tables import TRIPS
 from tripyard.sources.warehouse import Change, Table, Warehouse, by_period
@@ -29,27 +30,37 @@ def append_parquet(warehouse: Warehouse, table: Table, parquet_path: str) -> Non
         change.append(table.name, batch)
 
 
-def upsert_trips(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+def upsert_trips(warehouse: Warehouse, batch: DataFrame, by_day: bool = False) -> DataFrame:
     """Merge a batch with one row per trip id into the trips; it replaces all rows with its ids.
 
-    Only partitions that hold such an id are rewritten. Returns the published table with each
-    row's `merge_action`: "updated", "inserted" or "kept".
+    The batch is written once, straight into the table, and without a shuffle if it comes grouped
+    `by_day`. Stored rows are rewritten only in partitions that hold one of its ids. Returns the
+    published table with each row's `merge_action`: "updated", "inserted" or "kept".
     """
+    name, action = TRIPS.name, "merge_action"
     with scratch_scope(), warehouse.change() as change:
         change.create(TRIPS)
-        batch = materialize(batch)
-        replaced = materialize(
-            having_key(change.read(TRIPS.name), batch.select("trip_id"))
-            .select("trip_id", "operating_day")
-            .distinct()
-        )
-        touched = change.partitions_of(TRIPS.name, replaced)
-        updates = replaced.select("trip_id", F.lit("updated").alias("merge_action")).distinct()
-        stored = attach(change.read(TRIPS.name, touched), updates, ["trip_id"])
-        kept = stored.where(F.isnull("merge_action")).fillna({"merge_action": "kept"})
-        arriving = attach(batch, updates, ["trip_id"]).fillna({"merge_action": "inserted"})
-        merged = kept.unionByName(arriving)
-        return _rewrite(change, TRIPS.name, touched, merged, "merge_action", elsewhere="kept")
+        before = change.so_far()
+        arrived = change.append(name, batch, by_day=by_day)
+        shared = materialize(_shared_ids(before.read(name), arrived))
+        touched = change.partitions_of(name, shared)
+        updated = change.partitions_of(name, shared.selectExpr("new_day AS operating_day"))
+        replaced = shared.select("trip_id", F.lit(True).alias("replaced")).distinct()
+        stored = before.read(name, touched)
+        change.withdraw(name, before.folders(name, touched))
+        kept = before.read(name, before.partitions(name) - touched)
+        if touched:
+            others = attach(stored, replaced, ["trip_id"]).where(F.isnull("replaced"))
+            kept = kept.unionByName(change.append(name, others))
+
+    known = stored.select("trip_id", F.lit("updated").alias(action)).distinct()
+    mixed = change.rows_within(name, arrived, updated).join(known.hint("merge"), "trip_id", "left")
+    new = change.rows_within(name, arrived, change.partitions(name) - updated)
+    return (
+        kept.withColumn(action, F.lit("kept"))
+        .unionByName(new.withColumn(action, F.lit("inserted")))
+        .unionByName(mixed.fillna({action: "inserted"}))
+    )
 
 
 def backfill_weather(warehouse: Warehouse, cache: DataFrame) -> DataFrame:
@@ -92,6 +103,14 @@ def apply_passenger_delivery(warehouse: Warehouse, counts: DataFrame) -> DataFra
         return _rewrite(change, COUNTED_SUMMARY.name, days, summary, "refreshed", elsewhere=False)
 
 
+def _shared_ids(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Each `trip_id` of both tables, with its stored `operating_day` and the batch's `new_day`."""
+    packed = F.struct(*(part.alias(name) for name, part in packed_id(F.col("trip_id")).items()))
+    old = stored.select("trip_id", "operating_day").dropna(subset="trip_id")
+    new = batch.select(packed.alias("packed"), F.col("operating_day").alias("new_day"))
+    return old.join(new.hint("merge"), packed == F.col("packed")).drop("packed").distinct()
+
+
 def _rewrite(
     change: Change, name: str, touched: set[str], rows: DataFrame, flag: str, elsewhere: object
 ) -> DataFrame:

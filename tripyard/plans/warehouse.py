@@ -43,7 +43,8 @@ APPEND_LOAD_SQL = f"SELECT * FROM stored_trips UNION ALL ({feeds.UNIFY_TRIPS_SQL
 
 def upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trips after merging in the trips of the feeds by id, with each row's fate."""
-    return loads.upsert_trips(_working_copy(spark, data_dir), feeds.unify_trips(spark, data_dir))
+    batch = feeds.unify_trips(spark, data_dir)
+    return loads.upsert_trips(_working_copy(spark, data_dir), batch, by_day=True)
 
 
 UPSERT_TRIPS_SQL = f"""
