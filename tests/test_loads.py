@@ -91,6 +91,16 @@ def test_a_backfill_fills_only_missing_weather_and_only_once(spark, warehouse):
     assert (warehouse.version(), folders_of(warehouse, TRIPS.name, JANUARY)) == (version, january)
 
 
+def test_ids_are_shuffled_packed_and_stored_unchanged(spark, tmp_path, writes):
+    ids = ["0123456789abcdef" * 4, "AB" * 32, "ab" * 32 + "\n", "abc", "", "é", None]
+    batch = write_parquet(tmp_path / "batch.parquet", schemas.TRIPS, [trip(i, MARCH) for i in ids])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    loads.append_parquet(warehouse, TRIPS, batch)
+    [plan] = writes.values()
+    assert "unhex(trip_id" in plan.split("Exchange")[-1]
+    assert rows_of(warehouse.read(TRIPS.name)) == rows_of(spark.read.parquet(batch))
+
+
 def test_appending_a_data_set_of_another_shape_is_refused(spark, tmp_path):
     routes = write_parquet(tmp_path / "routes.parquet", schemas.ROUTES, [{"route_id": "1"}])
     with pytest.raises(ValueError, match="trip_id"):

@@ -10,7 +10,7 @@ from tripyard.plans import feeds, reports
 from tripyard.plans import sql_terms as sql
 from tripyard.scratch import scratch_folder, scratch_scope
 from tripyard.sources.tables import TRIPS, read_table, stored_trips, table_path
-from tripyard.sources.warehouse import Warehouse
+from tripyard.sources.warehouse import COMPRESSION, Warehouse
 
 SECOND_DELIVERY = datetime(2024, 4, 1)
 
@@ -32,7 +32,7 @@ def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _empty_warehouse(spark)
     with scratch_scope():
         batch_path = f"{scratch_folder(spark, 'batch')}/trips"
-        feeds.unify_trips(spark, data_dir).write.parquet(batch_path)
+        feeds.unify_trips(spark, data_dir).write.parquet(batch_path, compression=COMPRESSION)
         for path in (table_path(data_dir, "stored_trips"), batch_path):
             loads.append_parquet(warehouse, TRIPS, path)
     return warehouse.read(TRIPS.name)
