@@ -2,7 +2,7 @@
 
 import re
 
-from tests.small_raw_folder import RUN
+from tests.small_raw_folder import RUN, make_raw_folder
 from tests.support import assert_same_rows, executed_plan, frame, rows_of, settings
 from tripyard import schemas
 from tripyard.jobs import etl
@@ -60,3 +60,8 @@ def test_rows_of_different_days_that_share_a_key_are_one_trip(spark):
     keyed = trips.clean(feeds.normalize_dated(rows, keep=[feeds.TRIP_KEY]))
     [kept] = rows_of(trips.clean(feeds.normalize_dated(rows)))
     assert rows_of(keyed) == [kept]
+
+
+def test_raw_files_are_shuffled_without_their_hashes(spark, tmp_path):
+    plan = executed_plan(etl.read_clean_trips(spark, make_raw_folder(tmp_path)))
+    assert "sha2" in plan and "sha2" not in ahead_of_shuffle(plan)

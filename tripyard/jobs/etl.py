@@ -11,7 +11,7 @@ from tripyard.operators import feeds, marts, trips, weather
 from tripyard.scratch import materialize, scratch_scope
 from tripyard.sources.raw_folder import RawFiles
 from tripyard.sources.tables import ROUTES, SUMMARY, TRIPS
-from tripyard.sources.warehouse import Warehouse, by_period
+from tripyard.sources.warehouse import COMPRESSION, Warehouse, by_period
 
 logger = logging.getLogger(__name__)
 
@@ -67,8 +67,8 @@ def update_derived_tables(warehouse: Warehouse) -> None:
 def read_clean_trips(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The cleaned trips of a raw folder, which must hold both GPS and passenger files."""
     raw = RawFiles.under(spark, raw_dir)
-    calls = feeds.normalize_passengers(raw.passenger_counts())
-    return trips.clean(raw.require_gps().trips().drop("file_path"), calls)
+    calls = feeds.normalize_passengers(raw.passenger_counts(), keep=[feeds.TRIP_KEY])
+    return trips.clean(raw.require_gps().trips(keep=[feeds.TRIP_KEY]), calls)
 
 
 def read_trips(
@@ -81,7 +81,7 @@ def read_trips(
     """
     cleaned, known_weather = read_clean_trips(spark, raw_dir), None
     if lookups is not None:
-        cleaned = materialize(cleaned)
+        cleaned = materialize(cleaned, compression=COMPRESSION)
         if not weather.located(cleaned).isEmpty():
             known_weather = lookups.weather_for(weather.needed_buckets(cleaned))
     return trips.complete(cleaned, known_weather)
