@@ -65,3 +65,11 @@ def test_rows_of_different_days_that_share_a_key_are_one_trip(spark):
 def test_raw_files_are_shuffled_without_their_hashes(spark, tmp_path):
     plan = executed_plan(etl.read_clean_trips(spark, make_raw_folder(tmp_path)))
     assert "sha2" in plan and "sha2" not in ahead_of_shuffle(plan)
+
+
+def test_a_large_weather_cache_costs_no_copy_of_the_trips(spark, awkward_dir, writes):
+    expected = rows_of(QUERIES["enrich_weather"].run(spark, awkward_dir))
+    with settings(spark, {"spark.tripyard.broadcastBytes": "0"}):
+        enriched = QUERIES["enrich_weather"].run(spark, awkward_dir)
+    assert not writes and "ReusedExchange" in executed_plan(enriched)
+    assert_same_rows(enriched, expected)
