@@ -301,3 +301,10 @@ def test_a_late_trip_joins_episodes_across_partitions(feed, warehouse):
         (at(-50), at(40), 4),
         (at(70.1), at(70.1), 1),
     ]
+
+
+def test_ingesting_caches_no_batch_and_shuffles_it_once(feed, warehouse, writes):
+    feed(passengers.ingest, schemas.PASSENGER_COUNTS, [call(1, 5.0)], [call(1, 2.0), call(2, 3.0)])
+    *_, plan = writes.values()
+    assert "InMemory" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert rows_of(warehouse.read(passengers.INGESTED_TRIPS), "passenger_count") == [(3,), (5,)]

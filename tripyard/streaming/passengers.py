@@ -64,11 +64,12 @@ def ingest(
     table = Table(INGESTED_TRIPS, CALL_SCHEMA, by_period("operating_day", period))
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        stored = change.read(table.name, change.partitions_of(table.name, batch))
-        change.append(table.name, not_yet_in(batch, stored, ["trip_id"], ascending(CALL_VALUES)))
+        calls = _possible_calls(batch).drop("received_at")
+        stored = change.read(table.name, change.partitions_of(table.name, calls))
+        new = not_yet_in(calls, stored, ["trip_id"], ascending(CALL_VALUES), day="operating_day")
+        change.append(table.name, new, by_day=True)
 
-    calls = _possible_calls(counts).drop("received_at")
-    return runner.start(calls, warehouse, [table], apply_batch, every)
+    return runner.start(counts, warehouse, [table], apply_batch, every)
 
 
 def keep_latest_counts(

@@ -12,11 +12,12 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tripyard import files
 from tripyard.schemas import Schema, ddl
-from tripyard.scratch import scratch_scope
-from tripyard.sources.warehouse import Change, Table, Warehouse
+from tripyard.scratch import materialize, scratch_scope
+from tripyard.sources.warehouse import COMPRESSION, Change, Table, Warehouse
 
 DEFAULT_PERIOD = "day"
 FILES_PER_BATCH = 10_000
+ROWS_PER_FILE = 250_000
 
 # By default Spark skips files that are a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
@@ -58,13 +59,9 @@ def start(
         with scratch_scope(), warehouse.change() as change:
             if number <= change.marks.get(name, -1):
                 return
-            # This is the stream's own session. A batch is gone too soon to repay compression.
-            batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
-            batch.persist()
-            try:
-                apply_batch(change, batch)
-            finally:
-                batch.unpersist()
+            # Files can be split and read by column, where a cached partition is read whole.
+            stored = materialize(batch, compression=COMPRESSION, maxRecordsPerFile=ROWS_PER_FILE)
+            apply_batch(change, stored)
             # Later batches read the partitioned tables again, so those must not splinter.
             for table in tables:
                 if table.partition_by:
