@@ -308,3 +308,12 @@ def test_ingesting_caches_no_batch_and_shuffles_it_once(feed, warehouse, writes)
     *_, plan = writes.values()
     assert "InMemory" not in plan and plan.count("Exchange hashpartitioning") == 1
     assert rows_of(warehouse.read(passengers.INGESTED_TRIPS), "passenger_count") == [(3,), (5,)]
+
+
+def test_recounts_are_shuffled_once_unsorted_and_without_hashes(feed, warehouse, writes):
+    feed(passengers.keep_latest_counts, schemas.PASSENGER_COUNTS, [call(1, 5.0), call(1, 7.0, 9)])
+    *_, plan = writes.values()
+    _, ahead = plan.split("Exchange hashpartitioning")
+    assert not any(step in ahead for step in ("InMemory", "Sort", "sha2"))
+    latest = warehouse.read(passengers.LATEST_COUNTS)
+    assert rows_of(latest, "passenger_count", "deliveries") == [(7, 2)]

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripyard import schemas
 from tripyard.operators import feeds
 from tripyard.operators.relational import ascending, not_yet_in
-from tripyard.operators.trips import has_possible_duration
+from tripyard.operators.trips import has_possible_duration, per_trip
 from tripyard.scratch import materialize
 from tripyard.sources.warehouse import Change, Table, Warehouse, by_period
 from tripyard.streaming import runner
@@ -86,11 +86,16 @@ def keep_latest_counts(
     schema = {**RECEIVED_CALL_SCHEMA, "deliveries": "bigint"}
     table = Table(LATEST_COUNTS, schema, by_period("operating_day", period), LATEST_PER_TRIP)
 
+    def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+        statement = LATEST_PER_TRIP.replace("GROUP BY trip_id", f"GROUP BY {', '.join(keys)}")
+        return rows.sparkSession.sql(statement, rows=rows.withColumn("deliveries", F.lit(1)))
+
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        delivered = batch.withColumn("deliveries", F.lit(1))
-        change.append(table.name, batch.sparkSession.sql(LATEST_PER_TRIP, rows=delivered))
+        calls = feeds.normalize_passengers(batch, keep=["received_at", feeds.TRIP_KEY])
+        latest = per_trip([calls], list(RECEIVED_CALL_SCHEMA), newest)
+        change.append(table.name, latest, by_day=True)
 
-    return runner.start(_possible_calls(counts), warehouse, [table], apply_batch, every)
+    return runner.start(counts, warehouse, [table], apply_batch, every)
 
 
 def summarize_hourly(
