@@ -73,3 +73,8 @@ def test_a_large_weather_cache_costs_no_copy_of_the_trips(spark, awkward_dir, wr
         enriched = QUERIES["enrich_weather"].run(spark, awkward_dir)
     assert not writes and "ReusedExchange" in executed_plan(enriched)
     assert_same_rows(enriched, expected)
+
+
+def test_a_full_refresh_shuffles_trips_once(spark, tmp_path, writes):
+    etl.full_refresh(spark, make_raw_folder(tmp_path / "raw"), str(tmp_path / "warehouse"))
+    assert list(map(shuffles, plans_for(writes, "trips"))) == [1]

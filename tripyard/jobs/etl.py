@@ -93,7 +93,8 @@ def full_refresh(
     """Rebuild the warehouse from all raw files, with weather as `read_trips` gives it."""
     warehouse = Warehouse(spark, warehouse_dir)
     with scratch_scope():
-        publish(warehouse, read_trips(spark, raw_dir, lookups))
+        # Looking up weather regroups the trips.
+        publish(warehouse, read_trips(spark, raw_dir, lookups), by_day=lookups is None)
     return warehouse
 
 
