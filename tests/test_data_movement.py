@@ -5,7 +5,7 @@ import re
 from tests.small_raw_folder import RUN, make_raw_folder
 from tests.support import assert_same_rows, executed_plan, frame, rows_of, settings
 from tripyard import schemas
-from tripyard.jobs import etl
+from tripyard.jobs import daily, etl
 from tripyard.operators import feeds, trips
 from tripyard.plans import catalog
 from tripyard.sources.warehouse import Warehouse
@@ -78,3 +78,9 @@ def test_a_large_weather_cache_costs_no_copy_of_the_trips(spark, awkward_dir, wr
 def test_a_full_refresh_shuffles_trips_once(spark, tmp_path, writes):
     etl.full_refresh(spark, make_raw_folder(tmp_path / "raw"), str(tmp_path / "warehouse"))
     assert list(map(shuffles, plans_for(writes, "trips"))) == [1]
+
+
+def test_the_daily_load_shuffles_trips_once(spark, tmp_path, writes):
+    folders = str(tmp_path / "warehouse"), str(tmp_path / "export")
+    daily.run_daily(spark, make_raw_folder(tmp_path / "raw"), *folders, retry_delay_sec=0)
+    assert list(map(shuffles, plans_for(writes, "trips"))) == [1]

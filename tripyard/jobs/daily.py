@@ -145,7 +145,8 @@ def run_daily(
 
     def load(attempt: Attempt) -> dict:
         with scratch_scope():
-            etl.publish(warehouse, observer.trips(attempt, etl.read_trips(spark, raw_dir, lookups)))
+            trips = observer.trips(attempt, etl.read_trips(spark, raw_dir, lookups))
+            etl.publish(warehouse, trips, by_day=lookups is None)
         return {"version": warehouse.version()}
 
     def verify(attempt: Attempt) -> dict:
