@@ -84,3 +84,10 @@ def test_the_daily_load_shuffles_trips_once(spark, tmp_path, writes):
     folders = str(tmp_path / "warehouse"), str(tmp_path / "export")
     daily.run_daily(spark, make_raw_folder(tmp_path / "raw"), *folders, retry_delay_sec=0)
     assert list(map(shuffles, plans_for(writes, "trips"))) == [1]
+
+
+def test_a_load_that_is_retried_after_its_time_limit_shuffles_trips_once(spark, tmp_path, writes):
+    folders = str(tmp_path / "warehouse"), str(tmp_path / "export")
+    options = {"time_limits_sec": {"load": [0.01, None]}, "retry_delay_sec": 0}
+    daily.run_daily(spark, make_raw_folder(tmp_path / "raw"), *folders, **options)
+    assert list(map(shuffles, plans_for(writes, "trips"))) == [1]
