@@ -91,3 +91,9 @@ def test_a_load_that_is_retried_after_its_time_limit_shuffles_trips_once(spark,
     options = {"time_limits_sec": {"load": [0.01, None]}, "retry_delay_sec": 0}
     daily.run_daily(spark, make_raw_folder(tmp_path / "raw"), *folders, **options)
     assert list(map(shuffles, plans_for(writes, "trips"))) == [1]
+
+
+def test_conflicts_are_found_in_one_shuffle_with_no_table_built_ahead_of_it(spark, awkward_dir):
+    plan = executed_plan(QUERIES["trip_id_conflicts"].run(spark, awkward_dir))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert not re.search("Aggregate|sha2", ahead_of_shuffle(plan))

@@ -11,7 +11,7 @@ from tripyard.functions import geo
 from tripyard.functions.measures import row_count
 from tripyard.functions.values import present
 from tripyard.operators.relational import union_all, with_computed
-from tripyard.operators.trips import has_possible_duration
+from tripyard.operators.trips import has_possible_duration, per_trip
 
 MIN_SHARE_OF_STRAIGHT_LINE = 0.9
 MAX_SPEED_KMH = 120.0
@@ -135,17 +135,21 @@ def reconcile(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 def id_conflicts(*feeds: DataFrame) -> DataFrame:
     """Trip ids whose rows disagree, with the range of the figures that cleaning chooses from."""
-    versions = union_all(feeds).where(has_possible_duration()).groupBy(*schemas.FEED_TRIPS).count()
-    ranges = (
+    ranges = [
         extreme(name).alias(f"{prefix}_{name}")
         for name in ("passenger_count", "distance_km", "delay_min")
         for prefix, extreme in (("min", F.min), ("max", F.max))
-    )
-    return (
-        versions.groupBy("trip_id")
-        .agg(F.sum("count").alias("row_count"), row_count("versions"), *ranges)
-        .where("versions > 1")
-    )
+    ]
+
+    def conflicts(rows: DataFrame, keys: list[str]) -> DataFrame:
+        versions = rows.groupBy(*keys, *schemas.without(schemas.FEED_TRIPS, "trip_id")).count()
+        return (
+            versions.groupBy(*keys)
+            .agg(F.sum("count").alias("row_count"), row_count("versions"), *ranges)
+            .where("versions > 1")
+        )
+
+    return per_trip(feeds, list(schemas.FEED_TRIPS), conflicts)
 
 
 def implausible_trips(gps_trips: DataFrame) -> DataFrame:
