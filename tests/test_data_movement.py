@@ -97,3 +97,8 @@ def test_conflicts_are_found_in_one_shuffle_with_no_table_built_ahead_of_it(spar
     plan = executed_plan(QUERIES["trip_id_conflicts"].run(spark, awkward_dir))
     assert plan.count("Exchange hashpartitioning") == 1
     assert not re.search("Aggregate|sha2", ahead_of_shuffle(plan))
+
+
+def test_cleaning_sorts_no_input_split(spark, awkward_dir):
+    plan = executed_plan(QUERIES["clean_trips"].run(spark, awkward_dir))
+    assert "Sort" not in ahead_of_shuffle(plan)
