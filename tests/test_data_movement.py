@@ -102,3 +102,8 @@ def test_conflicts_are_found_in_one_shuffle_with_no_table_built_ahead_of_it(spar
 def test_cleaning_sorts_no_input_split(spark, awkward_dir):
     plan = executed_plan(QUERIES["clean_trips"].run(spark, awkward_dir))
     assert "Sort" not in ahead_of_shuffle(plan)
+
+
+def test_the_trip_table_hashes_ids_once_and_after_its_shuffle(spark, awkward_dir):
+    plan = executed_plan(QUERIES["unify_trips"].run(spark, awkward_dir))
+    assert plan.count("sha2") == 1 and plan.index("sha2") < plan.index("Exchange")
