@@ -317,3 +317,9 @@ def test_recounts_are_shuffled_once_unsorted_and_without_hashes(feed, warehouse,
     assert not any(step in ahead for step in ("InMemory", "Sort", "sha2"))
     latest = warehouse.read(passengers.LATEST_COUNTS)
     assert rows_of(latest, "passenger_count", "deliveries") == [(7, 2)]
+
+
+def test_the_summary_drops_repeats_without_caching_or_sorting_the_batch(feed, warehouse, writes):
+    feed(passengers.summarize_hourly, schemas.PASSENGER_COUNTS, [call(1, 5.0), call(1, 5.0)])
+    assert not [plan for plan in writes.values() if "InMemory" in plan or "SortAggregate" in plan]
+    assert rows_of(warehouse.read(passengers.LIVE_SUMMARY), "trip_count") == [(1,)]

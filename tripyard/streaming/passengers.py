@@ -121,7 +121,7 @@ def summarize_hourly(
     def apply_batch(change: Change, batch: DataFrame) -> None:
         seen = change.read(SEEN_ROWS, change.partitions_of(SEEN_ROWS, batch))
         seen = seen.where(_within_span(batch, "received_at"))
-        unseen = materialize(not_yet_in(batch, seen, list(SEEN_SCHEMA)))
+        unseen = materialize(not_yet_in(batch, seen, list(SEEN_SCHEMA), day="received_at"))
         change.append(SEEN_ROWS, unseen)
         calls = _possible_calls(unseen).where(F.isnotnull("start_ts"))
         change.append(LATE_ROWS, calls.where(late))
