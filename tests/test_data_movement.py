@@ -107,3 +107,10 @@ def test_cleaning_sorts_no_input_split(spark, awkward_dir):
 def test_the_trip_table_hashes_ids_once_and_after_its_shuffle(spark, awkward_dir):
     plan = executed_plan(QUERIES["unify_trips"].run(spark, awkward_dir))
     assert plan.count("sha2") == 1 and plan.index("sha2") < plan.index("Exchange")
+
+
+def test_a_delivery_is_sorted_only_after_its_one_shuffle(spark, awkward_dir, writes):
+    QUERIES["late_rows_summary_refresh"].run(spark, awkward_dir)
+    plans = plans_for(writes, "counted_trips")
+    assert list(map(shuffles, plans)) == [1, 1]
+    assert not any("Sort" in ahead_of_shuffle(plan) for plan in plans)

@@ -93,9 +93,9 @@ def apply_passenger_delivery(warehouse: Warehouse, counts: DataFrame) -> DataFra
     with warehouse.change() as change:
         change.create(COUNTED_TRIPS, COUNTED_SUMMARY)
         days = change.partitions_of(COUNTED_TRIPS.name, delivered)
-        cleaned = trips.clean(change.read(COUNTED_TRIPS.name, days), delivered)
+        cleaned = trips.clean(change.read(COUNTED_TRIPS.name, days), delivered, one_day_per_id=True)
         summary = (
-            change.replace(COUNTED_TRIPS.name, cleaned, days)
+            change.replace(COUNTED_TRIPS.name, cleaned, days, by_day=True)
             .groupBy("operating_day", "hour")
             .agg(row_count("trip_count"), total_passengers(), avg_delay())
             .withColumn("refreshed", F.lit(True))
