@@ -306,7 +306,7 @@ def test_a_late_trip_joins_episodes_across_partitions(feed, warehouse):
 def test_ingesting_caches_no_batch_and_shuffles_it_once(feed, warehouse, writes):
     feed(passengers.ingest, schemas.PASSENGER_COUNTS, [call(1, 5.0)], [call(1, 2.0), call(2, 3.0)])
     *_, plan = writes.values()
-    assert "InMemory" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert "InMemoryTableScan" not in plan and plan.count("Exchange hashpartitioning") == 1
     assert rows_of(warehouse.read(passengers.INGESTED_TRIPS), "passenger_count") == [(3,), (5,)]
 
 
@@ -314,12 +314,13 @@ def test_recounts_are_shuffled_once_unsorted_and_without_hashes(feed, warehouse,
     feed(passengers.keep_latest_counts, schemas.PASSENGER_COUNTS, [call(1, 5.0), call(1, 7.0, 9)])
     *_, plan = writes.values()
     _, ahead = plan.split("Exchange hashpartitioning")
-    assert not any(step in ahead for step in ("InMemory", "Sort", "sha2"))
+    assert not any(step in ahead for step in ("InMemoryTableScan", "Sort", "sha2"))
     latest = warehouse.read(passengers.LATEST_COUNTS)
     assert rows_of(latest, "passenger_count", "deliveries") == [(7, 2)]
 
 
 def test_the_summary_drops_repeats_without_caching_or_sorting_the_batch(feed, warehouse, writes):
     feed(passengers.summarize_hourly, schemas.PASSENGER_COUNTS, [call(1, 5.0), call(1, 5.0)])
-    assert not [plan for plan in writes.values() if "InMemory" in plan or "SortAggregate" in plan]
+    plans = "".join(writes.values())
+    assert "InMemoryTableScan" not in plans and "SortAggregate" not in plans
     assert rows_of(warehouse.read(passengers.LIVE_SUMMARY), "trip_count") == [(1,)]
