@@ -3,6 +3,7 @@
 import io
 import json
 from dataclasses import replace
+from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
@@ -168,6 +169,6 @@ def test_a_damaged_file_costs_only_itself_and_a_passing_fault_nothing(spark, tmp
             data_file.write_bytes(sound)
 
     with monkeypatch.context() as patch:
-        patch.setattr(weather_cache.time, "sleep", recover_during)
+        patch.setattr(weather_cache, "time", SimpleNamespace(sleep=recover_during))
         assert hours_after_damage() == [1, 2, 9_000]
     assert hours_after_damage() == [2, 9_000]
