@@ -21,6 +21,20 @@ def ahead_of_shuffle(plan):
     return plan.split("Exchange hashpartitioning")[-1]
 
 
+def shuffled_rows(rows):
+    def sent(node):
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return sent(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return sent(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(sent(children.apply(n)) for n in range(children.size()))
+
+    rows.collect()
+    return sent(rows._jdf.queryExecution().executedPlan())
+
+
 def plans_for(writes, table):
     return [plan for path, plan in writes.items() if f"/data/{table}/" in path]
 
@@ -54,6 +68,23 @@ def test_copies_of_a_hot_id_are_dropped_ahead_of_the_shuffle(spark):
     assert rows_of(cleaned, "passenger_count") == [(0,), (200,)]
 
 
+def test_a_hot_id_costs_the_other_trips_no_second_shuffle(spark):
+    with settings(spark, {"spark.tripyard.lotRows": "50"}):
+        cleaned = trips.clean(keyed_calls(spark, [*range(400)] + [1] * 200).coalesce(2))
+    assert 400 <= shuffled_rows(cleaned) < 410
+    assert rows_of(cleaned, "passenger_count") == [(n,) for n in range(400)]
+
+
+def test_a_hot_run_keeps_every_call_and_is_divided_over_tasks(spark):
+    long_run = [RUN | {"trip_arrival": 62000, "stop_id": stop} for stop in range(400)]
+    counts = frame(spark, schemas.PASSENGER_COUNTS, [*long_run, RUN | {"line_id": 8}] * 2)
+    with settings(spark, {"spark.tripyard.lotRows": "50"}):
+        cleaned = trips.clean(feeds.normalize_passengers(counts, keep=[feeds.TRIP_KEY]))
+    placed = rows_of(cleaned.selectExpr("route_id", "spark_partition_id()"))
+    assert sorted(route for route, _ in placed) == ["7"] * 400 + ["8"]
+    assert len({task for route, task in placed if route == "7"}) > 1
+
+
 def test_rows_of_different_days_that_share_a_key_are_one_trip(spark):
     moment = "2024-01-02 07:00:00"
     rows = frame(spark, schemas.GPS_DATED, [{"trip_date": moment}, {"beginning_time": moment}])
