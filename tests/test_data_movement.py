@@ -3,7 +3,7 @@
 import re
 
 from tests.small_raw_folder import RUN, make_raw_folder
-from tests.support import assert_same_rows, executed_plan, frame, rows_of, settings
+from tests.support import assert_same_rows, executed_plan, frame, rows_of, settings, write_parquet
 from tripyard import schemas
 from tripyard.jobs import daily, etl
 from tripyard.operators import feeds, trips
@@ -124,6 +124,25 @@ def test_a_load_that_is_retried_after_its_time_limit_shuffles_trips_once(spark,
     assert list(map(shuffles, plans_for(writes, "trips"))) == [1]
 
 
+def test_the_daily_load_shuffles_other_trips_once_beside_a_hot_id(spark, tmp_path):
+    sent = []
+
+    class Meter(daily.Observer):
+        def trips(self, attempt, rows):
+            if attempt.stage == "load":
+                sent.append(shuffled_rows(rows))
+            return rows
+
+    raw_dir, warehouse = make_raw_folder(tmp_path / "raw"), Warehouse(spark, f"{tmp_path}/tables")
+    calls = [RUN | {"stop_id": stop} for stop in [*range(400)] + [1] * 200]
+    write_parquet(tmp_path / "raw" / "public_transport.parquet", schemas.PASSENGER_COUNTS, calls)
+    options = {"retry_delay_sec": 0, "observer": Meter()}
+    with settings(spark, {"spark.tripyard.lotRows": "50"}):
+        daily.run_daily(spark, raw_dir, warehouse.root, f"{tmp_path}/export", **options)
+    assert len(sent) == 1 and 402 <= sent[0] < 450
+    assert warehouse.read("trips").count() == 402
+
+
 def test_conflicts_are_found_in_one_shuffle_with_no_table_built_ahead_of_it(spark, awkward_dir):
     plan = executed_plan(QUERIES["trip_id_conflicts"].run(spark, awkward_dir))
     assert plan.count("Exchange hashpartitioning") == 1
