@@ -3,7 +3,15 @@
 import re
 
 from tests.small_raw_folder import RUN, make_raw_folder
-from tests.support import assert_same_rows, executed_plan, frame, rows_of, settings, write_parquet
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    frame,
+    rows_of,
+    settings,
+    write_data_folder,
+    write_parquet,
+)
 from tripyard import schemas
 from tripyard.jobs import daily, etl
 from tripyard.operators import feeds, trips
@@ -159,6 +167,16 @@ def test_the_trip_table_hashes_ids_once_and_after_its_shuffle(spark, awkward_dir
     assert plan.count("sha2") == 1 and plan.index("sha2") < plan.index("Exchange")
 
 
+def test_the_trip_table_shuffles_other_trips_once_beside_a_hot_id(spark, tmp_path):
+    stops = [*range(400)] + [1] * 200
+    calls = [RUN | {"stop_id": stop, "passengers": float(n)} for n, stop in enumerate(stops)]
+    data_dir = write_data_folder(tmp_path, passenger_counts=calls)
+    with settings(spark, {"spark.tripyard.lotRows": "50"}):
+        unified = QUERIES["unify_trips"].run(spark, data_dir)
+    assert 400 <= shuffled_rows(unified) < 450
+    assert rows_of(unified, "passenger_count", "is_peak_hour") == [(n, True) for n in range(400)]
+
+
 def test_a_delivery_is_sorted_only_after_its_one_shuffle(spark, awkward_dir, writes):
     QUERIES["late_rows_summary_refresh"].run(spark, awkward_dir)
     plans = plans_for(writes, "counted_trips")
