@@ -61,6 +61,37 @@ def test_an_upsert_writes_its_batch_once_and_straight_into_the_table(spark, ware
     ]
 
 
+def test_an_upsert_packs_and_groups_its_ids_once(spark, warehouse, writes):
+    loads.upsert_trips(warehouse, frame(spark, schemas.TRIPS, [trip("b", MARCH)]))
+    _, matching, rewriting = writes.values()
+    sorts = [line for line in matching.splitlines() if "Sort" in line]
+    assert sorts and not any("RLIKE" in line for line in sorts)
+    assert "Aggregate" not in rewriting
+
+
+def test_an_upsert_matches_odd_and_repeated_ids_exactly(spark, tmp_path):
+    hashed = "ab" * 32
+    kept = [(None, JANUARY), (None, JANUARY), (hashed.upper(), None), (hashed + "\n", MARCH)]
+    gone = [(hashed, JANUARY), (hashed, JANUARY), (hashed, FEBRUARY), (hashed, None), ("", MARCH)]
+    updated = [(hashed, MARCH), (hashed, None), ("", JANUARY), ("", JANUARY)]
+    inserted = [(None, JANUARY), (" ", MARCH), ("cd" * 32, None), ("é", FEBRUARY)]
+
+    def trips_of(pairs):
+        return frame(spark, schemas.TRIPS, [trip(*pair) for pair in pairs])
+
+    def assert_merges(batch, **fates):
+        merged = loads.upsert_trips(warehouse, trips_of(batch))
+        expected = [(*pair, action) for action, pairs in fates.items() for pair in pairs]
+        assert_same_rows(merged.select("trip_id", "operating_day", "merge_action"), expected)
+        published = warehouse.read(TRIPS.name).select("trip_id", "operating_day")
+        assert_same_rows(published, [row[:2] for row in expected])
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert_merges(kept + gone, inserted=kept + gone)
+    assert_merges([], kept=kept + gone)
+    assert_merges(updated + inserted, kept=kept, updated=updated, inserted=inserted)
+
+
 def test_derived_tables_follow_an_upsert_and_keep_given_route_names(spark, warehouse):
     named = frame(spark, schemas.ROUTES, [{"route_id": "7", "route_name": "Ring"}])
     with warehouse.change() as change:

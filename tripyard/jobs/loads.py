upsert_trips: work out the shared ids once

Symptom: Finding the ids that a batch shares with the stored trips was the costliest stage of a merge, dearer than writing the batch.
Evidence: At ten times sf0.1 the join took 40 of 149 task seconds. Its sort packed each stored id again at every comparison, and each reader of the matched ids made them distinct again in a shuffle of its own.
Fix: Pack both sides into plain columns ahead of the join, and list the distinct ids, stored days and new days in one aggregation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1935 -> 1520 s, shuffle 4.40 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 5.28 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 9584 -> 7183 s, shuffle 26.77 -> 25.75 GB, spill 6.07 -> 6.07 GB, read 31.93 -> 31.93 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 1997 -> 1564 s, shuffle 4.38 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 5.10 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripyard import schemas
 from tripyard.functions.measures import avg_delay, row_count, total_passengers
-from tripyard.functions.travel import packed_id
+from tripyard.functions.travel import packed_id, unpacked_id
 from tripyard.operators import feeds, trips, weather
 from tripyard.operators.relational import attach
 from tripyard.scratch import materialize, scratch_scope
@@ -43,9 +43,10 @@ def upsert_trips(warehouse: Warehouse, batch: DataFrame, by_day: bool = False) -
         before = change.so_far()
         arrived = change.append(name, batch, by_day=by_day)
         shared = materialize(_shared_ids(before.read(name), arrived))
-        touched = change.partitions_of(name, shared)
-        updated = change.partitions_of(name, shared.selectExpr("new_day AS operating_day"))
-        replaced = shared.select("trip_id", F.lit(True).alias("replaced")).distinct()
+        touched = change.partitions_of(name, shared.where("is_stored_day"))
+        new_days = shared.where("is_new_day").selectExpr("new_day AS operating_day")
+        updated = change.partitions_of(name, new_days)
+        replaced = shared.select("trip_id", F.lit(True).alias("replaced")).dropna()
         stored = before.read(name, touched)
         change.withdraw(name, before.folders(name, touched))
         kept = before.read(name, before.partitions(name) - touched)
@@ -104,11 +105,28 @@ def apply_passenger_delivery(warehouse: Warehouse, counts: DataFrame) -> DataFra
 
 
 def _shared_ids(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Each `trip_id` of both tables, with its stored `operating_day` and the batch's `new_day`."""
-    packed = F.struct(*(part.alias(name) for name, part in packed_id(F.col("trip_id")).items()))
-    old = stored.select("trip_id", "operating_day").dropna(subset="trip_id")
-    new = batch.select(packed.alias("packed"), F.col("operating_day").alias("new_day"))
-    return old.join(new.hint("merge"), packed == F.col("packed")).drop("packed").distinct()
+    """The ids that both tables have and the days on which they lie, each listed once.
+
+    A row holds either a `trip_id`, an `operating_day` (`is_stored_day`) or a `new_day` of the batch
+    (`is_new_day`). The flags tell a null day from none.
+    """
+    # Ids are packed ahead of the join, whose sort would work out a computed key at each comparison.
+    packed = packed_id(F.col("trip_id"))
+    old, new = (rows.dropna(subset="trip_id").withColumns(packed) for rows in (stored, batch))
+    old = old.select(*packed, "operating_day").alias("old")
+    new = new.select(*packed, F.col("operating_day").alias("new_day")).alias("new")
+    same_id = [F.col(f"old.{part}").eqNullSafe(F.col(f"new.{part}")) for part in packed]
+    listed = "trip_id", "operating_day", "new_day"
+    return (
+        old.join(new.hint("merge"), same_id)
+        .select("old.*", "new_day")
+        .withColumn("trip_id", unpacked_id())
+        .groupingSets([[name] for name in listed], *listed)
+        .agg(
+            (F.grouping("operating_day") == 0).alias("is_stored_day"),
+            (F.grouping("new_day") == 0).alias("is_new_day"),
+        )
+    )
 
 
 def _rewrite(
