@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from tests.small_raw_folder import RUN, make_raw_folder
 from tests.support import (
     assert_same_rows,
@@ -16,6 +18,7 @@ from tripyard import schemas
 from tripyard.jobs import daily, etl
 from tripyard.operators import feeds, trips
 from tripyard.plans import catalog
+from tripyard.sources.csv_files import read_csv
 from tripyard.sources.warehouse import Warehouse
 
 QUERIES = catalog()
@@ -151,6 +154,28 @@ def test_the_daily_load_shuffles_other_trips_once_beside_a_hot_id(spark, tmp_pat
     assert warehouse.read("trips").count() == 402
 
 
+def test_the_daily_export_reads_trips_once_for_the_cut_and_once_to_write(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def tally():
+        rows_read.add(1)
+        return True
+
+    class Meter(daily.Observer):
+        def trips(self, attempt, rows):
+            return rows.where(tally.asNondeterministic()()) if attempt.stage == "export" else rows
+
+    raw_dir, warehouse = make_raw_folder(tmp_path / "raw"), Warehouse(spark, f"{tmp_path}/tables")
+    calls = [RUN | {"stop_id": stop} for stop in range(400)]
+    write_parquet(tmp_path / "raw" / "public_transport.parquet", schemas.PASSENGER_COUNTS, calls)
+    options = {"min_rows": {"trips": 1}, "retry_delay_sec": 0, "observer": Meter()}
+    daily.run_daily(spark, raw_dir, warehouse.root, f"{tmp_path}/export", trips_limit=99, **options)
+    assert rows_read.value == 2 * 402
+    exported = read_csv(spark, f"{tmp_path}/export/trips_sample_limit_99", schemas.TRIPS)
+    assert_same_rows(exported, warehouse.read("trips").orderBy("trip_id").take(99))
+
+
 def test_conflicts_are_found_in_one_shuffle_with_no_table_built_ahead_of_it(spark, awkward_dir):
     plan = executed_plan(QUERIES["trip_id_conflicts"].run(spark, awkward_dir))
     assert plan.count("Exchange hashpartitioning") == 1

@@ -1,5 +1,7 @@
 """The skew-proof building blocks give the same rows on both sides of their size checks."""
 
+from hashlib import sha256
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -103,3 +105,26 @@ def test_first_trips_are_those_of_a_full_sort(spark, awkward_dir, limit):
     trips = stored_trips(spark, awkward_dir)
     in_order = trips.orderBy(*relational.ascending(["trip_id", *trips.columns]))
     assert_same_rows(sampling.first_trips(trips, limit), in_order.take(limit))
+
+
+@pytest.mark.parametrize(
+    ("limit", "expected_rows"),
+    [(1, 2_008), (500, 2_008), (500, 600), (500, 10**9), (2_007, 2_008), (3_000, 4_000), (9, 5)],
+)
+def test_first_trips_do_not_depend_on_the_expected_size(spark, limit, expected_rows):
+    ids = [sha256(str(n % 1_500).encode()).hexdigest() for n in range(2_000)]
+    ids += ["", "", "4", "3F", "é", None, None, None]
+    rows = [{"trip_id": trip_id, "hour": n} for n, trip_id in enumerate(ids)]
+    trips = frame(spark, {"trip_id": "string", "hour": "int"}, rows)
+    in_order = trips.orderBy(*relational.ascending(trips.columns))
+    assert_same_rows(sampling.first_trips(trips, limit, expected_rows), in_order.take(limit))
+    assert sampling.first_trips(trips.limit(0), limit, expected_rows).isEmpty()
+
+
+def test_first_trips_keep_their_order_where_fine_and_coarse_slices_meet(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "CUT_MARGIN", 1)
+    trips = spark.range(0x10000, 0x10200).selectExpr("format_string('%x', id) AS trip_id")
+    # These sizes put the fine slices just before, around and just after the hundredth id.
+    for expected_rows in (1_758, 1_600, 1_436):
+        first = sampling.first_trips(trips, 100, expected_rows)
+        assert rows_of(first) == rows_of(trips)[:100]

@@ -154,7 +154,8 @@ def run_daily(
         return {"sizes": sizes, "too_small": [row.table_name for row in sizes if not row.passed]}
 
     def export(attempt: Attempt) -> dict:
-        return exports.export_and_count(published(attempt), export_dir, trips_limit)
+        counted = {name: row_count for name, row_count, *_ in verdict["sizes"]}.get("trips", 0)
+        return exports.export_and_count(published(attempt), export_dir, trips_limit, counted)
 
     journal.stage("load", load)
     verdict = journal.stage("verify", verify)

@@ -46,10 +46,16 @@ def export_for_dashboard(
     )
 
 
-def export_and_count(tables: CoreTables, out_dir: str, trips_limit: int | None) -> dict[str, int]:
-    """Export as `export_for_dashboard` does, but read the records back before publishing them."""
+def export_and_count(
+    tables: CoreTables, out_dir: str, trips_limit: int | None, expected_trips: int = 0
+) -> dict[str, int]:
+    """Export as `export_for_dashboard` does, but read the records back before publishing them.
+
+    `expected_trips` is an earlier count of the trips. It saves work and never changes the export.
+    """
     with scratch_scope(), files.drafting(tables.trips.sparkSession, out_dir) as draft:
-        written = _save_all(_save_csv, _dashboard_sets(tables, trips_limit), draft).values()
+        data_sets = _dashboard_sets(tables, trips_limit, expected_trips)
+        written = _save_all(_save_csv, data_sets, draft).values()
         return {name: records.count() for name, records in zip(CoreTables._fields, written)}
 
 
@@ -94,13 +100,16 @@ def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rejected.schema).parquet(folder)
 
 
-def _dashboard_sets(tables: CoreTables, trips_limit: int | None) -> dict[str, DataFrame]:
+def _dashboard_sets(
+    tables: CoreTables, trips_limit: int | None, expected_trips: int = 0
+) -> dict[str, DataFrame]:
     if trips_limit is None:
         return tables._asdict()
     if trips_limit < 0:
         raise ValueError("The trip limit cannot be negative")
+    sample = sampling.first_trips(tables.trips, trips_limit, expected_trips)
     return {
-        f"trips_sample_limit_{trips_limit}": sampling.first_trips(tables.trips, trips_limit),
+        f"trips_sample_limit_{trips_limit}": sample,
         "routes": tables.routes,
         "analytics_summary": tables.analytics_summary,
     }

@@ -2,9 +2,10 @@
 
 Trip ids are hashes, so the lowest ids are a fair sample. To find them without sorting a whole
 table or stratum in one task, ids are counted in slices by their leading digits. Slices below the
-cut are taken as they are, and only the slice in which the cut falls is sorted.
+cut are taken as they are, and only a slice that the cut divides is sorted.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,20 +18,40 @@ from tripyard.scratch import materialize
 
 SLICE_DIGITS = 3
 
+# Slices are fine for so many standard deviations to either side of where a cut is expected.
+CUT_MARGIN = 6
+
 
 def _slice() -> Column:
     return F.substring("trip_id", 1, SLICE_DIGITS)
 
 
-def _cuts(trips: DataFrame, quota: Column, by: Sequence[str] = ()) -> DataFrame:
+def _slice_near_cut(limit: int, total: int) -> Column:
+    """`_slice`, but with about one id each where the lowest `limit` of `total` hashes should end.
+
+    Every slice is named by its lower end, so slices sort as their ids do, hashes or not. The number
+    of fine ones follows the square root of the limit, not the size of the table.
+    """
+    # Two digits more than it takes to number the rows seldom leave two ids in one slice.
+    digits, margin = len(f"{total:x}") + 2, CUT_MARGIN * math.isqrt(limit)
+    places = max(limit - margin, 0), min(limit + margin, total - 1)
+    low, high = (f"{place * 16**digits // total:0{digits}x}" for place in places)
+    return (
+        F.when(F.col("trip_id") >= high, F.greatest(_slice(), F.lit(high)))
+        .when(F.col("trip_id") >= low, F.substring("trip_id", 1, digits))
+        .otherwise(_slice())
+    )
+
+
+def _cuts(trips: DataFrame, slices: Column, quota: Column, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the `cut_slice` that fills its `quota` and how many rows are `wanted` from it.
 
-    The quota may depend on `group_rows`. The windows hold one row per slice: 4,096 for hex ids.
+    The quota may depend on `group_rows`. The windows hold one row for each of the `slices`.
     """
     group = Window.partitionBy(*by)
     rows_so_far = F.sum("slice_rows").over(group.orderBy(F.asc_nulls_last("cut_slice")))
     return (
-        trips.groupBy(*by, _slice().alias("cut_slice"))
+        trips.groupBy(*by, slices.alias("cut_slice"))
         .agg(row_count("slice_rows"))
         .withColumn("group_rows", F.sum("slice_rows").over(group))
         .withColumn("wanted", quota - (rows_so_far - F.col("slice_rows")))
@@ -38,19 +59,29 @@ def _cuts(trips: DataFrame, quota: Column, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def first_trips(trips: DataFrame, limit: int) -> DataFrame:
-    """The `limit` rows that come first by trip id and then by the other columns, in no order."""
+def first_trips(trips: DataFrame, limit: int, expected_rows: int = 0) -> DataFrame:
+    """The `limit` rows that come first by trip id and then by the other columns, in no order.
+
+    `expected_rows` is an earlier count of the trips, which spares counting a large table again.
+    The result is the same if it is out of date.
+    """
     if limit == 0:
         return trips.limit(0)
     # Counting stored trips reads no column, so a table within the limit is not scanned for this.
-    if trips.count() <= limit:
+    total = expected_rows if expected_rows > limit else trips.count()
+    if total <= limit:
+        return trips
+    slices, trip_id = _slice_near_cut(limit, total), F.col("trip_id")
+    cut = _cuts(trips, slices, F.lit(limit)).first()
+    if cut is None:
         return trips
-    cut, trip_id = _cuts(trips, F.lit(limit)).first(), F.col("trip_id")
     if cut.cut_slice is None:
         below, within = trip_id.isNotNull(), trip_id.isNull()
     else:
         below = trip_id < cut.cut_slice
-        within = trip_id.startswith(cut.cut_slice) & (_slice() == cut.cut_slice)
+        within = trip_id.startswith(cut.cut_slice[:SLICE_DIGITS]) & (slices == cut.cut_slice)
+    if cut.wanted == cut.slice_rows:
+        return trips.where(below | within)
     order = ascending(dict.fromkeys(("trip_id", *trips.columns)))
     return trips.where(below).unionByName(_leading(trips.where(within), order, cut.wanted))
 
@@ -77,7 +108,7 @@ def stratified_sample(trips: DataFrame, one_in: int = 100) -> DataFrame:
     )
     size, cut_slice = F.col("group_rows"), F.col("cut_slice")
     quota = F.ceil(size / one_in)
-    cuts = materialize(_cuts(ids.distinct(), quota, by=["stratum"]))
+    cuts = materialize(_cuts(ids.distinct(), _slice(), quota, by=["stratum"]))
     candidates = attach(ids, cuts, ["stratum"]).where(_slice() <= cut_slice).distinct()
     place = F.row_number().over(Window.partitionBy("stratum", _slice()).orderBy("trip_id"))
     return (
