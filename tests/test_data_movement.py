@@ -64,6 +64,12 @@ def test_cleaned_trips_are_published_without_another_shuffle(spark, awkward_dir,
     assert_same_rows(warehouse.read("trips"), rows_of(unified))
 
 
+def test_saved_trips_are_appended_without_grouping_them_again(spark, awkward_dir, writes):
+    QUERIES["append_load"].run(spark, awkward_dir)
+    stored, cleaned = plans_for(writes, "trips")
+    assert shuffles(stored) == 1 and "Exchange" not in cleaned
+
+
 def test_a_large_day_is_divided_over_tasks(spark):
     calls = keyed_calls(spark, [*range(400)] * 2)
     with settings(spark, {"spark.tripyard.lotRows": "50"}):

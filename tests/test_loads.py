@@ -1,6 +1,6 @@
 """Appends, upserts, backfills and deliveries can be repeated and leave other periods alone."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,6 +132,17 @@ def test_ids_are_shuffled_packed_and_stored_unchanged(spark, tmp_path, writes):
     assert rows_of(warehouse.read(TRIPS.name)) == rows_of(spark.read.parquet(batch))
 
 
+@pytest.mark.parametrize("days", [0, 3, 2 * loads.OPEN_FILES_PER_TASK])
+def test_appending_by_day_keeps_every_row_however_days_are_mixed(spark, tmp_path, warehouse, days):
+    dates = [JANUARY + timedelta(n) if n else None for n in range(days)]
+    rows = [trip(trip_id, day) for trip_id in ("b", "b", "ab" * 32, "", None) for day in dates]
+    batch = write_parquet(tmp_path / "batch.parquet", schemas.TRIPS, rows)
+    stored, settings = rows_of(warehouse.read(TRIPS.name)), spark.conf.getAll
+    loads.append_parquet(warehouse, TRIPS, batch, by_day=True)
+    assert_same_rows(warehouse.read(TRIPS.name), stored + rows_of(spark.read.parquet(batch)))
+    assert spark.conf.getAll == settings
+
+
 def test_appending_a_data_set_of_another_shape_is_refused(spark, tmp_path):
     routes = write_parquet(tmp_path / "routes.parquet", schemas.ROUTES, [{"route_id": "1"}])
     with pytest.raises(ValueError, match="trip_id"):

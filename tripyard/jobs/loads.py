@@ -1,6 +1,6 @@
 """Changing the warehouse without a full refresh. Each job publishes all of its change or none."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import schemas
@@ -19,15 +19,24 @@ COUNTED_SUMMARY = Table(
     by_period("operating_day", "day"),
 )
 
+# How many days a task writes side by side. If it meets more, Spark sorts the rest of its rows.
+OPEN_FILES_PER_TASK = 16
 
-def append_parquet(warehouse: Warehouse, table: Table, parquet_path: str) -> None:
-    """Add a Parquet data set to a table as it is, creating the table if it is missing."""
-    batch = warehouse.spark.read.parquet(parquet_path)
+
+def append_parquet(
+    warehouse: Warehouse, table: Table, parquet_path: str, by_day: bool = False
+) -> None:
+    """Add a Parquet data set to a table as it is, creating the table if it is missing.
+
+    One that was written grouped `by_day`, as cleaning leaves trips, is not shuffled again.
+    """
+    spark = warehouse.spark
+    batch = _file_by_file(spark, parquet_path) if by_day else spark.read.parquet(parquet_path)
     if absent := [name for name in table.schema if name not in batch.columns]:
         raise ValueError(f"{parquet_path} lacks these columns of {table.name}: {absent}")
     with warehouse.change() as change:
         change.create(table)
-        change.append(table.name, batch)
+        change.append(table.name, batch, by_day=by_day)
 
 
 def upsert_trips(warehouse: Warehouse, batch: DataFrame, by_day: bool = False) -> DataFrame:
@@ -104,6 +113,18 @@ def apply_passenger_delivery(warehouse: Warehouse, counts: DataFrame) -> DataFra
         return _rewrite(change, COUNTED_SUMMARY.name, days, summary, "refreshed", elsewhere=False)
 
 
+def _file_by_file(spark: SparkSession, parquet_path: str) -> DataFrame:
+    """A data set with about one file per task, whose few days are written without a sort.
+
+    Spark has these settings only per session, so it is read in a copy that no other job uses.
+    """
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    rows = own.read.parquet(parquet_path)
+    own.conf.set("spark.sql.files.minPartitionNum", len(rows.inputFiles()))
+    own.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES_PER_TASK)
+    return rows
+
+
 def _shared_ids(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The ids that both tables have and the days on which they lie, each listed once.
 

@@ -34,7 +34,7 @@ def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
         batch_path = f"{scratch_folder(spark, 'batch')}/trips"
         feeds.unify_trips(spark, data_dir).write.parquet(batch_path, compression=COMPRESSION)
         for path in (table_path(data_dir, "stored_trips"), batch_path):
-            loads.append_parquet(warehouse, TRIPS, path)
+            loads.append_parquet(warehouse, TRIPS, path, by_day=path == batch_path)
     return warehouse.read(TRIPS.name)
 
 
